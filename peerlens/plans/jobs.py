@@ -8,6 +8,8 @@ are the demo accounts the look-alike answers are shown for.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,11 @@ from peerlens.operators import training as TR
 from peerlens.operators import validation as V
 from peerlens.plans import profile as P
 from peerlens.plans.lookalike import LookalikeJob
-from peerlens.sources.tables import Sources
+from peerlens.sources import csv as CSV
+from peerlens.sources.store import artifact_root, digest
+from peerlens.sources.tables import TABLE_NAMES, Sources
+from peerlens.streaming import counts as ST
+from peerlens.streaming import profile as SP
 
 # Demo accounts the look-alike jobs answer for: one very large customer and three ordinary ones.
 DEMO_ACCOUNT = 10042
@@ -269,3 +275,50 @@ def lookalike_end_to_end(spark: SparkSession, base_dir: str, account_ids: tuple[
     job.model()
     job.embeddings()
     return job.recommend(list(account_ids))
+
+
+# -- streams --------------------------------------------------------------------
+
+
+def _stream_source(base_dir: str, name: str) -> str:
+    """A file-stream path matching exactly the table file ``<name>.parquet`` in ``base_dir``."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
+    return f"{artifact_root(spark)}/streams/{name}-{digest(base_dir)[:16]}"
+
+
+def invitation_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.invitation_counts_stream(spark, _stream_source(base_dir, "invitations"),
+                                       _stream_root(spark, base_dir, "invitation_counts"))
+
+
+def login_recency_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.login_recency_stream(spark, _stream_source(base_dir, "logins"),
+                                   _stream_root(spark, base_dir, "login_recency"))
+
+
+def subscription_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.subscription_totals_stream(spark, _stream_source(base_dir, "subscriptions"),
+                                         _stream_root(spark, base_dir, "subscription_totals"))
+
+
+def activity_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.activity_counts_stream(spark, _stream_source(base_dir, "kits"), _stream_source(base_dir, "postings"),
+                                     _stream_root(spark, base_dir, "activity_counts"))
+
+
+def account_profile_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    sources = {name: _stream_source(base_dir, name) for name in TABLE_NAMES}
+    return SP.account_profile_incremental(spark, sources, _stream_root(spark, base_dir, "profile"))
+
+
+# -- exports ------------------------------------------------------------------------
+
+
+def profile_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the profile as CSV with a header, then read it back with the declared types."""
+    folder = f"{artifact_root(spark)}/exports/profile-csv-{digest(base_dir)[:16]}-{uuid.uuid4().hex[:8]}"
+    CSV.write_profile_csv(P.account_profile(_src(spark, base_dir)), folder)
+    return CSV.read_profile_csv(spark, folder)

@@ -138,9 +138,13 @@ def consolidate(star: DataFrame) -> DataFrame:
     )
 
 
-def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions()) -> DataFrame:
-    """The profile with its ``row_no`` key column (account_id, row_no, then the 15 values)."""
-    return consolidate(star_rows(src, options))
+def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fill: str | None = None) -> DataFrame:
+    """The profile with its ``row_no`` key column (account_id, row_no, then the 15 values).
+
+    ``size_fill`` overrides the company-size mode (used when ``src`` holds a
+    subset of the accounts and the mode comes from all of them).
+    """
+    return consolidate(star_rows(src, options, size_fill))
 
 
 def account_profile(src: Sources, options: ProfileOptions = ProfileOptions()) -> DataFrame:

@@ -140,3 +140,11 @@ SELECT o.account_id, o.parent_id,
   CAST(CASE WHEN o.parent_id = 0 THEN o.b WHEN o.parent_id IS NULL THEN NULL ELSE s.m END AS INTEGER) AS since_last_login
 FROM own o LEFT JOIN sib s ON s.parent_id = o.parent_id
 """
+
+ACTIVITY_COUNTS_SQL = """
+WITH k AS (SELECT account_id, count(*) AS n FROM kits WHERE account_id IS NOT NULL GROUP BY account_id),
+     p AS (SELECT account_id, count(*) AS n FROM postings WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT COALESCE(k.account_id, p.account_id) AS account_id,
+  CAST(COALESCE(k.n, 0) AS BIGINT) AS pre_recorded_kit_counts, CAST(COALESCE(p.n, 0) AS BIGINT) AS jobs_posted
+FROM k FULL OUTER JOIN p ON k.account_id = p.account_id
+"""
