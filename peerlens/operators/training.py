@@ -235,8 +235,88 @@ def train_autoencoder(train: DataFrame, val: DataFrame, width: int, shards: int,
     """Train with early stopping; returns the best epoch's weights and the per-epoch history.
 
     ``train`` and ``val`` should be stored (written) tables so that every
-    epoch re-reads them rather than recomputing their lineage.
+    epoch re-reads them rather than recomputing their lineage. With one
+    shard (the training rows fit ``shard_rows``) the whole run happens in a
+    single task; otherwise each epoch is one distributed job.
     """
+    if shards == 1:
+        return _train_in_one_task(train, val, width, settings)
+    return _train_distributed(train, val, width, shards, settings)
+
+
+_ONE_TASK_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("epoch", T.IntegerType()),
+    T.StructField("train_loss", T.DoubleType()),
+    T.StructField("val_loss", T.DoubleType()),
+    T.StructField("tensor", T.IntegerType()),
+    T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+])
+
+
+def _train_in_one_task(train: DataFrame, val: DataFrame, width: int, settings: TrainSettings) -> TrainingResult:
+    """Run every epoch inside one task: the rows are bounded by ``shard_rows`` (plus validation)."""
+    rows = train.select(F.lit(False).alias("is_val"), "account_id", "row_no", "features").unionByName(
+        val.select(F.lit(True).alias("is_val"), "account_id", "row_no", "features")
+    ).repartition(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = _collect_partition(batches, ("is_val", "account_id", "row_no", "features"))
+        if not parts["is_val"]:
+            return
+        is_val = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["is_val"]]).astype(bool)
+        acc = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["account_id"]])
+        row = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["row_no"]])
+        x = np.vstack([_matrix(c) for c in parts["features"]])
+        tr = np.nonzero(~is_val)[0]
+        tr = tr[np.lexsort((row[tr], acc[tr]))]
+        x_train, x_val = x[tr], x[is_val]
+        result = fit_local(x_train, x_val, width, settings)
+        out = {name: [] for name in _ONE_TASK_SCHEMA.fieldNames()}
+        for epoch, tl, vl in result.history:
+            for name, value in zip(out, ("history", epoch, tl, vl, None, None, None)):
+                out[name].append(value)
+        for i, p in enumerate(result.params):
+            for name, value in zip(out, ("tensor", None, None, None, i, list(p.shape), p.ravel().tolist())):
+                out[name].append(value)
+        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+            ("kind", pa.string()), ("epoch", pa.int32()), ("train_loss", pa.float64()), ("val_loss", pa.float64()),
+            ("tensor", pa.int32()), ("shape", pa.list_(pa.int32())), ("values", pa.list_(pa.float64())),
+        ]))
+
+    collected = rows.mapInArrow(run, _ONE_TASK_SCHEMA).collect()
+    history = sorted((r["epoch"], r["train_loss"], r["val_loss"]) for r in collected if r["kind"] == "history")
+    tensors = sorted((r["tensor"], r["shape"], r["values"]) for r in collected if r["kind"] == "tensor")
+    params = [np.asarray(v, dtype=np.float64).reshape(shape) for _, shape, v in tensors]
+    best_epoch = min(history, key=lambda h: (h[2], h[0]))[0]
+    return TrainingResult(params, history, best_epoch, 1)
+
+
+def fit_local(x_train: np.ndarray, x_val: np.ndarray, width: int, settings: TrainSettings) -> TrainingResult:
+    """Train on in-memory rows (one shard) with early stopping on ``x_val``."""
+    params = AE.init_params(width, settings.seed)
+    state = AE.AdamState.zeros_like(params)
+    best_loss, best_params, best_epoch, waited = math.inf, None, 0, 0
+    history: list[tuple[int, float, float]] = []
+    for epoch in range(1, settings.max_epochs + 1):
+        rng = np.random.default_rng([settings.seed, epoch, 0])
+        res = AE.train_shard(params, state, x_train, settings.batch_size, rng, settings.adam)
+        params, state = res.params, res.state
+        _, out, _ = AE.forward(params, x_val, None)
+        val_loss = float(AE.smooth_l1(out, x_val).sum()) / x_val.size
+        history.append((epoch, res.weighted_loss / res.rows, val_loss))
+        if val_loss < best_loss:
+            best_loss, best_params, best_epoch, waited = val_loss, [p.copy() for p in params], epoch, 0
+        else:
+            waited += 1
+            if waited >= settings.patience:
+                break
+    return TrainingResult(best_params, history, best_epoch, 1)
+
+
+def _train_distributed(train: DataFrame, val: DataFrame, width: int, shards: int,
+                       settings: TrainSettings) -> TrainingResult:
     params = AE.init_params(width, settings.seed)
     shapes = [p.shape for p in params]
     n = sum(p.size for p in params)

@@ -118,9 +118,7 @@ def child_activity_sums(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rollup_to_parent(spark: SparkSession, base_dir: str) -> DataFrame:
-    src = _src(spark, base_dir)
-    own = H.own_activity_counts(src.invitations, src.kits, src.postings)
-    return H.rollup_to_parent(C.clean_accounts(src.accounts), own, H.child_activity_sums(P.star_rows(src)))
+    return P.rollup_to_parent(_src(spark, base_dir))
 
 
 def sibling_min_recency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,6 +252,11 @@ def embedding_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return _job(spark, base_dir).embeddings()
 
 
+def embedding_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the live embedding table against the current profile (built on first use)."""
+    return _job(spark, base_dir).refresh_embeddings()
+
+
 def recommend(spark: SparkSession, base_dir: str, account_id: int = DEMO_ACCOUNT) -> DataFrame:
     return _job(spark, base_dir).recommend([account_id])
 

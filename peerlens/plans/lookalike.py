@@ -33,6 +33,11 @@ PIPELINE_VERSION = "1"
 RECOMMENDATION_COLUMNS = ("query_id", "rank", "row_no", *PROFILE_COLUMNS, "similarity_score")
 
 
+def row_hash() -> F.Column:
+    """A 64-bit hash of a profile row's values (everything but the key)."""
+    return F.xxhash64(*PROFILE_COLUMNS[1:])
+
+
 @dataclass
 class LookalikeJob:
     """One dataset's pipeline state: its sources, options and artifact store."""
@@ -172,6 +177,53 @@ class LookalikeJob:
             f"embeddings-{self._opt}", TR.embed_rows(self.features(), params), self.embeddings_fingerprint
         )
 
+    # -- refresh of a deployed embedding table --------------------------------
+
+    def refresh_embeddings(self) -> DataFrame:
+        """Bring the live embedding table up to date with the current profile.
+
+        The live table keeps, per profile row, a hash of the row's profile
+        values; its commit marker names the statistics and model that built
+        it. While those are still stored, only accounts whose rows changed,
+        appeared or left are re-embedded (the rest is copied unchanged);
+        otherwise every row is rebuilt with the current statistics and model.
+        The new table is committed as a whole, so a stopped run leaves the
+        previous table in place and a rerun reaches the same result.
+        """
+        name = f"live-embeddings-{self._opt}"
+        meta = self.store.marker(name) or {}
+        current = self.profile_rows().select("account_id", "row_no", row_hash().alias("row_hash"),
+                                             *PROFILE_COLUMNS[1:])
+        fitted, params = None, None
+        if meta:
+            stats = self.store.load(f"statistics-{self._opt}", meta.get("statistics"))
+            cats = self.store.load(f"categories-{self._opt}", meta.get("statistics"))
+            model = self.store.load(f"model-{self._opt}", meta.get("model"))
+            if stats is not None and cats is not None and model is not None:
+                fitted = FE.FittedFeatures.from_frames(stats, cats)
+                params = TR.params_from_frame(model)
+        stored = self.store.load(name) if fitted is not None else None
+        if stored is None:
+            fitted, params = self.fit_statistics(), self.model()
+            rows = current
+        else:
+            keys = ["account_id", "row_no"]
+            diff = current.select(*keys, F.col("row_hash").alias("new")).join(
+                stored.select(*keys, F.col("row_hash").alias("old")), keys, "full"
+            )
+            changed = diff.where(~F.col("new").eqNullSafe(F.col("old"))).select("account_id").distinct()
+            kept = stored.join(changed, "account_id", "left_anti")
+            rows = current.join(changed, "account_id", "left_semi")
+        fresh = TR.embed_rows(FE.apply_features(rows, fitted), params).join(
+            rows.select("account_id", "row_no", "row_hash"), ["account_id", "row_no"]
+        ).select("account_id", "row_no", "embedding", "row_hash")
+        table = fresh if stored is None else kept.select(*fresh.columns).unionByName(fresh)
+        stats_fp = meta.get("statistics") if stored is not None else self.statistics_fingerprint
+        model_fp = meta.get("model") if stored is not None else self.model_fingerprint
+        saved = self.store.save(name, table, digest("live", stats_fp, model_fp),
+                                extra={"statistics": stats_fp, "model": model_fp})
+        return saved.select("account_id", "row_no", "embedding")
+
     # -- answers -------------------------------------------------------------
 
     def attach_profile(self, matches: DataFrame, round_places: int | None = 4) -> DataFrame:

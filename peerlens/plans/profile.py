@@ -19,7 +19,7 @@ from peerlens.functions.coerce import REFERENCE_INSTANT, round_half_even
 from peerlens.operators import cleaning
 from peerlens.operators import sqltext as S
 from peerlens.operators.cleaning import CLEAN_ACCOUNTS_CTE
-from peerlens.operators.hierarchy import ACTIVITY_COUNTS, ROOT_PARENT, child_activity_sums
+from peerlens.operators.hierarchy import ACTIVITY_COUNTS, ROOT_PARENT
 from peerlens.sources.tables import Sources
 
 PROFILE_COLUMNS = (
@@ -107,19 +107,59 @@ def star_join_accounts(src: Sources, options: ProfileOptions = ProfileOptions())
     return star_rows(src, options).select(*STAR_COLUMNS)
 
 
-def consolidate(star: DataFrame) -> DataFrame:
-    """Roll children's activity into their top-level parent and keep the top-level rows.
+def rolled_activity(accounts_clean: DataFrame, activity: DataFrame, wallet_counts: DataFrame) -> DataFrame:
+    """The six counts of every verified account plus those of its direct sub-accounts.
+
+    Each account's own counts go to itself, and a sub-account's counts,
+    times its number of wallet rows (at least 1), also go to its parent: one
+    ``explode`` of at most two rows per account and one aggregate by target.
+    Per-account activity is therefore computed once, and a parent with very
+    many sub-accounts is combined map-side before the shuffle.
+    """
+    zero = F.lit(0).cast("long")
+    links = accounts_clean.select("account_id", "parent_id").join(activity, "account_id", "left").join(
+        wallet_counts, "account_id", "left"
+    )
+    weight = F.greatest(F.coalesce(F.col("n_wallets"), F.lit(1)), F.lit(1)).cast("long")
+    own = F.struct(F.col("account_id").alias("target"),
+                   *[F.coalesce(F.col(c), zero).alias(c) for c in ACTIVITY_COUNTS])
+    to_parent = F.when(
+        F.col("parent_id").isNotNull() & (F.col("parent_id") != ROOT_PARENT),
+        F.struct(F.col("parent_id").alias("target"),
+                 *[(F.coalesce(F.col(c), zero) * weight).alias(c) for c in ACTIVITY_COUNTS]),
+    )
+    sent = links.select(F.explode(F.array(own, to_parent)).alias("t")).where(F.col("t").isNotNull()).select("t.*")
+    return sent.groupBy(F.col("target").alias("account_id")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ACTIVITY_COUNTS]
+    )
+
+
+def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fill: str | None = None) -> DataFrame:
+    """The profile with its ``row_no`` key column (account_id, row_no, then the 15 values).
 
     Adds ``row_no``: an account's profile rows numbered 1, 2, ... by
     ascending wallet id (1 for an account without wallets). Money is rounded
     to one place (halves to even) and the remaining gaps take defaults.
+    ``size_fill`` overrides the company-size mode (used when ``src`` holds a
+    subset of the accounts and the mode comes from all of them).
     """
-    kids = child_activity_sums(star).withColumnRenamed("parent_id", "account_id")
-    kids = kids.select("account_id", *[F.col(c).alias(f"kid_{c}") for c in ACTIVITY_COUNTS])
-    roots = star.where(F.col("parent_id") == ROOT_PARENT).join(kids, "account_id", "left")
+    accounts = cleaning.clean_accounts(src.accounts, size_fill)
+    wallets = cleaning.clean_wallets(src.wallets, options.clip_negative).where(F.col("account_id").isNotNull())
+    wallet_counts = wallets.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_wallets"))
+    activity = cleaning.invitation_counts(src.invitations, options.require_recorded).join(
+        cleaning.kit_counts(src.kits), "account_id", "full"
+    ).join(cleaning.posting_counts(src.postings), "account_id", "full")
+    rolled = rolled_activity(accounts, activity, wallet_counts)
+    roots = accounts.where(F.col("parent_id") == ROOT_PARENT).drop("parent_id")
+    rows = (
+        roots.join(wallets, "account_id", "left")
+        .join(cleaning.subscription_totals(src.subscriptions, options.currency_rate), "account_id", "left")
+        .join(cleaning.login_recency(src.logins, options.as_of), "account_id", "left")
+        .join(rolled, "account_id", "left")
+    )
     by_wallet = Window.partitionBy("account_id").orderBy(F.col("wallet_id").asc_nulls_last())
     zero = F.lit(0)
-    return roots.select(
+    return rows.select(
         "account_id",
         F.row_number().over(by_wallet).cast("int").alias("row_no"),
         "is_premium",
@@ -130,21 +170,24 @@ def consolidate(star: DataFrame) -> DataFrame:
         F.coalesce(F.col("is_unlimited"), zero).cast("int").alias("is_unlimited"),
         round_half_even(F.coalesce(F.col("subscription_sum"), F.lit(0.0)), 1).alias("subscription_sum"),
         F.coalesce(F.col("subscription_count"), zero).cast("long").alias("subscription_count"),
-        *[
-            (F.coalesce(F.col(c), zero) + F.coalesce(F.col(f"kid_{c}"), zero)).cast("long").alias(c)
-            for c in ACTIVITY_COUNTS
-        ],
+        *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in ACTIVITY_COUNTS],
         F.coalesce(F.col("since_last_login"), F.lit(NO_LOGIN_BUCKET)).cast("int").alias("since_last_login"),
     )
 
 
-def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fill: str | None = None) -> DataFrame:
-    """The profile with its ``row_no`` key column (account_id, row_no, then the 15 values).
-
-    ``size_fill`` overrides the company-size mode (used when ``src`` holds a
-    subset of the accounts and the mode comes from all of them).
-    """
-    return consolidate(star_rows(src, options, size_fill))
+def rollup_to_parent(src: Sources, options: ProfileOptions = ProfileOptions()) -> DataFrame:
+    """One row per verified top-level account: own six counts plus its direct sub-accounts'."""
+    accounts = cleaning.clean_accounts(src.accounts)
+    wallets = src.wallets.where(F.col("account_id").isNotNull())
+    wallet_counts = wallets.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_wallets"))
+    activity = cleaning.invitation_counts(src.invitations, options.require_recorded).join(
+        cleaning.kit_counts(src.kits), "account_id", "full"
+    ).join(cleaning.posting_counts(src.postings), "account_id", "full")
+    roots = accounts.where(F.col("parent_id") == ROOT_PARENT).select("account_id")
+    rolled = rolled_activity(accounts, activity, wallet_counts)
+    return roots.join(rolled, "account_id", "left").select(
+        "account_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ACTIVITY_COUNTS]
+    )
 
 
 def account_profile(src: Sources, options: ProfileOptions = ProfileOptions()) -> DataFrame:
