@@ -40,6 +40,9 @@ MAX_SHIPPED_QUERIES = 20_000
 # Target rows per block in the every-account search.
 BLOCK_ROWS = 2048
 
+# Query rows scored together, so the running dot products stay in cache.
+_ROW_CHUNK = 16
+
 MATCH_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("account_id", T.LongType()),
@@ -102,8 +105,13 @@ def block_top_k(
     q = q_vecs.astype(np.float64, copy=False)
     c = c_vecs.astype(np.float64, copy=False)
     dot = np.zeros((q.shape[0], c.shape[0]), dtype=np.float64)
-    for j in range(q.shape[1]):
-        dot += q[:, j : j + 1] * c[None, :, j]
+    qt, ct = np.ascontiguousarray(q.T), np.ascontiguousarray(c.T)
+    for lo in range(0, q.shape[0], _ROW_CHUNK):
+        part = dot[lo : lo + _ROW_CHUNK]
+        term = np.empty_like(part)
+        for j in range(q.shape[1]):
+            np.multiply(qt[j][lo : lo + _ROW_CHUNK, None], ct[j][None, :], out=term)
+            part += term
     qn, cn = _seq_norm(q), _seq_norm(c)
     with np.errstate(divide="ignore", invalid="ignore"):
         score = dot / (qn[:, None] * cn[None, :])
@@ -111,11 +119,19 @@ def block_top_k(
     score[(qn == 0.0)[:, None] | (cn == 0.0)[None, :]] = 0.0
     score[q_ids[:, None] == c_acc[None, :]] = -np.inf
     kk = min(k, c.shape[0])
-    idx = np.argsort(-score, axis=1, kind="stable")[:, :kk]
-    top = np.take_along_axis(score, idx, axis=1)
+    # The k-th largest score per query, then everything above it plus the
+    # lowest-index ties at it: exactly kk picks per query in O(candidates).
+    thr = np.partition(score, score.shape[1] - kk, axis=1)[:, score.shape[1] - kk][:, None]
+    above = score > thr
+    need = kk - above.sum(axis=1, keepdims=True)
+    at = score == thr
+    pick = above | (at & (np.cumsum(at, axis=1) <= need))
+    qpos, cpos = np.nonzero(pick)
+    top = score[qpos, cpos]
+    order = np.lexsort((cpos, -top, qpos))
+    qpos, cpos, top = qpos[order], cpos[order], top[order]
     keep = np.isfinite(top)
-    qi = np.repeat(q_ids, kk).reshape(len(q_ids), kk)
-    return qi[keep], c_acc[idx][keep], c_row[idx][keep], top[keep]
+    return q_ids[qpos][keep], c_acc[cpos][keep], c_row[cpos][keep], top[keep]
 
 
 def _vectors(arr: pa.Array) -> np.ndarray:
@@ -224,8 +240,12 @@ def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, block_row
         .groupBy("qblk")
         .agg(F.collect_list("q").alias("qs"))
     )
-    pairs = queries.select("qs", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("cblk")).join(
-        candidates, "cblk"
+    pairs = (
+        queries.select("qblk", "qs", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("cblk"))
+        .join(candidates, "cblk")
+        # One block pair per task: pairs are few but heavy, so keep them apart
+        # (an explicit partition count is not coalesced by adaptive execution).
+        .repartition(blocks * blocks, "qblk", "cblk")
     )
 
     def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,3 +268,91 @@ def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, block_row
 
     matches = pairs.select("qs", "cands").mapInArrow(score_pairs, MATCH_SCHEMA)
     return _merge_top_k(matches, k)
+
+
+# ---------------------------------------------------------------------------
+# Approximate search for every account.
+# ---------------------------------------------------------------------------
+
+SIMHASH_BITS = 62
+
+
+def _simhash_planes(width: int, tables: int, seed: int) -> np.ndarray:
+    rng = np.random.default_rng([seed, 0x51A5])
+    return rng.normal(size=(tables, width, SIMHASH_BITS))
+
+
+def top_k_all_approx(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, tables: int = 8,
+                     block_rows: int = 1024, seed: int = 42) -> DataFrame:
+    """Approximate top-k look-alikes for every account, in time linear in the row count.
+
+    Sorted SimHash neighbourhoods (Charikar, STOC 2002): for each of
+    ``tables`` independent sets of random hyperplanes a row gets a 62-bit
+    sign key, so rows at a small angle tend to share long key prefixes. Rows
+    are range-partitioned on (table, key, row hash) and every partition is
+    cut into consecutive blocks of ``block_rows`` rows, once aligned and once
+    shifted by half a block; each block is scored exactly with the same
+    kernel as the exact search. A query's candidates are the union over
+    tables and offsets, so each score is the exact cosine and only recall is
+    approximate. The row-hash tiebreak spreads rows with identical vectors
+    over many blocks, so a heavily repeated profile cannot form a hot block.
+    """
+    width = len(vectors.select(vector_col).first()[0])
+    planes = _simhash_planes(width, tables, seed)
+    n = vectors.count()
+    partitions = max(1, math.ceil(n * tables / (8 * block_rows)))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = (1 << np.arange(SIMHASH_BITS, dtype=np.int64)).astype(np.int64)
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            v = _vectors(b.column(2))
+            acc = b.column(0)
+            row = b.column(1)
+            for t in range(tables):
+                bits = (v @ planes[t]) > 0
+                key = (bits.astype(np.int64) * weights).sum(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(b.num_rows, t, dtype=np.int32)), pa.array(key, pa.int64()), acc, row, b.column(2)],
+                    names=["tbl", "key", "account_id", "row_no", "v"],
+                )
+
+    vec_type = vectors.schema[vector_col].dataType.simpleString()
+    keyed = vectors.select("account_id", "row_no", vector_col).mapInArrow(
+        keys, f"tbl int, key long, account_id long, row_no int, v {vec_type}"
+    ).withColumn("tie", F.xxhash64(F.lit(seed), "account_id", "row_no"))
+    ranged = keyed.repartitionByRange(partitions, "tbl", "key", "tie")
+
+    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts)
+        tbl = table.column("tbl").to_numpy()
+        key = table.column("key").to_numpy()
+        tie = table.column("tie").to_numpy()
+        acc = table.column("account_id").to_numpy()
+        row = table.column("row_no").to_numpy().astype(np.int32)
+        vec = _vectors(table.column("v"))
+        order = np.lexsort((tie, key, tbl))
+        for t in np.unique(tbl):
+            idx = order[tbl[order] == t]
+            for offset in (0, block_rows // 2):
+                starts = list(range(offset, len(idx), block_rows)) if offset < len(idx) else []
+                cuts = [0] + starts if offset else starts
+                cuts = sorted(set(c for c in cuts if c < len(idx)))
+                bounds = cuts + [len(idx)]
+                blocks = [(bounds[i], bounds[i + 1]) for i in range(len(cuts))]
+                if len(blocks) > 1 and blocks[-1][1] - blocks[-1][0] < block_rows // 2:
+                    blocks[-2] = (blocks[-2][0], blocks[-1][1])
+                    blocks.pop()
+                for lo, hi in blocks:
+                    sel = idx[lo:hi]
+                    qsel = sel[row[sel] == 1]
+                    if len(qsel) == 0:
+                        continue
+                    yield _match_batch(*block_top_k(acc[qsel], vec[qsel], acc[sel], row[sel], vec[sel], k))
+
+    matches = ranged.mapInArrow(score_blocks, MATCH_SCHEMA).dropDuplicates(["query_id", "account_id", "row_no"])
+    return _merge_top_k(matches, k)

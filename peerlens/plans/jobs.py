@@ -216,6 +216,10 @@ def feature_lookalike_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return SIM.top_k_all(_job(spark, base_dir).features(), "features")
 
 
+def approx_feature_lookalike_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SIM.top_k_all_approx(_job(spark, base_dir).features(), "features")
+
+
 # -- model and embeddings -----------------------------------------------------------
 
 

@@ -96,3 +96,28 @@ def test_unknown_query_gives_typed_empty(spark):
     out = SIM.top_k_for_queries(frame(spark, ids, rows, vecs), "v", [12345], 5)
     assert out.count() == 0
     assert out.columns == ["query_id", "rank", "account_id", "row_no", "similarity_score"]
+
+
+def test_approximate_search_recall_and_exact_scores(spark):
+    rng = np.random.default_rng(9)
+    centers = rng.normal(size=(12, 6))
+    ids, rows, vecs = [], [], []
+    for a in range(1, 401):
+        ids.append(a)
+        rows.append(1)
+        vecs.append(centers[a % 12] + 0.05 * rng.normal(size=6) if a % 9 else np.ones(6))
+    df = frame(spark, ids, rows, vecs)
+    exact = SIM.top_k_all(df, "v", 5, block_rows=64).toPandas()
+    approx = SIM.top_k_all_approx(df, "v", 5, tables=4, block_rows=32).toPandas()
+    fifth = exact.groupby("query_id").similarity_score.min()
+    truth = set(zip(exact.query_id, exact.account_id, exact.row_no))
+    hits = sum(1 for r in approx.itertuples()
+               if (r.query_id, r.account_id, r.row_no) in truth or r.similarity_score >= fifth[r.query_id] - 1e-9)
+    assert hits / len(exact) >= 0.9
+    assert (approx.groupby("query_id").size() == 5).all()
+    assert not (approx.query_id == approx.account_id).any()
+    vec = {a: v for a, v in zip(ids, vecs)}
+    for r in approx.itertuples():
+        qv, cv = vec[r.query_id], vec[r.account_id]
+        true = float(np.dot(qv, cv) / (np.linalg.norm(qv) * np.linalg.norm(cv)))
+        assert abs(r.similarity_score - true) < 1e-6
