@@ -33,9 +33,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def number_sql(name: str) -> str:
+    """Spark SQL for the number rule applied to column ``name``."""
+    c = _quoted(name)
+    return (f"CASE WHEN {c} RLIKE r'{NUMBER_PATTERN}' "
+            f"THEN CAST(regexp_extract({c}, r'{NUMBER_PATTERN}', 1) AS DOUBLE) END")
+
+
 def parse_number(c: Column | str) -> Column:
-    """Parse text as a double; anything that is not a decimal literal is NULL."""
-    c = _col(c)
+    """Parse text as a double; anything that is not a decimal literal is NULL.
+
+    Given a column name the rule is built as one SQL expression, which keeps
+    plan construction cheap for wide projections.
+    """
+    if isinstance(c, str):
+        return F.expr(number_sql(c))
     return F.when(c.rlike(NUMBER_PATTERN), F.regexp_extract(c, NUMBER_PATTERN, 1).cast("double"))
 
 
@@ -52,7 +68,10 @@ def truncate_int(x: Column, default: int = 0) -> Column:
 
 def parse_login_time(c: Column | str) -> Column:
     """Parse a login text into a zone-less timestamp; junk and impossible dates give NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        q = _quoted(c)
+        return F.expr(f"CASE WHEN {q} RLIKE r'{LOGIN_TIME_PATTERN}' "
+                      f"THEN try_cast(regexp_extract({q}, r'{LOGIN_TIME_PATTERN}', 1) AS TIMESTAMP_NTZ) END")
     core = F.regexp_extract(c, LOGIN_TIME_PATTERN, 1)
     return F.when(c.rlike(LOGIN_TIME_PATTERN), core.try_cast("timestamp_ntz"))
 

@@ -51,6 +51,15 @@ MATCH_SCHEMA = T.StructType([
 ])
 
 
+RANKED_SCHEMA = T.StructType([
+    T.StructField("query_id", T.LongType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("row_no", T.IntegerType()),
+    T.StructField("similarity_score", T.DoubleType()),
+])
+
+
 # ---------------------------------------------------------------------------
 # Spark-expression scoring.
 # ---------------------------------------------------------------------------
@@ -187,9 +196,7 @@ def top_k_for_queries(
     queries = query_vectors(vectors, vector_col, query_ids)
     spark = vectors.sparkSession
     if not queries:
-        return spark.createDataFrame([], MATCH_SCHEMA.add("rank", T.IntegerType())).select(
-            "query_id", "rank", "account_id", "row_no", "similarity_score"
-        )
+        return spark.createDataFrame([], RANKED_SCHEMA)
     q_ids = np.array([q for q, _ in queries], dtype=np.int64)
     q_vecs = np.array([v for _, v in queries], dtype=np.float64)
 
@@ -356,3 +363,30 @@ def top_k_all_approx(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, ta
 
     matches = ranged.mapInArrow(score_blocks, MATCH_SCHEMA).dropDuplicates(["query_id", "account_id", "row_no"])
     return _merge_top_k(matches, k)
+
+
+def recall_report(exact: DataFrame, approx: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per query: how many of the exact top-k rows the approximate search found.
+
+    A returned row counts as a hit when it is one of the exact rows or its
+    score is within ``tolerance`` of (or above) the exact k-th score, since
+    rows tied with the k-th are equally correct answers.
+    """
+    per_query = exact.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("exact_rows"), F.min("similarity_score").alias("kth_score")
+    )
+    keys = ["query_id", "account_id", "row_no"]
+    marked = approx.select(*keys, "similarity_score").join(
+        exact.select(*keys, F.lit(True).alias("in_exact")), keys, "left"
+    ).join(per_query, "query_id", "left")
+    hit = F.coalesce(F.col("in_exact"), F.lit(False)) | (F.col("similarity_score") >= F.col("kth_score") - tolerance)
+    found = marked.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("approx_rows"), F.count_if(hit).alias("hits")
+    )
+    return per_query.join(found, "query_id", "left").select(
+        "query_id",
+        F.col("exact_rows").cast("long"),
+        F.coalesce(F.col("approx_rows"), F.lit(0)).cast("long").alias("approx_rows"),
+        F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits"),
+        (F.coalesce(F.col("hits"), F.lit(0)) / F.col("exact_rows")).alias("recall"),
+    )

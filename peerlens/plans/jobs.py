@@ -21,6 +21,7 @@ from peerlens.operators import training as TR
 from peerlens.operators import validation as V
 from peerlens.plans import profile as P
 from peerlens.plans.lookalike import LookalikeJob
+from peerlens.session import ship_package
 from peerlens.sources import csv as CSV
 from peerlens.sources.store import artifact_root, digest
 from peerlens.sources.tables import TABLE_NAMES, Sources
@@ -33,10 +34,12 @@ DEMO_ACCOUNTS = (10042, 10001, 10003, 10010)
 
 
 def _src(spark: SparkSession, base_dir: str) -> Sources:
+    ship_package(spark)
     return Sources.from_parquet(spark, base_dir)
 
 
 def _job(spark: SparkSession, base_dir: str, **kw) -> LookalikeJob:
+    ship_package(spark)
     return LookalikeJob.from_parquet(spark, base_dir, **kw)
 
 
@@ -220,6 +223,12 @@ def approx_feature_lookalike_all(spark: SparkSession, base_dir: str) -> DataFram
     return SIM.top_k_all_approx(_job(spark, base_dir).features(), "features")
 
 
+def lookalike_recall_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: share of its exact top-5 feature look-alikes that the approximate search returns."""
+    feats = _job(spark, base_dir).features()
+    return SIM.recall_report(SIM.top_k_all(feats, "features"), SIM.top_k_all_approx(feats, "features"))
+
+
 # -- model and embeddings -----------------------------------------------------------
 
 
@@ -297,26 +306,31 @@ def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
 
 
 def invitation_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_package(spark)
     return ST.invitation_counts_stream(spark, _stream_source(base_dir, "invitations"),
                                        _stream_root(spark, base_dir, "invitation_counts"))
 
 
 def login_recency_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_package(spark)
     return ST.login_recency_stream(spark, _stream_source(base_dir, "logins"),
                                    _stream_root(spark, base_dir, "login_recency"))
 
 
 def subscription_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_package(spark)
     return ST.subscription_totals_stream(spark, _stream_source(base_dir, "subscriptions"),
                                          _stream_root(spark, base_dir, "subscription_totals"))
 
 
 def activity_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_package(spark)
     return ST.activity_counts_stream(spark, _stream_source(base_dir, "kits"), _stream_source(base_dir, "postings"),
                                      _stream_root(spark, base_dir, "activity_counts"))
 
 
 def account_profile_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_package(spark)
     sources = {name: _stream_source(base_dir, name) for name in TABLE_NAMES}
     return SP.account_profile_incremental(spark, sources, _stream_root(spark, base_dir, "profile"))
 

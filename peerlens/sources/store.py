@@ -61,12 +61,24 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 class TableStore:
-    """Named, fingerprinted tables under one root folder."""
+    """Named, fingerprinted tables under one root folder.
+
+    Tables loaded or saved with a fingerprint are remembered for the life of
+    the SparkContext: a stored version is never rewritten in place, so a
+    later load of the same name and fingerprint can reuse the DataFrame
+    without re-reading the marker or recounting the rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _memo(self) -> dict:
+        sc = self.spark.sparkContext
+        if not hasattr(sc, "_peerlens_tables"):
+            sc._peerlens_tables = {}
+        return sc._peerlens_tables
+
     def _dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -84,6 +96,8 @@ class TableStore:
 
     def load(self, name: str, fingerprint: str | None = None) -> DataFrame | None:
         """The stored table, or None when absent, stale (other fingerprint) or incomplete."""
+        if fingerprint is not None and (self.root, name, fingerprint) in self._memo():
+            return self._memo()[(self.root, name, fingerprint)]
         meta = self.marker(name)
         if meta is None or (fingerprint is not None and meta.get("fingerprint") != fingerprint):
             return None
@@ -93,6 +107,8 @@ class TableStore:
             return None
         if df.count() != meta.get("rows"):
             return None
+        if fingerprint is not None:
+            self._memo()[(self.root, name, fingerprint)] = df
         return df
 
     def save(self, name: str, df: DataFrame, fingerprint: str, extra: dict | None = None) -> DataFrame:
@@ -105,6 +121,10 @@ class TableStore:
         self.spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
             "overwrite"
         ).text(f"{self._dir(name)}/{MARKER}")
+        memo = self._memo()
+        for key in [k for k in memo if k[0] == self.root and k[1] == name]:
+            del memo[key]
+        memo[(self.root, name, fingerprint)] = stored
         return stored
 
     def get_or_build(
