@@ -115,10 +115,15 @@ def payment_amounts(subscriptions: DataFrame, rate: float = FOREIGN_CURRENCY_RAT
     A missing or non-positive amount is 0; currency 0 is the home currency and
     anything else, NULL included, is divided by ``rate``.
     """
+    return subscriptions.select("payment_id", "account_id", amount_home(rate).alias("amount_home"))
+
+
+def amount_home(rate: float = FOREIGN_CURRENCY_RATE) -> F.Column:
+    """A payment's amount in the home currency, rounded to 1 place (halves to even)."""
     raw = parse_number("subscription_amount")
     amount = F.when(raw > 0, raw).otherwise(F.lit(0.0))
     home = F.when(F.col("currency") == 0, amount).otherwise(amount / F.lit(rate))
-    return subscriptions.select("payment_id", "account_id", round_half_even(home, 1).alias("amount_home"))
+    return round_half_even(home, 1)
 
 
 def subscription_totals(subscriptions: DataFrame, rate: float = FOREIGN_CURRENCY_RATE) -> DataFrame:
@@ -130,7 +135,7 @@ def subscription_totals(subscriptions: DataFrame, rate: float = FOREIGN_CURRENCY
     """
     tenths = F.round(F.col("amount_home") * 10).cast("long")
     return (
-        payment_amounts(subscriptions, rate)
+        subscriptions.select("account_id", amount_home(rate).alias("amount_home"))
         .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.sum(tenths).alias("tenths"), F.count(F.lit(1)).alias("subscription_count"))

@@ -150,7 +150,8 @@ class LookalikeJob:
         history = self.spark.createDataFrame(result.history, TR.HISTORY_SCHEMA)
         self.store.save(f"history-{self._opt}", history, self.model_fingerprint)
         self.store.save(f"model-{self._opt}", TR.model_frame(self.spark, result.params), self.model_fingerprint,
-                        extra={"best_epoch": result.best_epoch, "shards": result.shards})
+                        extra={"best_epoch": result.best_epoch, "shards": result.shards,
+                               "settings": self.train_settings.tag(), "width": len(result.params[0][0])})
         return result.params
 
     def training_history(self) -> DataFrame:
@@ -174,7 +175,9 @@ class LookalikeJob:
                 return stored
         params = self.model()
         return self.store.save(
-            f"embeddings-{self._opt}", TR.embed_rows(self.features(), params), self.embeddings_fingerprint
+            f"embeddings-{self._opt}", TR.embed_rows(self.features(), params), self.embeddings_fingerprint,
+            extra={"model": self.model_fingerprint, "statistics": self.statistics_fingerprint,
+                   "profile": self.profile_fingerprint, "settings": self.train_settings.tag()},
         )
 
     # -- refresh of a deployed embedding table --------------------------------
