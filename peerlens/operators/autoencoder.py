@@ -152,6 +152,14 @@ class ShardResult:
     steps: int = field(default=0)
 
 
+def _views(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+    out, pos = [], 0
+    for a in like:
+        out.append(flat[pos : pos + a.size].reshape(a.shape))
+        pos += a.size
+    return out
+
+
 def train_shard(
     params: list[np.ndarray],
     state: AdamState,
@@ -160,19 +168,41 @@ def train_shard(
     rng: np.random.Generator,
     settings: AdamSettings,
 ) -> ShardResult:
-    """One epoch over ``x`` (rows already in a canonical order) in shuffled mini-batches."""
-    params = [p.copy() for p in params]
-    state = AdamState([m.copy() for m in state.m], [v.copy() for v in state.v], state.t)
+    """One epoch over ``x`` (rows already in a canonical order) in shuffled mini-batches.
+
+    Parameters, gradients and Adam moments live in flat buffers with one
+    view per tensor, so an update is a few whole-vector operations; the
+    arithmetic is the same as :func:`adam_step`.
+    """
+    p_flat = flatten(params)
+    m_flat, v_flat = flatten(state.m), flatten(state.v)
+    views = _views(p_flat, params)
+    g_flat = np.empty_like(p_flat)
+    g_views = _views(g_flat, params)
+    t = state.t
+    s = settings
     order = rng.permutation(x.shape[0])
     weighted = 0.0
     steps = 0
     for start in range(0, len(order), batch_size):
         batch = x[order[start : start + batch_size]]
-        loss, grads = loss_and_grads(params, batch, rng)
-        adam_step(params, grads, state, settings)
+        loss, grads = loss_and_grads(views, batch, rng)
+        for gv, g in zip(g_views, grads):
+            gv[...] = g
+        t += 1
+        bc1 = 1.0 - s.beta1 ** t
+        bc2 = 1.0 - s.beta2 ** t
+        g_flat += s.weight_decay * p_flat
+        m_flat *= s.beta1
+        m_flat += (1.0 - s.beta1) * g_flat
+        v_flat *= s.beta2
+        v_flat += (1.0 - s.beta2) * g_flat * g_flat
+        p_flat -= (s.lr / bc1) * m_flat / (np.sqrt(v_flat) / np.sqrt(bc2) + s.eps)
         weighted += loss * batch.shape[0]
         steps += 1
-    return ShardResult(params, state, x.shape[0], weighted, steps)
+    new_params = [v.copy() for v in views]
+    new_state = AdamState(unflatten(m_flat, params), unflatten(v_flat, params), t)
+    return ShardResult(new_params, new_state, x.shape[0], weighted, steps)
 
 
 def flatten(arrays: list[np.ndarray]) -> np.ndarray:

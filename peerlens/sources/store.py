@@ -2,18 +2,22 @@
 
 A stored table lives under ``<root>/<name>/``. Its rows are written to a
 fresh ``data-<token>`` folder; only after that write has committed is a small
-``_commit`` marker written naming the folder, the fingerprint of what built
-it and its row count. A reader accepts the table only when the marker exists,
-the fingerprint matches and the row count agrees, so a run stopped
-mid-write leaves nothing that a later run accepts as complete, and repeated
-runs never append duplicates. All I/O goes through Spark's readers and
-writers, so the root may be any file system the cluster can reach.
+commit marker written, in a fresh ``_commit-<seq>`` folder, naming the data
+folder, the fingerprint of what built it and its row count. The marker with
+the highest sequence is the current version. A reader accepts the table only
+when that marker exists, the fingerprint matches and the row count agrees,
+so a run stopped mid-write leaves nothing that a later run accepts as
+complete, and repeated runs never append duplicates. Nothing is ever
+overwritten or deleted: every write goes to a new folder. All I/O goes
+through Spark's readers and writers, so the root may be any file system the
+cluster can reach.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from collections.abc import Callable
 
@@ -24,6 +28,10 @@ from pyspark.sql import functions as F
 MARKER = "_commit"
 
 
+def _sequence() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def artifact_root(spark: SparkSession, subdir: str = "peerlens") -> str:
     """The shared folder for stored artifacts: ``spark.checkpoint.dir`` of the session.
 
@@ -83,16 +91,20 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def marker(self, name: str) -> dict | None:
+        """The newest committed marker of ``name`` (markers are small one-line JSON files)."""
         try:
-            lines = self.spark.read.text(f"{self._dir(name)}/{MARKER}").collect()
+            lines = self.spark.read.text(f"{self._dir(name)}/{MARKER}-*").collect()
         except AnalysisException:
             return None
-        if len(lines) != 1:
-            return None
-        try:
-            return json.loads(lines[0]["value"])
-        except ValueError:
-            return None
+        metas = []
+        for line in lines:
+            try:
+                meta = json.loads(line["value"])
+            except ValueError:
+                continue
+            if isinstance(meta, dict) and "seq" in meta:
+                metas.append(meta)
+        return max(metas, key=lambda m: m["seq"]) if metas else None
 
     def load(self, name: str, fingerprint: str | None = None) -> DataFrame | None:
         """The stored table, or None when absent, stale (other fingerprint) or incomplete."""
@@ -117,10 +129,11 @@ class TableStore:
         path = f"{self._dir(name)}/{data}"
         df.write.mode("errorifexists").parquet(path)
         stored = self.spark.read.parquet(path)
-        meta = {"data": data, "fingerprint": fingerprint, "rows": stored.count(), **(extra or {})}
+        seq = _sequence()
+        meta = {"data": data, "fingerprint": fingerprint, "rows": stored.count(), "seq": seq, **(extra or {})}
         self.spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{self._dir(name)}/{MARKER}")
+            "errorifexists"
+        ).text(f"{self._dir(name)}/{MARKER}-{seq}")
         memo = self._memo()
         for key in [k for k in memo if k[0] == self.root and k[1] == name]:
             del memo[key]

@@ -93,3 +93,22 @@ def test_codes_and_embeddings(spark):
         e = embs[(r["account_id"], r["row_no"])]
         assert abs(np.linalg.norm(e) - 1.0) < 1e-5
         assert np.allclose(e, c / np.linalg.norm(c), atol=1e-6)
+
+
+def test_flat_update_equals_per_tensor_adam():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(70, 5))
+    params = AE.init_params(5, 3)
+    state = AE.AdamState.zeros_like(params)
+    settings = AE.AdamSettings()
+    res = AE.train_shard(params, state, x, 32, np.random.default_rng(7), settings)
+    ref_p = [p.copy() for p in params]
+    ref_s = AE.AdamState.zeros_like(params)
+    rng2 = np.random.default_rng(7)
+    order = rng2.permutation(70)
+    for start in range(0, 70, 32):
+        _, grads = AE.loss_and_grads(ref_p, x[order[start:start + 32]], rng2)
+        AE.adam_step(ref_p, grads, ref_s, settings)
+    for a, b in zip(res.params, ref_p):
+        assert np.allclose(a, b, rtol=1e-12, atol=1e-14)
+    assert res.state.t == ref_s.t == 3
