@@ -134,6 +134,31 @@ def rolled_activity(accounts_clean: DataFrame, activity: DataFrame, wallet_count
     )
 
 
+def number_within(df: DataFrame, key: str, order: str, name: str = "row_no") -> DataFrame:
+    """Number each ``key``'s rows 1, 2, ... by ascending ``order`` (NULLs last), without a hot task.
+
+    A window partitioned by ``key`` would send all rows of a very frequent
+    key to one task. Instead the rows are range-partitioned on
+    (key, order), which splits a frequent key over several partitions in
+    order; each partition numbers its own rows, and the counts of the
+    earlier partitions of the same key (a tiny per-partition aggregate) give
+    the offsets.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, F.col(key), F.col(order).asc_nulls_last()).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(F.col(order).asc_nulls_last()))
+    )
+    counts = ranged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return local.join(offsets, ["_part", key]).withColumn(
+        name, (F.col("_local") + F.col("_offset")).cast("int")
+    ).drop("_part", "_local", "_offset")
+
+
 def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fill: str | None = None) -> DataFrame:
     """The profile with its ``row_no`` key column (account_id, row_no, then the 15 values).
 
@@ -151,17 +176,27 @@ def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_
     ).join(cleaning.posting_counts(src.postings), "account_id", "full")
     rolled = rolled_activity(accounts, activity, wallet_counts)
     roots = accounts.where(F.col("parent_id") == ROOT_PARENT).drop("parent_id")
+    # One row per root and wallet: an inner join (a skewed account's wallets can be split
+    # across tasks) plus the roots that have no wallet at all.
+    numbered = number_within(wallets, "account_id", "wallet_id")
+    with_wallet = roots.join(numbered, "account_id", "inner")
+    without = roots.join(wallets.select("account_id"), "account_id", "left_anti").select(
+        *roots.columns,
+        F.lit(None).cast("long").alias("wallet_id"),
+        F.lit(None).cast("double").alias("wallet_amount"),
+        F.lit(None).cast("int").alias("is_unlimited"),
+        F.lit(1).alias("row_no"),
+    )
     rows = (
-        roots.join(wallets, "account_id", "left")
+        with_wallet.unionByName(without)
         .join(cleaning.subscription_totals(src.subscriptions, options.currency_rate), "account_id", "left")
         .join(cleaning.login_recency(src.logins, options.as_of), "account_id", "left")
         .join(rolled, "account_id", "left")
     )
-    by_wallet = Window.partitionBy("account_id").orderBy(F.col("wallet_id").asc_nulls_last())
     zero = F.lit(0)
     return rows.select(
         "account_id",
-        F.row_number().over(by_wallet).cast("int").alias("row_no"),
+        F.col("row_no").cast("int").alias("row_no"),
         "is_premium",
         "subscription_status",
         "company_size",

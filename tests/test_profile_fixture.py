@@ -50,3 +50,23 @@ def test_lookup_of_a_child_is_empty(spark):
     prof = P.account_profile(hand_sources(spark))
     assert P.account_lookup(prof, 2).count() == 0
     assert P.account_lookup(prof, 1).count() == 1
+
+
+def test_numbering_with_a_hot_key_matches_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(7, i) for i in range(0, 600, 2)] + [(k % 40, k) for k in range(1, 600, 2)] + [(3, None), (3, None)]
+    df = spark.createDataFrame(rows, "account_id bigint, wallet_id bigint").repartition(5)
+    got = P.number_within(df, "account_id", "wallet_id")
+    w = Window.partitionBy("account_id").orderBy(F.col("wallet_id").asc_nulls_last())
+    want = df.withColumn("row_no", F.row_number().over(w))
+    key = ["account_id", "row_no"]
+    a = sorted((r["account_id"], r["row_no"], r["wallet_id"]) for r in got.select(*key, "wallet_id").collect()
+               if r["wallet_id"] is not None)
+    b = sorted((r["account_id"], r["row_no"], r["wallet_id"]) for r in want.select(*key, "wallet_id").collect()
+               if r["wallet_id"] is not None)
+    assert a == b
+    assert sorted(r["row_no"] for r in got.where("account_id = 3").collect())[-2:] == [
+        r["row_no"] for r in want.where("account_id = 3").orderBy("row_no").collect()][-2:]
+    assert got.count() == len(rows)
