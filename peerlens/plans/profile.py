@@ -96,7 +96,16 @@ def star_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fil
         cleaning.posting_counts(src.postings),
         cleaning.login_recency(src.logins, options.as_of),
     ]
-    star = accounts.join(wallets, "account_id", "left")
+    # Inner join plus the accounts without a wallet: a skewed account's wallet rows can be
+    # split across tasks, which a left outer join with wallets on the right cannot do.
+    with_wallet = accounts.join(wallets, "account_id", "inner")
+    without = accounts.join(wallets.select("account_id"), "account_id", "left_anti").select(
+        *accounts.columns,
+        F.lit(None).cast("long").alias("wallet_id"),
+        F.lit(None).cast("double").alias("wallet_amount"),
+        F.lit(None).cast("int").alias("is_unlimited"),
+    )
+    star = with_wallet.unionByName(without)
     for side in sides:
         star = star.join(side, "account_id", "left")
     return star.select(*STAR_COLUMNS, "wallet_id")
