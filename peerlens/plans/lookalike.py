@@ -27,8 +27,20 @@ from peerlens.plans.profile import PROFILE_COLUMNS, ProfileOptions, profile_rows
 from peerlens.sources.store import TableStore, artifact_root, digest, files_fingerprint
 from peerlens.sources.tables import TABLE_NAMES, Sources, table_path
 
-# Bumped whenever a change to the code changes what a stage produces.
-PIPELINE_VERSION = "1"
+def _code_version() -> str:
+    """A hash of this package's source files: changed code never reuses artifacts built by old code."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        h.update(str(path.relative_to(root)).encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:16]
+
+
+PIPELINE_VERSION = _code_version()
 
 RECOMMENDATION_COLUMNS = ("query_id", "rank", "row_no", *PROFILE_COLUMNS, "similarity_score")
 
