@@ -100,17 +100,6 @@ def params_from_frame(model: DataFrame) -> list[np.ndarray]:
 # Training.
 # ---------------------------------------------------------------------------
 
-_STEP_SCHEMA = T.StructType([
-    T.StructField("chunk", T.IntegerType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("loss", T.DoubleType()),
-    T.StructField("steps", T.LongType()),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
-_CHUNK = 8192
-
-
 def _matrix(col: pa.Array) -> np.ndarray:
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
@@ -142,60 +131,74 @@ def training_rows(features: DataFrame, settings: TrainSettings) -> tuple[DataFra
     return train.repartition(shards, "shard"), val, shards
 
 
-def _epoch_job(train: DataFrame, packed: np.ndarray, shapes: list[tuple[int, ...]], t: int, epoch: int,
-               settings: TrainSettings) -> tuple[np.ndarray, int, float, int]:
-    spark = train.sparkSession
+def _epoch_job(train: DataFrame | None, val: DataFrame | None, packed: np.ndarray, shapes: list[tuple[int, ...]],
+               t: int, epoch: int, settings: TrainSettings):
+    """One distributed job: train every shard one epoch from ``packed`` and/or validate ``packed``.
+
+    Training tasks emit their shard's weights and moments (times its row
+    count) in chunks plus a header; validation tasks emit their loss sums
+    for the incoming weights. One aggregate combines everything, so the job
+    runs once. Returns (averaged state or None, steps, train loss, val loss).
+    """
+    parts = []
+    if train is not None:
+        parts.append(train.select("shard", "account_id", "row_no", "features"))
+    if val is not None:
+        parts.append(val.select(F.lit(-1).alias("shard"), "account_id", "row_no", "features"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    spark = rows.sparkSession
     bstate = spark.sparkContext.broadcast(packed)
     seed, batch_size, adam = settings.seed, settings.batch_size, settings.adam
+    out_schema = pa.schema([("chunk", pa.int32()), ("pos", pa.int32()), ("value", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _collect_partition(batches, ("shard", "account_id", "row_no", "features"))
-        if not parts["shard"]:
+        got = _collect_partition(batches, ("shard", "account_id", "row_no", "features"))
+        if not got["shard"]:
             return
-        shard = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["shard"]])
-        acc = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["account_id"]])
-        row = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["row_no"]])
-        x = np.vstack([_matrix(c) for c in parts["features"]])
+        shard = np.concatenate([c.to_numpy(zero_copy_only=False) for c in got["shard"]])
+        acc = np.concatenate([c.to_numpy(zero_copy_only=False) for c in got["account_id"]])
+        row = np.concatenate([c.to_numpy(zero_copy_only=False) for c in got["row_no"]])
+        x = np.vstack([_matrix(c) for c in got["features"]])
         state = bstate.value
         like = [np.zeros(s) for s in shapes]
         n = sum(a.size for a in like)
         params = AE.unflatten(state[:n], like)
+        is_val = shard == -1
+        if is_val.any():
+            xv = x[is_val]
+            _, out, _ = AE.forward(params, xv, None)
+            loss = float(AE.smooth_l1(out, xv).sum())
+            yield pa.RecordBatch.from_pydict(
+                {"chunk": [-2, -2], "pos": [0, 1], "value": [loss, float(xv.size)]}, schema=out_schema)
         adam_state = AE.AdamState(AE.unflatten(state[n : 2 * n], like), AE.unflatten(state[2 * n :], like), t)
-        for s in np.unique(shard):
+        for s in np.unique(shard[~is_val]):
             sel = np.nonzero(shard == s)[0]
             sel = sel[np.lexsort((row[sel], acc[sel]))]
             rng = np.random.default_rng([seed, epoch, int(s)])
             res = AE.train_shard(params, adam_state, x[sel], batch_size, rng, adam)
             flat = np.concatenate([AE.flatten(res.params), AE.flatten(res.state.m), AE.flatten(res.state.v)]) * res.rows
-            chunks = [int(-1)] + list(range(math.ceil(flat.size / _CHUNK)))
-            values = [[]] + [flat[i * _CHUNK : (i + 1) * _CHUNK].tolist() for i in range(len(chunks) - 1)]
+            header = [float(res.rows), res.weighted_loss, float(res.steps)]
             yield pa.RecordBatch.from_pydict(
-                {
-                    "chunk": pa.array(chunks, pa.int32()),
-                    "rows": pa.array([res.rows] * len(chunks), pa.int64()),
-                    "loss": pa.array([res.weighted_loss] + [0.0] * (len(chunks) - 1), pa.float64()),
-                    "steps": pa.array([res.steps] * len(chunks), pa.int64()),
-                    "values": pa.array(values, pa.list_(pa.float64())),
-                },
-                schema=pa.schema([("chunk", pa.int32()), ("rows", pa.int64()), ("loss", pa.float64()),
-                                  ("steps", pa.int64()), ("values", pa.list_(pa.float64()))]),
-            )
-
-    out = train.mapInArrow(run, _STEP_SCHEMA)
-    header = out.where(F.col("chunk") == -1)
-    summed = (
-        out.where(F.col("chunk") >= 0)
-        .select("chunk", F.posexplode("values").alias("pos", "value"))
-        .groupBy("chunk", "pos")
-        .agg(F.sum("value").alias("value"))
-    )
-    totals = header.agg(F.sum("rows").alias("rows"), F.sum("loss").alias("loss"), F.max("steps").alias("steps")).first()
-    pdf = summed.toPandas()
+                {"chunk": np.concatenate([np.full(3, -1), np.zeros(flat.size)]).astype(np.int32),
+                 "pos": np.concatenate([np.arange(3), np.arange(flat.size)]).astype(np.int32),
+                 "value": np.concatenate([header, flat])},
+                schema=out_schema)
+
+    out = rows.mapInArrow(run, "chunk int, pos int, value double")
+    combined = out.groupBy("chunk", "pos").agg(F.sum("value").alias("total"), F.max("value").alias("top"))
+    pdf = combined.toPandas()
     bstate.unpersist()
-    rows = int(totals["rows"])
+    val_rows = pdf[pdf["chunk"] == -2].set_index("pos")["total"]
+    val_loss = float(val_rows[0] / val_rows[1]) if len(val_rows) == 2 and val_rows[1] else None
+    if train is None:
+        return None, 0, None, val_loss
+    head = pdf[pdf["chunk"] == -1].set_index("pos")
+    total_rows = float(head.loc[0, "total"])
+    steps = int(head.loc[2, "top"])
+    body = pdf[pdf["chunk"] == 0]
     flat = np.zeros(packed.size)
-    flat[pdf["chunk"].to_numpy() * _CHUNK + pdf["pos"].to_numpy()] = pdf["value"].to_numpy()
-    return flat / rows, int(totals["steps"]), float(totals["loss"]) / rows, rows
+    flat[body["pos"].to_numpy()] = body["total"].to_numpy()
+    return flat / total_rows, steps, float(head.loc[1, "total"]) / total_rows, val_loss
 
 
 def _loss_job(rows: DataFrame, params: list[np.ndarray]) -> tuple[float, int, int]:
@@ -317,6 +320,7 @@ def fit_local(x_train: np.ndarray, x_val: np.ndarray, width: int, settings: Trai
 
 def _train_distributed(train: DataFrame, val: DataFrame, width: int, shards: int,
                        settings: TrainSettings) -> TrainingResult:
+    """One job per epoch; the job of epoch e also validates the weights of epoch e - 1."""
     params = AE.init_params(width, settings.seed)
     shapes = [p.shape for p in params]
     n = sum(p.size for p in params)
@@ -324,19 +328,25 @@ def _train_distributed(train: DataFrame, val: DataFrame, width: int, shards: int
     t = 0
     best_loss, best_params, best_epoch, waited = math.inf, None, 0, 0
     history: list[tuple[int, float, float]] = []
-    for epoch in range(1, settings.max_epochs + 1):
-        state, steps, train_loss, _ = _epoch_job(train, state, shapes, t, epoch, settings)
-        t += steps
-        current = AE.unflatten(state[:n], [np.zeros(s) for s in shapes])
-        loss, _, elems = _loss_job(val, current)
-        val_loss = loss / elems
-        history.append((epoch, train_loss, val_loss))
-        if val_loss < best_loss:
-            best_loss, best_params, best_epoch, waited = val_loss, [p.copy() for p in current], epoch, 0
-        else:
-            waited += 1
-            if waited >= settings.patience:
-                break
+    previous_train_loss = None
+    for epoch in range(1, settings.max_epochs + 2):
+        training = epoch <= settings.max_epochs
+        new_state, steps, train_loss, val_loss = _epoch_job(
+            train if training else None, val if epoch > 1 else None, state, shapes, t, epoch, settings
+        )
+        if epoch > 1:
+            done = epoch - 1
+            history.append((done, previous_train_loss, val_loss))
+            if val_loss < best_loss:
+                current = AE.unflatten(state[:n], [np.zeros(s) for s in shapes])
+                best_loss, best_params, best_epoch, waited = val_loss, current, done, 0
+            else:
+                waited += 1
+                if waited >= settings.patience:
+                    break
+        if not training:
+            break
+        state, t, previous_train_loss = new_state, t + steps, train_loss
     return TrainingResult(best_params, history, best_epoch, shards)
 
 

@@ -47,54 +47,67 @@ def _job(spark: SparkSession, base_dir: str, **kw) -> LookalikeJob:
 
 
 def clean_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verified accounts with numeric flags, filled company size and verified sub-account count."""
     return C.clean_accounts(_src(spark, base_dir).accounts)
 
 
 def clean_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per wallet: numeric balance (negatives floored at 0) and integer unlimited flag."""
     return C.clean_wallets(_src(spark, base_dir).wallets, clip_negative=True)
 
 
 def clean_wallets_keep_negative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wallet rows cleaned as in clean_wallets but keeping negative balances."""
     return C.clean_wallets(_src(spark, base_dir).wallets, clip_negative=False)
 
 
 def payment_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment converted to the home currency and rounded to one place."""
     return C.payment_amounts(_src(spark, base_dir).subscriptions)
 
 
 def subscription_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend in home currency and payment count per paying account."""
     return C.subscription_totals(_src(spark, base_dir).subscriptions)
 
 
 def login_ages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each login row's parsed time and its whole-day age before the fixed instant."""
     return C.login_ages(_src(spark, base_dir).logins)
 
 
 def login_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency bucket (0-4) of each account's most recent login."""
     return C.login_recency(_src(spark, base_dir).logins)
 
 
 def invitation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded, live, invited and done interview counts per inviting account."""
     return C.invitation_counts(_src(spark, base_dir).invitations)
 
 
 def invitation_counts_recorded_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interview counts kept only for accounts with a recorded interview."""
     return C.invitation_counts(_src(spark, base_dir).invitations, require_recorded=True)
 
 
 def kit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assessment kits per owning account."""
     return C.kit_counts(_src(spark, base_dir).kits)
 
 
 def posting_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job postings per posting account."""
     return C.posting_counts(_src(spark, base_dir).postings)
 
 
 def company_size_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The company size that fills missing sizes: the most frequent among verified accounts."""
     return C.company_size_mode(_src(spark, base_dir).accounts)
 
 
 def child_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of verified direct sub-accounts of each verified account."""
     return C.child_count(_src(spark, base_dir).accounts)
 
 
@@ -102,10 +115,12 @@ def child_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def coerced_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per coerced source column: NULL, blank and junk values that cleaning turns into defaults."""
     return V.coerced_values(_src(spark, base_dir))
 
 
 def activity_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per activity table: rows whose account is NULL, unknown or unverified (they never reach a profile)."""
     return V.activity_coverage(_src(spark, base_dir))
 
 
@@ -113,23 +128,28 @@ def activity_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hierarchy_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verified accounts labelled top-level ('root') or sub-account ('child')."""
     return H.hierarchy_roles(_src(spark, base_dir).accounts)
 
 
 def child_activity_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six activity counts of sub-account rows summed per parent id."""
     return H.child_activity_sums(P.star_rows(_src(spark, base_dir)))
 
 
 def rollup_to_parent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each verified top-level account's own six counts plus its direct sub-accounts'."""
     return P.rollup_to_parent(_src(spark, base_dir))
 
 
 def sibling_min_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each verified sub-account's lowest recency bucket among its siblings (audit; not in the profile)."""
     src = _src(spark, base_dir)
     return H.sibling_min_recency(src.accounts, C.login_recency(src.logins))
 
 
 def unrolled_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit of verified accounts whose activity reaches no profile row, with the reason."""
     return H.unrolled_accounts(_src(spark, base_dir).accounts)
 
 
@@ -137,22 +157,27 @@ def unrolled_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star_join_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every verified account with its wallet, spend, interview, kit, posting and login data attached."""
     return P.star_join_accounts(_src(spark, base_dir))
 
 
 def account_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16-column profile of every verified top-level account, sub-account activity rolled up."""
     return P.account_profile(_src(spark, base_dir))
 
 
 def account_profile_variant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile with negative balances kept and interview counts only for recorded interviewers."""
     return P.account_profile(_src(spark, base_dir), P.VARIANT_OPTIONS)
 
 
 def materialize_profile(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
+    """The profile built once and stored; later runs reuse the complete, current table (or rebuild on request)."""
     return _job(spark, base_dir).profile(refresh=refresh)
 
 
 def account_lookup(spark: SparkSession, base_dir: str, account_id: int = DEMO_ACCOUNT) -> DataFrame:
+    """The stored profile rows of one account (none when it is unknown, unverified or a sub-account)."""
     return P.account_lookup(_job(spark, base_dir).profile(), account_id)
 
 
@@ -160,19 +185,23 @@ def account_lookup(spark: SparkSession, base_dir: str, account_id: int = DEMO_AC
 
 
 def feature_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitted fill values, centres and scales of the feature columns (stored for later encoding)."""
     return _job(spark, base_dir).fit_statistics().statistics_frame(spark)
 
 
 def recency_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-hot code of each profile row's recency bucket over the buckets present."""
     job = _job(spark, base_dir)
     return FE.recency_one_hot(job.profile_rows(), job.fit_statistics())
 
 
 def company_size_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordinal code (0-4, else -1) of each profile account's company size band."""
     return FE.company_size_codes(_job(spark, base_dir).profile_rows())
 
 
 def fit_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored feature vector of every profile row."""
     return _job(spark, base_dir).features()
 
 
@@ -186,10 +215,12 @@ def apply_features(spark: SparkSession, base_dir: str, account_ids: tuple[int, .
 
 
 def normalized_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every feature vector scaled to unit length."""
     return FE.normalized_features(_job(spark, base_dir).features())
 
 
 def train_val_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded, hash-based 80/20 split of profile accounts for training and validation."""
     job = _job(spark, base_dir)
     s = job.train_settings
     return TR.train_val_split(job.profile_rows(), s.seed, s.validation_share)
@@ -199,6 +230,7 @@ def train_val_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_cosine_scores(spark: SparkSession, base_dir: str, account_id: int = DEMO_ACCOUNT) -> DataFrame:
+    """Cosine of one account's feature vector against every profile row."""
     feats = _job(spark, base_dir).features()
     found = SIM.query_vectors(feats, "features", [account_id])
     if not found:
@@ -207,19 +239,23 @@ def feature_cosine_scores(spark: SparkSession, base_dir: str, account_id: int =
 
 
 def feature_lookalike(spark: SparkSession, base_dir: str, account_id: int = DEMO_ACCOUNT) -> DataFrame:
+    """The five profile rows most like one account by feature cosine, with their profile columns."""
     return _job(spark, base_dir).feature_lookalike([account_id])
 
 
 def feature_lookalike_many(spark: SparkSession, base_dir: str,
                            account_ids: tuple[int, ...] = DEMO_ACCOUNTS) -> DataFrame:
+    """Feature look-alikes for several accounts in one job."""
     return _job(spark, base_dir).feature_lookalike(list(account_ids))
 
 
 def feature_lookalike_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact top-5 feature look-alikes for every profile account."""
     return SIM.top_k_all(_job(spark, base_dir).features(), "features")
 
 
 def approx_feature_lookalike_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate top-5 feature look-alikes for every account, in time linear in the rows."""
     return SIM.top_k_all_approx(_job(spark, base_dir).features(), "features")
 
 
@@ -233,6 +269,7 @@ def lookalike_recall_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_autoencoder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-epoch training and validation loss of the (reused or newly trained) autoencoder."""
     return _job(spark, base_dir).training_history()
 
 
@@ -242,26 +279,31 @@ def model_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconstruct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded vectors of every profile row under the stored model."""
     job = _job(spark, base_dir)
     return TR.reconstruct_rows(job.features(), job.model())
 
 
 def reconstruction_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconstruction loss of the stored best model on the training and validation accounts."""
     job = _job(spark, base_dir)
     s = job.train_settings
     return TR.reconstruction_loss(job.features(), job.model(), s.seed, s.validation_share)
 
 
 def encode_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 32-value code of every profile row under the stored model."""
     job = _job(spark, base_dir)
     return TR.encode_rows(job.features(), job.model())
 
 
 def build_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit-length 32-value embeddings of every profile row, reused or computed and stored."""
     return _job(spark, base_dir).embeddings()
 
 
 def embedding_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored embedding table read back, rebuilt when stale or partial."""
     return _job(spark, base_dir).embeddings()
 
 
@@ -271,14 +313,17 @@ def embedding_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, base_dir: str, account_id: int = DEMO_ACCOUNT) -> DataFrame:
+    """The five accounts most like one account by cosine of learned embeddings, with profile columns."""
     return _job(spark, base_dir).recommend([account_id])
 
 
 def recommend_many(spark: SparkSession, base_dir: str, account_ids: tuple[int, ...] = DEMO_ACCOUNTS) -> DataFrame:
+    """Learned look-alikes for several accounts in one job."""
     return _job(spark, base_dir).recommend(list(account_ids))
 
 
 def embedding_lookalike_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact top-5 learned look-alikes for every profile account."""
     return SIM.top_k_all(_job(spark, base_dir).embeddings(), "embedding")
 
 
@@ -306,30 +351,35 @@ def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
 
 
 def invitation_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interview counts per account kept up to date from a stream of invitations."""
     ship_package(spark)
     return ST.invitation_counts_stream(spark, _stream_source(base_dir, "invitations"),
                                        _stream_root(spark, base_dir, "invitation_counts"))
 
 
 def login_recency_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Login recency buckets kept up to date from a stream of login records."""
     ship_package(spark)
     return ST.login_recency_stream(spark, _stream_source(base_dir, "logins"),
                                    _stream_root(spark, base_dir, "login_recency"))
 
 
 def subscription_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend and payment counts kept up to date from a stream of payments."""
     ship_package(spark)
     return ST.subscription_totals_stream(spark, _stream_source(base_dir, "subscriptions"),
                                          _stream_root(spark, base_dir, "subscription_totals"))
 
 
 def activity_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kit and posting counts per account kept up to date from two streams."""
     ship_package(spark)
     return ST.activity_counts_stream(spark, _stream_source(base_dir, "kits"), _stream_source(base_dir, "postings"),
                                      _stream_root(spark, base_dir, "activity_counts"))
 
 
 def account_profile_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile maintained incrementally from seven source streams."""
     ship_package(spark)
     sources = {name: _stream_source(base_dir, name) for name in TABLE_NAMES}
     return SP.account_profile_incremental(spark, sources, _stream_root(spark, base_dir, "profile"))
