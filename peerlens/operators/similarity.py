@@ -179,8 +179,6 @@ def _merge_top_k(matches: DataFrame, k: int) -> DataFrame:
 
 def query_vectors(vectors: DataFrame, vector_col: str, query_ids: list[int]) -> list[tuple[int, list[float]]]:
     """The row_no 1 vectors of the given accounts (accounts without rows are skipped)."""
-    if len(query_ids) > MAX_SHIPPED_QUERIES:
-        raise ValueError(f"at most {MAX_SHIPPED_QUERIES} query accounts per job; use top_k_all")
     rows = (
         vectors.where(F.col("account_id").isin([int(i) for i in query_ids]) & (F.col("row_no") == 1))
         .select("account_id", vector_col)
@@ -192,7 +190,16 @@ def query_vectors(vectors: DataFrame, vector_col: str, query_ids: list[int]) ->
 def top_k_for_queries(
     vectors: DataFrame, vector_col: str, query_ids: list[int], k: int = DEFAULT_K
 ) -> DataFrame:
-    """Top-k look-alikes of each listed account among all rows of other accounts."""
+    """Top-k look-alikes of each listed account among all rows of other accounts.
+
+    Up to ``MAX_SHIPPED_QUERIES`` query vectors are shipped to every candidate
+    partition; a longer list runs the block-pair search restricted to the
+    listed accounts, which gives the same rows.
+    """
+    if len(query_ids) > MAX_SHIPPED_QUERIES:
+        spark = vectors.sparkSession
+        listed = spark.createDataFrame([(int(i),) for i in query_ids], "account_id bigint").distinct()
+        return top_k_all(vectors, vector_col, k, query_accounts=listed)
     queries = query_vectors(vectors, vector_col, query_ids)
     spark = vectors.sparkSession
     if not queries:
@@ -228,8 +235,12 @@ def _partial_top_k(q_ids, q_vecs, accs, rows, vecs, k):
 # ---------------------------------------------------------------------------
 
 
-def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Top-k look-alikes for every account (its row_no 1 vector) among all rows of other accounts."""
+def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, block_rows: int = BLOCK_ROWS,
+              query_accounts: DataFrame | None = None) -> DataFrame:
+    """Top-k look-alikes for every account (its row_no 1 vector) among all rows of other accounts.
+
+    ``query_accounts`` (a DataFrame of ``account_id``) restricts the queries.
+    """
     n = vectors.count()
     blocks = max(1, math.ceil(n / block_rows))
     blk = F.pmod(F.xxhash64("account_id", "row_no"), F.lit(blocks)).cast("int")
@@ -238,8 +249,11 @@ def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, block_row
         .groupBy("cblk")
         .agg(F.collect_list("c").alias("cands"))
     )
+    query_rows = vectors.where(F.col("row_no") == 1)
+    if query_accounts is not None:
+        query_rows = query_rows.join(query_accounts.select("account_id"), "account_id", "left_semi")
     queries = (
-        vectors.where(F.col("row_no") == 1)
+        query_rows
         .select(
             F.pmod(F.xxhash64("account_id"), F.lit(blocks)).cast("int").alias("qblk"),
             F.struct("account_id", F.col(vector_col).alias("v")).alias("q"),

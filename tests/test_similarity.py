@@ -121,3 +121,13 @@ def test_approximate_search_recall_and_exact_scores(spark):
         qv, cv = vec[r.query_id], vec[r.account_id]
         true = float(np.dot(qv, cv) / (np.linalg.norm(qv) * np.linalg.norm(cv)))
         assert abs(r.similarity_score - true) < 1e-6
+
+
+def test_long_query_lists_use_the_block_search(spark, monkeypatch):
+    ids, rows, vecs = make_rows(6, n=40)
+    df = frame(spark, ids, rows, vecs)
+    listed = [1, 2, 3, 4, 5, 6, 7, 31337]
+    shipped = sorted(tuple(r) for r in SIM.top_k_for_queries(df, "v", listed, 5).collect())
+    monkeypatch.setattr(SIM, "MAX_SHIPPED_QUERIES", 3)
+    blocked = sorted(tuple(r) for r in SIM.top_k_for_queries(df, "v", listed, 5).collect())
+    assert blocked == shipped
