@@ -67,3 +67,28 @@ def test_refresh_replaces_only_changed_accounts(spark, scratch):
         if key[0] != changed:
             assert value == first[key]
     assert any(third[k] != first[k] for k in third if k[0] == changed)
+
+
+def test_changed_source_files_rebuild_the_profile(spark, scratch):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from peerlens.sources.tables import TABLE_NAMES
+
+    base = f"{scratch}/tables"
+    os.makedirs(base)
+    for name in TABLE_NAMES:
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", f"{base}/{name}.parquet")
+    store = f"{scratch}/store"
+    first = LookalikeJob.from_parquet(spark, base, store_root=store)
+    before = first.profile().count()
+    kits_before = first.profile().agg(F.sum("pre_recorded_kit_counts")).first()[0]
+    marker = first.store.marker(f"profile-{first._opt}")
+    kits = pq.read_table(f"{base}/kits.parquet")
+    pq.write_table(kits.slice(0, kits.num_rows // 2), f"{base}/kits.parquet")
+    second = LookalikeJob.from_parquet(spark, base, store_root=store)
+    assert second.source_fingerprint != first.source_fingerprint
+    assert second.profile().count() == before
+    assert second.store.marker(f"profile-{second._opt}")["seq"] != marker["seq"]
+    assert second.profile().agg(F.sum("pre_recorded_kit_counts")).first()[0] < kits_before
