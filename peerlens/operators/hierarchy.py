@@ -2,7 +2,7 @@
 
 A top-level account has ``parent_id = 0``; every other verified account is a
 sub-account. Only direct children of a verified top-level account reach a
-profile row. Parent 0 is by far the most frequent parent id, so every
+profile row (the roll-up itself is :func:`peerlens.plans.profile.rolled_activity`). Parent 0 is by far the most frequent parent id, so every
 aggregate or join keyed by parent first drops it; the remaining hot parents
 (a large customer with many sub-accounts) are handled by partial aggregation
 before the shuffle and by adaptive skew-join splitting after it.
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.operators import cleaning
 from peerlens.operators.cleaning import CLEAN_ACCOUNTS_CTE, verified_accounts
 
 # The six activity counts that sub-accounts pass up to their parent.
@@ -50,27 +49,6 @@ def child_activity_sums(star: DataFrame) -> DataFrame:
     return star.where(_is_child()).groupBy("parent_id").agg(*sums)
 
 
-def rollup_to_parent(accounts_clean: DataFrame, own_counts: DataFrame, child_sums: DataFrame) -> DataFrame:
-    """Each verified top-level account's own six counts plus its children's sums.
-
-    ``own_counts`` has one row per account with the six counts (NULL = 0);
-    ``child_sums`` is :func:`child_activity_sums`. One row per root.
-    """
-    roots = accounts_clean.where(F.col("parent_id") == ROOT_PARENT).select("account_id")
-    kids = child_sums.withColumnRenamed("parent_id", "account_id")
-    own = own_counts.select("account_id", *[F.col(c).alias(f"own_{c}") for c in ACTIVITY_COUNTS])
-    joined = roots.join(own, "account_id", "left").join(
-        kids.select("account_id", *[F.col(c).alias(f"kid_{c}") for c in ACTIVITY_COUNTS]), "account_id", "left"
-    )
-    return joined.select(
-        "account_id",
-        *[
-            (F.coalesce(F.col(f"own_{c}"), F.lit(0)) + F.coalesce(F.col(f"kid_{c}"), F.lit(0))).cast("long").alias(c)
-            for c in ACTIVITY_COUNTS
-        ],
-    )
-
-
 def sibling_min_recency(accounts: DataFrame, recency: DataFrame) -> DataFrame:
     """Each verified sub-account gets the lowest recency bucket among its siblings.
 
@@ -116,15 +94,6 @@ def unrolled_accounts(accounts: DataFrame) -> DataFrame:
     return joined.select("account_id", "parent_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def own_activity_counts(invitations: DataFrame, kits: DataFrame, postings: DataFrame,
-                        require_recorded: bool = False) -> DataFrame:
-    """The six activity counts per account (full outer combination of three aggregates)."""
-    inv = cleaning.invitation_counts(invitations, require_recorded)
-    return inv.join(cleaning.kit_counts(kits), "account_id", "full").join(
-        cleaning.posting_counts(postings), "account_id", "full"
-    )
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------

@@ -154,9 +154,12 @@ def number_within(df: DataFrame, key: str, order: str, name: str = "row_no") ->
     the offsets.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from sampling, so two evaluations could cut the rows differently;
+    # the partition ids are therefore materialized once (reliable checkpoint) and both
+    # the numbering and the counts read that one assignment.
     ranged = df.repartitionByRange(parts, F.col(key), F.col(order).asc_nulls_last()).withColumn(
         "_part", F.spark_partition_id()
-    )
+    ).checkpoint(eager=True)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(F.col(order).asc_nulls_last()))
     )

@@ -70,3 +70,19 @@ def test_numbering_with_a_hot_key_matches_a_window(spark):
     assert sorted(r["row_no"] for r in got.where("account_id = 3").collect())[-2:] == [
         r["row_no"] for r in want.where("account_id = 3").orderBy("row_no").collect()][-2:]
     assert got.count() == len(rows)
+
+
+def test_numbering_is_exact_when_range_bounds_are_sampled(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # Enough rows per input partition that range partitioning samples rather than reads everything.
+    df = spark.range(0, 40_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 997).cast("long").alias("account_id"),
+        ((F.col("id") * 7919) % 1_000_003).alias("wallet_id"),
+    )
+    got = P.number_within(df, "account_id", "wallet_id")
+    want = df.withColumn("row_no", F.row_number().over(Window.partitionBy("account_id").orderBy("wallet_id")))
+    diff = got.select("account_id", "wallet_id", "row_no").exceptAll(want.select("account_id", "wallet_id", "row_no"))
+    assert got.count() == 40_000
+    assert diff.count() == 0
