@@ -77,11 +77,10 @@ def clean_accounts(accounts: DataFrame, size_fill: str | None = None) -> DataFra
     """Verified accounts with numeric flags, filled company size and child count.
 
     ``size_fill`` is the company-size mode; when it is not given it is
-    computed from ``accounts`` (one small aggregate returning one value).
+    computed from ``accounts`` as a scalar subquery of the same plan (Spark
+    runs the one-row aggregate once, before the rows that use its value).
     """
-    if size_fill is None:
-        row = company_size_mode(accounts).first()
-        size_fill = row["company_size"] if row else None
+    fill = company_size_mode(accounts).scalar() if size_fill is None else F.lit(size_fill)
     status = parse_number("subscription_status")
     size = F.col("company_size")
     verified = verified_accounts(accounts).select(
@@ -89,7 +88,7 @@ def clean_accounts(accounts: DataFrame, size_fill: str | None = None) -> DataFra
         "parent_id",
         truncate_int(parse_number("is_premium")).alias("is_premium"),
         truncate_int(F.when(status == 2.0, F.lit(0.0)).otherwise(status)).alias("subscription_status"),
-        F.when(size.isNull() | (size == ""), F.lit(size_fill).cast("string")).otherwise(size).alias("company_size"),
+        F.when(size.isNull() | (size == ""), fill.cast("string")).otherwise(size).alias("company_size"),
     )
     return _with_child_count(verified).select(
         "account_id", "parent_id", "is_premium", "subscription_status", "company_size", "sub_user"
