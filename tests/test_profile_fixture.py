@@ -86,3 +86,19 @@ def test_numbering_is_exact_when_range_bounds_are_sampled(spark):
     diff = got.select("account_id", "wallet_id", "row_no").exceptAll(want.select("account_id", "wallet_id", "row_no"))
     assert got.count() == 40_000
     assert diff.count() == 0
+
+
+def test_numbering_keeps_null_keys_and_null_orders(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [(None, 5), (None, 1), (None, None), (2, None), (2, 9), (2, 3)] + [(1, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "account_id bigint, wallet_id bigint").repartition(3)
+    got = P.number_within(df, "account_id", "wallet_id")
+    want = df.withColumn(
+        "row_no",
+        F.row_number().over(Window.partitionBy("account_id").orderBy(F.col("wallet_id").asc_nulls_last())),
+    )
+    cols = ["account_id", "wallet_id", "row_no"]
+    assert got.count() == len(rows)
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
