@@ -5,6 +5,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from peerlens.functions import coerce as K
 
@@ -63,8 +64,10 @@ def test_number_rule_matches_python(spark, values):
 @given(st.lists(login_text, min_size=1, max_size=25))
 def test_login_rule_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
-    got = [r[0] for r in df.select(K.parse_login_time("s")).collect()]
-    want = [python_login(v) for v in values]
+    # Compared as text: a year-0 timestamp has no Python datetime, so it could not be collected as one.
+    shown = F.date_format(K.parse_login_time("s"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    got = [r[0] for r in df.select(shown).collect()]
+    want = [None if w is None else w.isoformat(sep=" ", timespec="microseconds") for w in map(python_login, values)]
     # Year 0 has no Python datetime; Spark and the rule both read it as no date at all or a real date.
     for g, w, v in zip(got, want, values):
         if v and v[:4] == "0000":
