@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerlens.llm import exact, mixing, packing, simhash, toxicity
+from peerlens.llm import exact, mixing, packing, passages, pii, quality, simhash, toxicity, urls
 from peerlens.session import ship_package
 
 
@@ -56,3 +56,43 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every piece of every document in the training sequences."""
     return packing.pack(_read(spark, base_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the places of all finds."""
+    return pii.personal_data_report(spark.read.parquet(f"{base_dir}/documents.parquet"))
+
+
+#: Hosts and sections that are blocked or allowed whatever their URLs look like otherwise.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict on every page's URL, by the rule list or by what was mined from the pages it covers."""
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document, together with the failure rate of its source."""
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text", "source")
+    return quality.judge(quality.measure(docs).drop("text")).drop("source")
+
+
+def repeated_passage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document how many passages repeat an earlier one, their characters, and where they are."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id").join(passages.passages_by_document(docs), "doc_id", "left")
+    sizes = F.transform("passages", lambda p: p["end"] - p["start"])
+    listed = F.transform("passages", lambda p: F.concat_ws(":", p["start"], p["end"]))
+    return found.select(
+        "doc_id",
+        F.coalesce(F.size("passages"), F.lit(0)).cast("long").alias("n_passages"),
+        F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("removed_chars"),
+        F.coalesce(F.array_join(listed, ","), F.lit("")).alias("passages"),
+    )
