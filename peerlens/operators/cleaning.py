@@ -57,14 +57,16 @@ def company_size_mode(accounts: DataFrame) -> DataFrame:
 
 
 def child_count(accounts: DataFrame) -> DataFrame:
-    """Number of verified direct sub-accounts of each verified account."""
+    """Number of verified direct sub-accounts of each verified account; none is its own child."""
     verified = verified_accounts(accounts).select("account_id", "parent_id")
-    return _with_child_count(verified).select("account_id", "sub_user")
+    others = verified.where(F.col("parent_id") != F.col("account_id"))
+    return _with_child_count(verified, others).select("account_id", "sub_user")
 
 
-def _with_child_count(verified: DataFrame) -> DataFrame:
+def _with_child_count(verified: DataFrame, children: DataFrame) -> DataFrame:
+    """``verified`` with ``sub_user``, the number of ``children`` rows that name the account as parent."""
     kids = (
-        verified.where(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("account_id")))
+        children.where(F.col("parent_id") != 0)
         .groupBy(F.col("parent_id").alias("account_id"))
         .agg(F.count(F.lit(1)).alias("sub_user"))
     )
@@ -90,7 +92,7 @@ def clean_accounts(accounts: DataFrame, size_fill: str | None = None) -> DataFra
         truncate_int(F.when(status == 2.0, F.lit(0.0)).otherwise(status)).alias("subscription_status"),
         F.when(size.isNull() | (size == ""), fill.cast("string")).otherwise(size).alias("company_size"),
     )
-    return _with_child_count(verified).select(
+    return _with_child_count(verified, verified).select(
         "account_id", "parent_id", "is_premium", "subscription_status", "company_size", "sub_user"
     )
 
@@ -130,17 +132,25 @@ def subscription_totals(subscriptions: DataFrame, rate: float = FOREIGN_CURRENCY
 
     The rounded row values have one decimal, so they are summed exactly as
     whole tenths in a long and divided once: the total does not depend on
-    the order in which partitions are combined.
+    the order in which partitions are combined. Amounts from a million on are
+    summed apart, as decimals and, where those end, as doubles.
     """
-    tenths = F.round(F.col("amount_home") * 10).cast("long")
+    home = F.col("amount_home")
+    tenths = F.round(F.when(home < 1e6, home) * 10).cast("long")
+    large = F.sum(F.when((home >= 1e6) & (home < 1e26), home).cast("decimal(28,1)")).cast("double")
+    huge = F.sum(F.when(home >= 1e26, home))
     return (
         subscriptions.select("account_id", amount_home(rate).alias("amount_home"))
         .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
-        .agg(F.sum(tenths).alias("tenths"), F.count(F.lit(1)).alias("subscription_count"))
+        .agg(F.sum(tenths).alias("tenths"), large.alias("large"), huge.alias("huge"), F.count(F.lit(1)).alias("subscription_count"))
         .select(
             "account_id",
-            (F.col("tenths") / F.lit(10.0)).alias("subscription_sum"),
+            (
+                F.coalesce(F.col("tenths") / F.lit(10.0), F.lit(0.0))
+                + F.coalesce("large", F.lit(0.0))
+                + F.coalesce("huge", F.lit(0.0))
+            ).alias("subscription_sum"),
             F.col("subscription_count").cast("long"),
         )
     )
@@ -224,8 +234,7 @@ SELECT (SELECT company_size FROM counts ORDER BY n DESC, company_size ASC LIMIT
 CLEAN_ACCOUNTS_CTE = f"""
 verified AS (SELECT * FROM accounts WHERE {VERIFIED_WHERE}),
 size_mode AS ({COMPANY_SIZE_MODE_SQL}),
-kids AS (SELECT parent_id, count(*) AS n FROM verified
-         WHERE parent_id IS NOT NULL AND parent_id <> account_id GROUP BY parent_id),
+kids AS (SELECT parent_id, count(*) AS n FROM verified WHERE parent_id <> 0 GROUP BY parent_id),
 clean_accounts AS (
   SELECT v.account_id, v.parent_id,
     {S.trunc_int(S.number('v.is_premium'))} AS is_premium,
@@ -238,7 +247,11 @@ clean_accounts AS (
 
 CLEAN_ACCOUNTS_SQL = f"WITH {CLEAN_ACCOUNTS_CTE} SELECT * FROM clean_accounts"
 
-CHILD_COUNT_SQL = f"WITH {CLEAN_ACCOUNTS_CTE} SELECT account_id, sub_user FROM clean_accounts"
+CHILD_COUNT_SQL = f"""
+WITH {CLEAN_ACCOUNTS_CTE}
+SELECT account_id, sub_user - CASE WHEN parent_id = account_id AND parent_id <> 0 THEN 1 ELSE 0 END AS sub_user
+FROM clean_accounts
+"""
 
 
 def clean_wallets_sql(clip_negative: bool = True) -> str:

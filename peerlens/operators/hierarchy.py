@@ -58,18 +58,14 @@ def sibling_min_recency(accounts: DataFrame, recency: DataFrame) -> DataFrame:
     """
     verified = verified_accounts(accounts).select("account_id", "parent_id")
     with_own = verified.join(recency, "account_id", "left")
-    sibling_min = (
-        with_own.where(_is_child())
-        .groupBy("parent_id")
-        .agg(F.min("since_last_login").alias("sibling_min"))
+    children = with_own.where(_is_child())
+    sibling_min = children.groupBy("parent_id").agg(F.min("since_last_login").alias("sibling_min"))
+    shared = children.join(sibling_min, "parent_id").select(
+        "account_id", "parent_id", F.col("sibling_min").cast("int").alias("since_last_login")
     )
-    joined = with_own.join(sibling_min, "parent_id", "left")
-    value = (
-        F.when(F.col("parent_id") == ROOT_PARENT, F.col("since_last_login"))
-        .when(_is_child(), F.col("sibling_min"))
-        .otherwise(F.lit(None))
-    )
-    return joined.select("account_id", "parent_id", value.cast("int").alias("since_last_login"))
+    own = F.when(F.col("parent_id") == ROOT_PARENT, F.col("since_last_login")).cast("int")
+    others = with_own.where(~F.coalesce(_is_child(), F.lit(False)))
+    return shared.unionByName(others.select("account_id", "parent_id", own.alias("since_last_login")))
 
 
 def unrolled_accounts(accounts: DataFrame) -> DataFrame:

@@ -36,13 +36,13 @@ class TrainSettings:
     patience: int = 5
     seed: int = 42
     validation_share: float = 0.2
-    shard_rows: int = 250_000
+    shards: int = 4
     adam: AE.AdamSettings = field(default_factory=AE.AdamSettings)
 
     def tag(self) -> str:
         return (
             f"epochs={self.max_epochs};batch={self.batch_size};patience={self.patience};seed={self.seed};"
-            f"val={self.validation_share!r};shard_rows={self.shard_rows};adam={self.adam!r};"
+            f"val={self.validation_share!r};shards={self.shards};adam={self.adam!r};"
             f"layers={AE.HIDDEN}/{AE.CODE_SIZE};dropout={AE.DROPOUT}"
         )
 
@@ -108,27 +108,16 @@ def _matrix(col: pa.Array) -> np.ndarray:
     return flat.reshape(n, -1) if n else np.zeros((0, 0))
 
 
-def _collect_partition(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]):
-    parts = {n: [] for n in names}
-    for b in batches:
-        if b.num_rows == 0:
-            continue
-        for n in names:
-            parts[n].append(b.column(b.schema.get_field_index(n)))
-    return parts
-
-
 def training_rows(features: DataFrame, settings: TrainSettings) -> tuple[DataFrame, DataFrame, int]:
-    """Split feature rows into (train rows with a shard id, validation rows, shard count)."""
+    """Split feature rows into (training rows, validation rows, shard count), both with a shard id."""
     tagged = features.select("account_id", "row_no", "features", is_validation(settings.seed, settings.validation_share).alias("is_val"))
     counts = tagged.agg(F.count_if("is_val").alias("val"), F.count_if(~F.col("is_val")).alias("train")).first()
     if not counts["val"] or not counts["train"]:
         raise ValueError(f"train/validation split left a side empty (train={counts['train']}, validation={counts['val']})")
-    shards = max(1, math.ceil(counts["train"] / settings.shard_rows))
+    shards = settings.shards
     shard = F.pmod(F.xxhash64(F.lit(settings.seed + 1), "account_id", "row_no"), F.lit(shards)).cast("int")
-    train = tagged.where(~F.col("is_val")).select(shard.alias("shard"), "account_id", "row_no", "features")
-    val = tagged.where(F.col("is_val")).select("account_id", "row_no", "features")
-    return train.repartition(shards, "shard"), val, shards
+    rows = tagged.select("is_val", shard.alias("shard"), "account_id", "row_no", "features")
+    return rows.where(~F.col("is_val")), rows.where("is_val"), shards
 
 
 def _epoch_job(train: DataFrame | None, val: DataFrame | None, packed: np.ndarray, shapes: list[tuple[int, ...]],
@@ -140,51 +129,51 @@ def _epoch_job(train: DataFrame | None, val: DataFrame | None, packed: np.ndarra
     for the incoming weights. One aggregate combines everything, so the job
     runs once. Returns (averaged state or None, steps, train loss, val loss).
     """
-    parts = []
-    if train is not None:
-        parts.append(train.select("shard", "account_id", "row_no", "features"))
-    if val is not None:
-        parts.append(val.select(F.lit(-1).alias("shard"), "account_id", "row_no", "features"))
+    parts = [side for side in (train, val) if side is not None]
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     spark = rows.sparkSession
     bstate = spark.sparkContext.broadcast(packed)
     seed, batch_size, adam = settings.seed, settings.batch_size, settings.adam
     out_schema = pa.schema([("chunk", pa.int32()), ("pos", pa.int32()), ("value", pa.float64())])
+    placed = rows.repartitionById(settings.shards, "shard").sortWithinPartitions(
+        F.xxhash64(F.lit(seed), F.lit(epoch), "account_id", "row_no"), "account_id", "row_no"
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = _collect_partition(batches, ("shard", "account_id", "row_no", "features"))
-        if not got["shard"]:
-            return
-        shard = np.concatenate([c.to_numpy(zero_copy_only=False) for c in got["shard"]])
-        acc = np.concatenate([c.to_numpy(zero_copy_only=False) for c in got["account_id"]])
-        row = np.concatenate([c.to_numpy(zero_copy_only=False) for c in got["row_no"]])
-        x = np.vstack([_matrix(c) for c in got["features"]])
         state = bstate.value
         like = [np.zeros(s) for s in shapes]
         n = sum(a.size for a in like)
-        params = AE.unflatten(state[:n], like)
-        is_val = shard == -1
-        if is_val.any():
-            xv = x[is_val]
-            _, out, _ = AE.forward(params, xv, None)
-            loss = float(AE.smooth_l1(out, xv).sum())
+        given = AE.unflatten(state[:n], like)
+        params, adam_state = given, AE.AdamState(AE.unflatten(state[n : 2 * n], like), AE.unflatten(state[2 * n :], like), t)
+        seen, train_loss, steps, val_loss, val_values = 0, 0.0, 0, 0.0, 0
+        rng = None
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            x = _matrix(b.column(b.schema.get_field_index("features")))
+            is_val = b.column(b.schema.get_field_index("is_val")).to_numpy(zero_copy_only=False).astype(bool)
+            if rng is None:
+                rng = np.random.default_rng([seed, epoch, b.column(b.schema.get_field_index("shard"))[0].as_py()])
+            if is_val.any():
+                _, decoded, _ = AE.forward(given, x[is_val], None)
+                val_loss += float(AE.smooth_l1(decoded, x[is_val]).sum())
+                val_values += x[is_val].size
+            if not is_val.all():
+                res = AE.train_shard(params, adam_state, x[~is_val], batch_size, rng, adam)
+                params, adam_state = res.params, res.state
+                seen, train_loss, steps = seen + res.rows, train_loss + res.weighted_loss, steps + res.steps
+        if val_values:
             yield pa.RecordBatch.from_pydict(
-                {"chunk": [-2, -2], "pos": [0, 1], "value": [loss, float(xv.size)]}, schema=out_schema)
-        adam_state = AE.AdamState(AE.unflatten(state[n : 2 * n], like), AE.unflatten(state[2 * n :], like), t)
-        for s in np.unique(shard[~is_val]):
-            sel = np.nonzero(shard == s)[0]
-            sel = sel[np.lexsort((row[sel], acc[sel]))]
-            rng = np.random.default_rng([seed, epoch, int(s)])
-            res = AE.train_shard(params, adam_state, x[sel], batch_size, rng, adam)
-            flat = np.concatenate([AE.flatten(res.params), AE.flatten(res.state.m), AE.flatten(res.state.v)]) * res.rows
-            header = [float(res.rows), res.weighted_loss, float(res.steps)]
+                {"chunk": [-2, -2], "pos": [0, 1], "value": [val_loss, float(val_values)]}, schema=out_schema)
+        if seen:
+            flat = np.concatenate([AE.flatten(params), AE.flatten(adam_state.m), AE.flatten(adam_state.v)]) * seen
             yield pa.RecordBatch.from_pydict(
                 {"chunk": np.concatenate([np.full(3, -1), np.zeros(flat.size)]).astype(np.int32),
                  "pos": np.concatenate([np.arange(3), np.arange(flat.size)]).astype(np.int32),
-                 "value": np.concatenate([header, flat])},
+                 "value": np.concatenate([[float(seen), train_loss, float(steps)], flat])},
                 schema=out_schema)
 
-    out = rows.mapInArrow(run, "chunk int, pos int, value double")
+    out = placed.mapInArrow(run, "chunk int, pos int, value double")
     combined = out.groupBy("chunk", "pos").agg(F.sum("value").alias("total"), F.max("value").alias("top"))
     pdf = combined.toPandas()
     bstate.unpersist()
@@ -238,89 +227,12 @@ def train_autoencoder(train: DataFrame, val: DataFrame, width: int, shards: int,
     """Train with early stopping; returns the best epoch's weights and the per-epoch history.
 
     ``train`` and ``val`` should be stored (written) tables so that every
-    epoch re-reads them rather than recomputing their lineage. With one
-    shard (the training rows fit ``shard_rows``) the whole run happens in a
-    single task; otherwise each epoch is one distributed job.
+    epoch re-reads them rather than recomputing their lineage. Each epoch is one
+    job, whatever the size of the data: every shard streams its rows through
+    Adam in a new order, starting from the same weights, and the results are
+    averaged by row count. The job of epoch e also validates the weights of
+    epoch e - 1.
     """
-    if shards == 1:
-        return _train_in_one_task(train, val, width, settings)
-    return _train_distributed(train, val, width, shards, settings)
-
-
-_ONE_TASK_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("epoch", T.IntegerType()),
-    T.StructField("train_loss", T.DoubleType()),
-    T.StructField("val_loss", T.DoubleType()),
-    T.StructField("tensor", T.IntegerType()),
-    T.StructField("shape", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
-
-def _train_in_one_task(train: DataFrame, val: DataFrame, width: int, settings: TrainSettings) -> TrainingResult:
-    """Run every epoch inside one task: the rows are bounded by ``shard_rows`` (plus validation)."""
-    rows = train.select(F.lit(False).alias("is_val"), "account_id", "row_no", "features").unionByName(
-        val.select(F.lit(True).alias("is_val"), "account_id", "row_no", "features")
-    ).repartition(1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _collect_partition(batches, ("is_val", "account_id", "row_no", "features"))
-        if not parts["is_val"]:
-            return
-        is_val = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["is_val"]]).astype(bool)
-        acc = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["account_id"]])
-        row = np.concatenate([c.to_numpy(zero_copy_only=False) for c in parts["row_no"]])
-        x = np.vstack([_matrix(c) for c in parts["features"]])
-        tr = np.nonzero(~is_val)[0]
-        tr = tr[np.lexsort((row[tr], acc[tr]))]
-        x_train, x_val = x[tr], x[is_val]
-        result = fit_local(x_train, x_val, width, settings)
-        out = {name: [] for name in _ONE_TASK_SCHEMA.fieldNames()}
-        for epoch, tl, vl in result.history:
-            for name, value in zip(out, ("history", epoch, tl, vl, None, None, None)):
-                out[name].append(value)
-        for i, p in enumerate(result.params):
-            for name, value in zip(out, ("tensor", None, None, None, i, list(p.shape), p.ravel().tolist())):
-                out[name].append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("kind", pa.string()), ("epoch", pa.int32()), ("train_loss", pa.float64()), ("val_loss", pa.float64()),
-            ("tensor", pa.int32()), ("shape", pa.list_(pa.int32())), ("values", pa.list_(pa.float64())),
-        ]))
-
-    collected = rows.mapInArrow(run, _ONE_TASK_SCHEMA).collect()
-    history = sorted((r["epoch"], r["train_loss"], r["val_loss"]) for r in collected if r["kind"] == "history")
-    tensors = sorted((r["tensor"], r["shape"], r["values"]) for r in collected if r["kind"] == "tensor")
-    params = [np.asarray(v, dtype=np.float64).reshape(shape) for _, shape, v in tensors]
-    best_epoch = min(history, key=lambda h: (h[2], h[0]))[0]
-    return TrainingResult(params, history, best_epoch, 1)
-
-
-def fit_local(x_train: np.ndarray, x_val: np.ndarray, width: int, settings: TrainSettings) -> TrainingResult:
-    """Train on in-memory rows (one shard) with early stopping on ``x_val``."""
-    params = AE.init_params(width, settings.seed)
-    state = AE.AdamState.zeros_like(params)
-    best_loss, best_params, best_epoch, waited = math.inf, None, 0, 0
-    history: list[tuple[int, float, float]] = []
-    for epoch in range(1, settings.max_epochs + 1):
-        rng = np.random.default_rng([settings.seed, epoch, 0])
-        res = AE.train_shard(params, state, x_train, settings.batch_size, rng, settings.adam)
-        params, state = res.params, res.state
-        _, out, _ = AE.forward(params, x_val, None)
-        val_loss = float(AE.smooth_l1(out, x_val).sum()) / x_val.size
-        history.append((epoch, res.weighted_loss / res.rows, val_loss))
-        if val_loss < best_loss:
-            best_loss, best_params, best_epoch, waited = val_loss, [p.copy() for p in params], epoch, 0
-        else:
-            waited += 1
-            if waited >= settings.patience:
-                break
-    return TrainingResult(best_params, history, best_epoch, 1)
-
-
-def _train_distributed(train: DataFrame, val: DataFrame, width: int, shards: int,
-                       settings: TrainSettings) -> TrainingResult:
-    """One job per epoch; the job of epoch e also validates the weights of epoch e - 1."""
     params = AE.init_params(width, settings.seed)
     shapes = [p.shape for p in params]
     n = sum(p.size for p in params)

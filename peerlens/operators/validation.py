@@ -79,6 +79,12 @@ def activity_coverage(src: Sources) -> DataFrame:
             for name in ACTIVITY_TABLES
         ],
     )
+    # One row without accounts for each table, so that an empty table is reported too.
+    names = F.explode(F.array(*map(F.lit, ACTIVITY_TABLES)))
+    no_rows = src.accounts.sparkSession.range(1).select(
+        F.lit(None).cast("long").alias("account_id"), F.lit(0).cast("long").alias("n"), names.alias("table_name")
+    )
+    per_account = per_account.unionByName(no_rows)
     known = src.accounts.select(
         "account_id", F.coalesce(parse_number("verified") == 1.0, F.lit(False)).alias("is_verified")
     )

@@ -170,7 +170,7 @@ class LookalikeJob:
         self.model()
         history = self.store.load(f"history-{self._opt}", self.model_fingerprint)
         if history is None:
-            history = self.store.load(f"history-{self._opt}")
+            raise RuntimeError("the stored model has no training history; rebuild it with model(refresh=True)")
         return history.orderBy("epoch")
 
     def model_table(self) -> DataFrame:

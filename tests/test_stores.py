@@ -79,7 +79,7 @@ def test_changed_source_files_rebuild_the_profile(spark, scratch):
     base = f"{scratch}/tables"
     os.makedirs(base)
     for name in TABLE_NAMES:
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", f"{base}/{name}.parquet")
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", f"{base}/{name}.parquet")
     store = f"{scratch}/store"
     first = LookalikeJob.from_parquet(spark, base, store_root=store)
     before = first.profile().count()

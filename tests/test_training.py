@@ -27,25 +27,6 @@ def test_parameter_count():
     assert AE.parameter_count(18) == 25_522
 
 
-def test_local_training_beats_mean_and_is_reproducible():
-    rng = np.random.default_rng(5)
-    base = rng.normal(size=(400, 3))
-    x = np.hstack([base, base @ rng.normal(size=(3, 5))])
-    settings = TR.TrainSettings(max_epochs=30)
-    a = TR.fit_local(x[:320], x[320:], x.shape[1], settings)
-    b = TR.fit_local(x[:320], x[320:], x.shape[1], settings)
-    assert a.history == b.history
-    mean_loss = AE.smooth_l1(np.broadcast_to(x[:320].mean(axis=0), x[320:].shape), x[320:]).mean()
-    best = min(h[2] for h in a.history)
-    assert best < mean_loss
-    epochs = [h[0] for h in a.history]
-    assert epochs == list(range(1, len(epochs) + 1))
-    best_epoch = min(a.history, key=lambda h: (h[2], h[0]))[0]
-    assert len(epochs) == settings.max_epochs or len(epochs) == best_epoch + settings.patience
-    _, out, _ = AE.forward(a.params, x[320:], None)
-    assert abs(AE.smooth_l1(out, x[320:]).mean() - best) < 1e-12
-
-
 def _feature_frame(spark, n=300, d=6, seed=3):
     rng = np.random.default_rng(seed)
     base = rng.normal(size=(n, 2))
@@ -54,34 +35,25 @@ def _feature_frame(spark, n=300, d=6, seed=3):
     return spark.createDataFrame(rows, "account_id bigint, row_no int, features array<double>"), x
 
 
-@pytest.mark.parametrize("shard_rows", [100_000, 60])
-def test_spark_training_one_and_many_shards(spark, shard_rows):
+@pytest.mark.parametrize("shards", [1, 3])
+def test_training_follows_its_laws(spark, shards):
     df, x = _feature_frame(spark)
-    settings = TR.TrainSettings(max_epochs=8, shard_rows=shard_rows)
-    train, val, shards = TR.training_rows(df, settings)
+    settings = TR.TrainSettings(max_epochs=8, shards=shards)
+    train, val, _ = TR.training_rows(df, settings)
     train, val = train.cache(), val.cache()
     result = TR.train_autoencoder(train, val, x.shape[1], shards, settings)
-    assert (shards == 1) == (shard_rows == 100_000)
+    again = TR.train_autoencoder(train.repartition(5), val.coalesce(1), x.shape[1], shards, settings)
+    assert np.allclose(result.history, again.history, rtol=1e-6)
     losses = [h[2] for h in result.history]
     assert all(np.isfinite(losses)) and all(v >= 0 for v in losses)
     assert losses[-1] < losses[0]
     loss = {r["split"]: r for r in TR.reconstruction_loss(df, result.params).collect()}
     assert loss["train"]["rows"] + loss["validation"]["rows"] == 300
     best = min(result.history, key=lambda h: (h[2], h[0]))
+    assert result.best_epoch == best[0]
     assert abs(loss["validation"]["loss"] - best[2]) <= 1e-6 * best[2]
 
 
-def test_one_task_equals_single_shard_epochs(spark):
-    df, x = _feature_frame(spark, n=200)
-    settings = TR.TrainSettings(max_epochs=4)
-    train, val, shards = TR.training_rows(df, settings)
-    train, val = train.cache(), val.cache()
-    one = TR._train_in_one_task(train, val, x.shape[1], settings)
-    many = TR._train_distributed(train, val, x.shape[1], shards, settings)
-    for (e1, t1, v1), (e2, t2, v2) in zip(one.history, many.history):
-        assert e1 == e2 and abs(t1 - t2) < 1e-9 and abs(v1 - v2) < 1e-9
-
-
 def test_codes_and_embeddings(spark):
     df, x = _feature_frame(spark, n=50)
     params = AE.init_params(x.shape[1], 42)
