@@ -49,3 +49,20 @@ def saved(df: DataFrame) -> DataFrame:
         return once.checkpoint()
     finally:
         once.unpersist()
+
+
+def cells_of_pairs(rows: DataFrame, keys: list[str], row_id: str, most: int) -> DataFrame:
+    """``rows`` with a ``cell``, so that any two rows with equal ``keys`` share one and no cell is large.
+
+    A group above ``most`` rows is dealt into stripes by the hash of
+    ``row_id``, and each pair of stripes is a cell; its rows are copied once
+    for each stripe. Other groups are one cell. Cells of different groups may
+    coincide by chance, so their rows must be compared by key where it matters.
+    """
+    large = rows.groupBy(*keys).count().where(F.col("count") > most)
+    stripes = large.select(*keys, F.ceil(F.col("count") / most).cast("int").alias("__stripes"))
+    dealt = rows.join(stripes, keys, "left").fillna(1, ["__stripes"])
+    dealt = dealt.withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__stripes") - 1)))
+    own = F.pmod(F.hash(row_id), F.col("__stripes"))
+    cell = F.xxhash64(*keys, F.least(own, "__other"), F.greatest(own, "__other"))
+    return dealt.withColumn("cell", cell).drop("__stripes", "__other")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerlens.llm import exact, mixing, packing, passages, pii, quality, simhash, toxicity, urls
+from peerlens.llm import exact, lines, mixing, packing, passages, pii, quality, simhash, toxicity, urls
 from peerlens.session import ship_package
 
 
@@ -96,3 +96,14 @@ def repeated_passage_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("removed_chars"),
         F.coalesce(F.array_join(listed, ","), F.lit("")).alias("passages"),
     )
+
+
+def repeated_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document how many lines nearly repeat an earlier one, and which; lines count from 0."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    found = lines.repeated_lines(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_repeated_lines"),
+        F.coalesce(F.array_join(F.col("gone").cast("array<string>"), ","), F.lit("")).alias("repeated_lines"),
+    )

@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.common import saved
+from peerlens.llm.common import cells_of_pairs, saved
 from peerlens.llm.components import connected_components
 
 SEED = 42
@@ -136,13 +136,7 @@ def fingerprint_links(codes: DataFrame, max_distance: int) -> DataFrame:
     member = codes.select("fp", F.posexplode(masks).alias("view", "mask")).select(
         "fp", "view", F.col("fp").bitwiseAND(F.col("mask")).alias("shared")
     )
-    large = member.groupBy("view", "shared").count().where(F.col("count") > NODE_ROWS)
-    stripes = large.select("view", "shared", F.ceil(F.col("count") / NODE_ROWS).cast("int").alias("n"))
-    dealt = member.join(stripes, ["view", "shared"], "left").fillna(1, ["n"])
-    own = F.pmod(F.hash("fp"), F.col("n"))
-    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
-        "fp", F.xxhash64("view", "shared", F.least(own, "other"), F.greatest(own, "other")).alias("cell")
-    )
+    cells = cells_of_pairs(member, ["view", "shared"], "fp", NODE_ROWS).select("fp", "cell")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
