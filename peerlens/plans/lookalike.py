@@ -244,8 +244,7 @@ class LookalikeJob:
     def attach_profile(self, matches: DataFrame, round_places: int | None = 4) -> DataFrame:
         """Join ranked matches to the candidates' profile rows (at most k rows per query)."""
         profile = self.profile_rows()
-        # At most k rows per listed query: a bounded side, broadcast to the profile scan.
-        joined = F.broadcast(matches).join(profile, ["account_id", "row_no"], "inner")
+        joined = matches.join(profile, ["account_id", "row_no"], "inner")
         score = F.col("similarity_score")
         if round_places is not None:
             score = F.bround(score, round_places) + F.lit(0.0)

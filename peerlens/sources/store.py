@@ -68,6 +68,26 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest("files", row["n"], row["h"])
 
 
+def newest_marker(spark: SparkSession, folder: str) -> dict | None:
+    """The newest committed marker under ``folder``, or None.
+
+    Names sort by age, so only the newest marker is opened however many there
+    are; older ones are tried only if a write was stopped before it committed.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKER}-*")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.globStatus(pattern)
+    for k in reversed(range(len(found or []))):
+        for line in spark.read.text(found[k].getPath().toString()).collect():
+            try:
+                meta = json.loads(line["value"])
+            except ValueError:
+                continue
+            if isinstance(meta, dict) and "seq" in meta:
+                return meta
+    return None
+
+
 class TableStore:
     """Named, fingerprinted tables under one root folder.
 
@@ -92,19 +112,7 @@ class TableStore:
 
     def marker(self, name: str) -> dict | None:
         """The newest committed marker of ``name`` (markers are small one-line JSON files)."""
-        try:
-            lines = self.spark.read.text(f"{self._dir(name)}/{MARKER}-*").collect()
-        except AnalysisException:
-            return None
-        metas = []
-        for line in lines:
-            try:
-                meta = json.loads(line["value"])
-            except ValueError:
-                continue
-            if isinstance(meta, dict) and "seq" in meta:
-                metas.append(meta)
-        return max(metas, key=lambda m: m["seq"]) if metas else None
+        return newest_marker(self.spark, self._dir(name))
 
     def load(self, name: str, fingerprint: str | None = None) -> DataFrame | None:
         """The stored table, or None when absent, stale (other fingerprint) or incomplete."""

@@ -92,3 +92,15 @@ def test_changed_source_files_rebuild_the_profile(spark, scratch):
     assert second.profile().count() == before
     assert second.store.marker(f"profile-{second._opt}")["seq"] != marker["seq"]
     assert second.profile().agg(F.sum("pre_recorded_kit_counts")).first()[0] < kits_before
+
+
+def test_only_the_newest_complete_marker_counts(spark, scratch):
+    from peerlens.sources.store import MARKER, newest_marker
+
+    assert newest_marker(spark, f"{scratch}/none") is None
+    for seq, text in (("01", '{"seq": "01"}'), ("02", '{"seq": "02"}'), ("03", '{"se')):
+        os.makedirs(f"{scratch}/{MARKER}-{seq}")
+        with open(f"{scratch}/{MARKER}-{seq}/part-0", "w") as out:
+            out.write(text)
+    os.makedirs(f"{scratch}/{MARKER}-04/_temporary")
+    assert newest_marker(spark, scratch) == {"seq": "02"}
