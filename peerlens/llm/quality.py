@@ -95,10 +95,11 @@ def _beta_prior(counts: DataFrame) -> tuple[float, float]:
 def judge(measured: DataFrame, source: str = "source", max_failure_rate: float = MAX_FAILURE_RATE) -> DataFrame:
     """``measured`` with ``base_failed``, ``source_failure_rate`` and ``kept``.
 
-    The beta prior is fitted to all sources by the method of moments. A document is kept if it passes the rules
-    and its source's shrunk rate is at most ``max_failure_rate``. Documents
-    without a source form one of their own. The rows are checkpointed, so leave
-    out texts and other columns that the result needs not have.
+    The beta prior is fitted to all sources by the method of moments. A
+    document is kept if it passes the rules and its source's shrunk rate is at
+    most ``max_failure_rate``. Documents without a source form one of their
+    own. The rows are checkpointed, so leave out texts and other columns that
+    the result does not need.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = saved(without(measured, "base_failed", "source_failure_rate", "kept").withColumn("base_failed", failed))
