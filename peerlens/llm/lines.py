@@ -4,94 +4,180 @@ A line is its set of words; two lines match when the Jaccard similarity of
 their sets is at least the threshold. Comparing all pairs is avoided by the
 prefix filter: with the words of each set ordered by rarity, matching sets
 share one of their first few words, so only sets that share such a word meet.
-Of those, the length filter and a bit map of the words (sets cannot match if
+Of those, the length filter, the positional filter (the words after the shared
+one must suffice for a match) and a bit map of the words (sets cannot match if
 too many bits differ) leave almost only true matches, which are then verified
-on the words themselves.
+on all their words.
 
 A line goes if any earlier line matches, so it is enough to verify the
 earliest candidate of each shared word. Only where none of these holds are all
 other candidates looked up too. That keeps a family of thousands of similar
 lines from producing all of its pairs without missing a match.
+
+Words are compared as 40-bit hashes and whole sets as 64-bit ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.common import WORD, cells_of_pairs, saved, whole_text
+from peerlens.llm.common import cells_of_pairs, saved, whole_text
 
 THRESHOLD = 0.8
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 GROUP_ROWS = 4096
-_POSTING = "token long, set_id long, doc_id long, line_no int, size int, bits long"
+#: Texts hashed together, in characters; a longer text is hashed alone.
+CHUNK = 1 << 20
+WORD_BYTES = 5
+_POSTING = "token long, set_id long, doc_id long, line_no int, size int, room int, bits long"
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Doc id and number of each line with a word, and the hashed words of all lines with the line's place in the chunk."""
+
+    def hashed(docs: list[int], texts: list[str]):
+        doc_ids, numbers, lengths, words = [], [], [], []
+        for doc, text in zip(docs, texts):
+            for number, line in enumerate(text.encode().split(b"\n")):
+                # Splitting bytes separates words at ASCII white space only.
+                if found := set(line.split()):
+                    doc_ids.append(doc)
+                    numbers.append(number)
+                    lengths.append(len(found))
+                    words.extend(found)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(64 - 8 * WORD_BYTES)
+        return np.array(doc_ids, np.int64), np.array(numbers, np.int32), np.repeat(np.arange(len(lengths)), lengths), hashes
+
+    for batch in batches:
+        docs, texts, held = [], [], 0
+        for doc, text in zip(batch["doc_id"].tolist(), batch["text"]):
+            docs.append(doc)
+            texts.append(text)
+            held += len(text)
+            if held >= CHUNK:
+                yield hashed(docs, texts)
+                docs, texts, held = [], [], 0
+        if docs:
+            yield hashed(docs, texts)
+
 
+def _set_ids(line: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each line, whatever the order of its words."""
+    mixed = (words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(32)
+    return np.add.reduceat(mixed, np.flatnonzero(np.r_[True, line[1:] != line[:-1]])).view(np.int64)
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, words)`` of every line with a word; ``words`` are distinct, sorted and joined by spaces."""
-    line = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(whole_text("text"), "\n")).alias("line_no", "line"))
-    words = F.array_sort(F.array_distinct(F.regexp_extract_all("line", F.lit(WORD), F.lit(0))))
-    return line.select("doc_id", "line_no", F.array_join(words, " ").alias("words")).where("words != ''")
 
+def _lines(texts: DataFrame) -> DataFrame:
+    """``(set_id, doc_id, line_no)`` of every line with a word."""
 
-def _word_counts(sets: DataFrame) -> np.ndarray:
-    """In how many sets each bucket of hashed words occurs; its size does not depend on the corpus."""
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for doc_id, line_no, line, words in _chunks(batches):
+            if len(words):
+                yield pd.DataFrame({"set_id": _set_ids(line, words), "doc_id": doc_id, "line_no": line_no})
+
+    return texts.mapInPandas(number, "set_id long, doc_id long, line_no int")
+
+
+def _word_counts(texts: DataFrame) -> np.ndarray:
+    """In how many lines each bucket of hashed words occurs; its size does not depend on the corpus."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
-            for words in batch["words"]:
-                hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.split(" ")], dtype=np.uint64)
-                np.add.at(total, hashes % np.uint64(BUCKETS), 1)
+        for *_, words in _chunks(batches):
+            total += np.bincount((words % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": used, "n": total[used]})
 
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    found = sets.select("words").mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts[found["bucket"].to_numpy(dtype=int)] = found["n"]
     return counts
 
 
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """A row for each of the rarest words of each set, as many as the prefix filter needs."""
-    counts = _word_counts(sets)
+def _sets(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Each distinct set with its first place, its ``words`` from rare to common, and how many of them are ``rare``.
+
+    A rare word stands in at most ``GROUP_ROWS`` lines.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
+    most = GROUP_ROWS
+
+    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for doc_id, line_no, line, words in _chunks(batches):
+            if not len(words):
+                continue
+            seen = shared.value[(words % np.uint64(BUCKETS)).astype(np.int64)]
+            placed = np.lexsort((words, seen, line))
+            ends = np.cumsum(np.bincount(line))
+            packed = words[placed].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
+            cuts = [0, *(ends * WORD_BYTES).tolist()]
+            yield pd.DataFrame({
+                "set_id": _set_ids(line, words), "doc_id": doc_id, "line_no": line_no,
+                "rare": np.bincount(line, weights=seen <= most).astype(np.int32),
+                "words": [packed[a:b] for a, b in zip(cuts, cuts[1:])],
+            })
+
+    found = texts.mapInPandas(order, "set_id long, doc_id long, line_no int, rare int, words binary")
+    return found.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no", "rare", "words")).alias("first")).select("set_id", "first.*")
+
+
+def _unpacked(words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of all sets in a row, and the size of each set."""
+    sizes = words.str.len().to_numpy(dtype=np.int64) // WORD_BYTES
+    wide = np.zeros((sizes.sum(), 8), dtype=np.uint8)
+    wide[:, :WORD_BYTES] = np.frombuffer(b"".join(words), dtype=np.uint8).reshape(-1, WORD_BYTES)
+    return wide.view("<i8").ravel(), sizes
+
+
+def _postings(sets: DataFrame, threshold: float, rare: bool) -> DataFrame:
+    """A row for each word of the sets' prefixes: the rare words, or the others.
+
+    ``room`` is the largest overlap possible if the word is the first one shared.
+    """
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for words, set_id, doc, line in zip(batch["words"], batch["set_id"], batch["doc_id"], batch["line_no"]):
-                hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.split(" ")], dtype=np.uint64)
-                seen = counts[hashes % np.uint64(BUCKETS)]
-                first = np.lexsort((hashes, seen))[: len(hashes) - math.ceil(threshold * len(hashes) - 1e-9) + 1]
-                bits = np.bitwise_or.reduce(np.uint64(1) << (hashes >> np.uint64(58))).view(np.int64)
-                # A word whose bucket has no other set cannot be shared.
-                for token in hashes[first[seen[first] > 1]].view(np.int64).tolist():
-                    rows.append((token, set_id, doc, line, len(hashes), bits))
-            yield pd.DataFrame(rows, columns=["token", "set_id", "doc_id", "line_no", "size", "bits"])
+            if batch.empty:
+                continue
+            words, sizes = _unpacked(batch["words"])
+            starts = np.cumsum(sizes) - sizes
+            bits = np.bitwise_or.reduceat(np.uint64(1) << (words.view(np.uint64) >> np.uint64(8 * WORD_BYTES - 6)), starts)
+            prefix = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
+            border = np.minimum(prefix, batch["rare"].to_numpy())
+            first, last = (np.zeros_like(border), border) if rare else (border, prefix)
+            n = last - first
+            row = np.repeat(np.arange(len(sizes)), n)
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[row]
+            columns = {c: batch[c].to_numpy()[row] for c in ("set_id", "doc_id", "line_no")}
+            yield pd.DataFrame({"token": words[starts[row] + at], **columns, "size": sizes[row], "room": sizes[row] - at, "bits": bits.view(np.int64)[row]})
 
     return sets.mapInPandas(post, _POSTING)
 
 
-def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame:
+def _candidates(cells: DataFrame, threshold: float, every: bool) -> DataFrame:
     """``(set_id, earlier_id, more)``: for each set and shared word its earliest candidate, or all with ``every``."""
     apart = (1 - threshold) / (1 + threshold)
     names = ["set_id", "earlier_id", "more"]
 
     def compare(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        size, bits = group["size"].to_numpy(), group["bits"].to_numpy().view(np.uint64)
+        size, room, bits = group["size"].to_numpy(), group["room"].to_numpy(), group["bits"].to_numpy().view(np.uint64)
         token, ids, cell = (group[c].to_numpy() for c in ("token", "set_id", "cell"))
         step = max(1, 2_000_000 // len(group))
         for at in range(1, len(group), step):
             mine = slice(at, min(at + step, len(group)))
             upto = mine.stop
-            near = np.bitwise_count(bits[mine, None] ^ bits[None, :upto]) <= apart * (size[mine, None] + size[None, :upto]) + 1e-9
-            near &= np.minimum(size[mine, None], size[None, :upto]) >= threshold * np.maximum(size[mine, None], size[None, :upto]) - 1e-9
+            both = size[mine, None] + size[None, :upto]
+            near = np.bitwise_count(bits[mine, None] ^ bits[None, :upto]) <= apart * both + 1e-9
+            near &= np.minimum(room[mine, None], room[None, :upto]) >= threshold / (1 + threshold) * both - 1e-9
             near &= (token[mine, None] == token[None, :upto]) & (cell[mine, None] == cell[None, :upto])
             near &= (np.arange(upto) < np.arange(mine.start, upto)[:, None])
             if every:
@@ -109,37 +195,53 @@ def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame
             rows = batch if rest is None else pd.concat([rest, batch])
             if len(rows):
                 last = (rows["cell"] == rows["cell"].iloc[-1]).to_numpy()
-                yield from cells(rows[~last])
+                yield from within(rows[~last])
                 rest = rows[last]
         if rest is not None:
-            yield from cells(rest)
+            yield from within(rest)
 
-    def cells(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def within(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         cell = rows["cell"].to_numpy()
         starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(0, dtype=int)
-        ends = np.r_[starts[1:], len(cell)]
+        sizes = np.diff(np.r_[starts, len(cell)])
+        # A word that only one set has cannot be shared.
+        shared = np.repeat(sizes > 1, sizes)
+        rows, sizes = rows[shared], sizes[sizes > 1]
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
         # Small cells are compared together, which saves many small steps; rows only match within their own.
         at = 0
         while at < len(starts):
             upto = max(at + 1, int(np.searchsorted(ends, starts[at] + 64, side="right")))
-            if ends[upto - 1] - starts[at] > 1:
-                yield from compare(rows.iloc[starts[at] : ends[upto - 1]])
+            yield from compare(rows.iloc[starts[at] : ends[upto - 1]])
             at = upto
 
-    dealt = cells_of_pairs(postings, ["token"], "set_id", GROUP_ROWS)
-    placed = dealt.repartition("cell").sortWithinPartitions("cell", "doc_id", "line_no", "set_id")
+    placed = cells.repartition("cell").sortWithinPartitions("cell", "doc_id", "line_no", "set_id")
     found = placed.mapInPandas(search, "set_id long, earlier_id long, more boolean")
     return found.groupBy("set_id", "earlier_id").agg(F.max("more").alias("more"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``pairs`` with the later set's ``words`` and whether they ``match``."""
+    """``pairs`` with whether the two sets ``match``."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            (a, n), (b, m) = _unpacked(batch["words"]), _unpacked(batch["earlier"])
+            row = np.r_[np.repeat(np.arange(len(n)), n), np.repeat(np.arange(len(m)), m)]
+            words = np.r_[a, b]
+            order = np.lexsort((words, row))
+            row, words = row[order], words[order]
+            twice = row[1:][(row[1:] == row[:-1]) & (words[1:] == words[:-1])]
+            common = np.bincount(twice, minlength=len(n))
+            yield pd.DataFrame({"set_id": batch["set_id"], "more": batch["more"], "match": common >= threshold * (n + m - common) - 1e-9})
+
     mine = sets.select("set_id", "words")
     other = sets.select(F.col("set_id").alias("earlier_id"), F.col("words").alias("earlier"))
-    a, b = F.split("words", " "), F.split("earlier", " ")
-    common = F.size(F.array_intersect(a, b))
-    match = common >= threshold * (F.size(a) + F.size(b) - common) - 1e-9
-    return pairs.join(mine, "set_id").join(other, "earlier_id").select("set_id", "more", match.alias("match"))
+    return pairs.join(mine, "set_id").join(other, "earlier_id").select("set_id", "more", "words", "earlier").mapInPandas(
+        check, "set_id long, more boolean, match boolean"
+    )
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -149,22 +251,25 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     repeat a ``doc_id`` are one document. Rows without an id are left out, and
     lines without words never match.
     """
-    lines = _lines(docs).withColumn("set_id", F.xxhash64("words"))
-    first_place = F.min(F.struct("doc_id", "line_no")).alias("first")
-    sets = lines.groupBy("words", "set_id").agg(first_place).select("words", "set_id", "first.*")
-    postings = _prefixes(sets, threshold)
-    first = saved(_verified(_candidates(postings, threshold, every=False), sets, threshold))
-    late = first.where("match").select("set_id")
-    unsure = saved(first.where("more").select("set_id").distinct().join(late, "set_id", "left_anti"))
-    if not unsure.isEmpty():
-        tokens = postings.join(unsure, "set_id", "left_semi").select("token").distinct()
-        others = _candidates(postings.join(tokens, "token", "left_semi"), threshold, every=True)
-        late = late.union(_verified(others.join(unsure, "set_id", "left_semi"), sets, threshold).where("match").select("set_id"))
-    again = F.row_number().over(Window.partitionBy("set_id", "doc_id").orderBy("line_no")) > 1
-    placed = lines.select("doc_id", "line_no", "set_id").distinct().withColumn("again", again)
-    firsts = placed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-    verdicts = firsts.join(late.distinct().withColumn("late", F.lit(True)), "set_id", "left")
-    return placed.join(verdicts, "set_id").where("late or again or doc_id != first_doc").select("doc_id", "line_no")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    sets = _sets(texts, _word_counts(texts)).persist(StorageLevel.DISK_ONLY)
+    try:
+        rare = _postings(sets, threshold, rare=True).withColumn("cell", F.col("token"))
+        # Only common words can have large groups, and few of them stand in a prefix.
+        common = saved(_postings(sets, threshold, rare=False))
+        cells = rare.unionByName(cells_of_pairs(common, ["token"], "set_id", GROUP_ROWS))
+        first = saved(_verified(_candidates(cells, threshold, every=False), sets, threshold))
+        late = first.where("match").select("set_id")
+        unsure = saved(first.where("more").select("set_id").distinct().join(late, "set_id", "left_anti"))
+        if not unsure.isEmpty():
+            tokens = cells.join(unsure, "set_id", "left_semi").select("cell").distinct()
+            others = _candidates(cells.join(tokens, "cell", "left_semi"), threshold, every=True)
+            late = late.union(_verified(others.join(unsure, "set_id", "left_semi"), sets, threshold).where("match").select("set_id"))
+        late = late.distinct().withColumn("late", F.lit(True))
+        firsts = saved(sets.select("set_id", F.struct("doc_id", "line_no").alias("first")).join(late, "set_id", "left"))
+    finally:
+        sets.unpersist()
+    return _lines(texts).join(firsts, "set_id").where("late or struct(doc_id, line_no) != first").select("doc_id", "line_no").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
