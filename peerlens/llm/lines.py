@@ -9,9 +9,9 @@ one must suffice for a match) and a bit map of the words (sets cannot match if
 too many bits differ) leave almost only true matches, which are then verified
 on all their words.
 
-A line goes if any earlier line matches, so it is enough to verify the
-earliest candidate of each shared word. Only where none of these holds are all
-other candidates looked up too. That keeps a family of thousands of similar
+A line goes if any earlier line matches, so it is mostly enough to verify the
+earliest few candidates of each shared word. Only where none of these holds and
+there are more are all others looked up too. That keeps a family of thousands of similar
 lines from producing all of its pairs without missing a match.
 
 Words are compared as 40-bit hashes and whole sets as 64-bit ones.
@@ -31,12 +31,16 @@ from pyspark.sql import functions as F
 from peerlens.llm.common import cells_of_pairs, saved, whole_text
 
 THRESHOLD = 0.8
-BUCKETS = 1 << 20
+BUCKETS = 1 << 19
 GROUP_ROWS = 4096
 #: Texts hashed together, in characters; a longer text is hashed alone.
 CHUNK = 1 << 20
 WORD_BYTES = 5
-_POSTING = "token long, set_id long, doc_id long, line_no int, size int, room int, bits long"
+#: Candidates of a set that are verified at once for each shared word.
+FIRST_CANDIDATES = 8
+#: Postings that a task compares together.
+SEARCH_ROWS = 200_000
+_POSTING = "token long, set_id long, doc_id long, line_no int, size int, room int, bits long, sought boolean"
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -138,11 +142,13 @@ def _unpacked(words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return wide.view("<i8").ravel(), sizes
 
 
-def _postings(sets: DataFrame, threshold: float, rare: bool) -> DataFrame:
+def _postings(sets: DataFrame, threshold: float, rare: bool, wanted: np.ndarray | None = None) -> DataFrame:
     """A row for each word of the sets' prefixes: the rare words, or the others.
 
-    ``room`` is the largest overlap possible if the word is the first one shared.
+    ``room`` is the largest overlap possible if the word is the first one
+    shared. ``wanted`` restricts the words to buckets where it is true.
     """
+    shared = sets.sparkSession.sparkContext.broadcast(wanted)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -157,64 +163,85 @@ def _postings(sets: DataFrame, threshold: float, rare: bool) -> DataFrame:
             n = last - first
             row = np.repeat(np.arange(len(sizes)), n)
             at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[row]
-            columns = {c: batch[c].to_numpy()[row] for c in ("set_id", "doc_id", "line_no")}
-            yield pd.DataFrame({"token": words[starts[row] + at], **columns, "size": sizes[row], "room": sizes[row] - at, "bits": bits.view(np.int64)[row]})
+            token = words[starts[row] + at]
+            if shared.value is not None:
+                used = shared.value[token % BUCKETS]
+                row, at, token = row[used], at[used], token[used]
+            columns = {c: batch[c].to_numpy()[row] for c in ("set_id", "doc_id", "line_no", "sought")}
+            yield pd.DataFrame({"token": token, **columns, "size": sizes[row], "room": sizes[row] - at, "bits": bits.view(np.int64)[row]})
 
     return sets.mapInPandas(post, _POSTING)
 
 
-def _candidates(cells: DataFrame, threshold: float, every: bool) -> DataFrame:
-    """``(set_id, earlier_id, more)``: for each set and shared word its earliest candidate, or all with ``every``."""
-    apart = (1 - threshold) / (1 + threshold)
-    names = ["set_id", "earlier_id", "more"]
-
-    def compare(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        size, room, bits = group["size"].to_numpy(), group["room"].to_numpy(), group["bits"].to_numpy().view(np.uint64)
-        token, ids, cell = (group[c].to_numpy() for c in ("token", "set_id", "cell"))
-        step = max(1, 2_000_000 // len(group))
-        for at in range(1, len(group), step):
-            mine = slice(at, min(at + step, len(group)))
-            upto = mine.stop
-            both = size[mine, None] + size[None, :upto]
-            near = np.bitwise_count(bits[mine, None] ^ bits[None, :upto]) <= apart * both + 1e-9
-            near &= np.minimum(room[mine, None], room[None, :upto]) >= threshold / (1 + threshold) * both - 1e-9
-            near &= (token[mine, None] == token[None, :upto]) & (cell[mine, None] == cell[None, :upto])
-            near &= (np.arange(upto) < np.arange(mine.start, upto)[:, None])
-            if every:
-                later, earlier = np.nonzero(near)
-                more = np.zeros(len(later), dtype=bool)
-            else:
-                later = np.flatnonzero(near.any(axis=1))
-                earlier = near[later].argmax(axis=1)
-                more = near[later].sum(axis=1) > 1
-            yield pd.DataFrame(dict(zip(names, (ids[mine][later], ids[earlier], more))))
+def _cells(sets: DataFrame, threshold: float, wanted: np.ndarray | None = None) -> DataFrame:
+    """The postings, dealt into cells of bounded size in which all sets that share a word meet."""
+    # Only common words can have large groups, and few of them stand in a prefix.
+    common = saved(_postings(sets, threshold, False, wanted))
+    rare = _postings(sets, threshold, True, wanted).withColumn("cell", F.col("token"))
+    return rare.unionByName(cells_of_pairs(common, ["token"], "set_id", GROUP_ROWS))
+
+
+def _buckets(sets: DataFrame, threshold: float) -> np.ndarray:
+    """Which buckets of words the prefixes of these sets use."""
+    words = _postings(sets, threshold, True).union(_postings(sets, threshold, False))
+    used = np.zeros(BUCKETS, dtype=bool)
+    used[words.select((F.col("token") % BUCKETS).alias("bucket")).distinct().toPandas()["bucket"].to_numpy(dtype=int)] = True
+    return used
+
+
+def _candidates(cells: DataFrame, threshold: float, most: int) -> DataFrame:
+    """``(set_id, earlier_id, more)``: for each ``sought`` set and shared word the ``most`` earliest candidates.
+
+    If a word has further ones, the next is added and marked with ``more``.
+    """
+    apart, needed = (1 - threshold) / (1 + threshold), threshold / (1 + threshold)
+
+    def compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Compare each row with all before it in its cell, the farthest first."""
+        cell = rows["cell"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+        place = np.arange(len(cell)) - np.repeat(starts, np.diff(np.r_[starts, len(cell)]))
+        size, room, token, ids = (rows[c].to_numpy() for c in ("size", "room", "token", "set_id"))
+        bits = rows["bits"].to_numpy().view(np.uint64)
+        open_rows = np.flatnonzero(rows["sought"].to_numpy() & (place > 0))
+        # Row ``start + k`` is everybody's k-th candidate, so a row is done once k reaches its own place.
+        start, own = open_rows - place[open_rows], place[open_rows]
+        found, later, earlier, more, held = np.zeros(len(cell), dtype=np.int64), [], [], [], 0
+        k = 0
+        while len(open_rows):
+            other = start + k
+            both = size[open_rows] + size[other]
+            near = np.minimum(room[open_rows], room[other]) >= needed * both - 1e-9
+            near &= np.bitwise_count(bits[open_rows] ^ bits[other]) <= apart * both + 1e-9
+            near &= token[open_rows] == token[other]
+            hits = np.flatnonzero(near)
+            if len(hits):
+                found[open_rows[hits]] += 1
+                later.append(open_rows[hits])
+                earlier.append(other[hits])
+                more.append(found[open_rows[hits]] > most)
+                held += len(hits)
+            k += 1
+            left = (own > k) & (found[open_rows] <= most)
+            if not left.all():
+                open_rows, start, own = open_rows[left], start[left], own[left]
+            if held and (held > SEARCH_ROWS or not len(open_rows)):
+                yield pd.DataFrame({"set_id": ids[np.concatenate(later)], "earlier_id": ids[np.concatenate(earlier)], "more": np.concatenate(more)})
+                later, earlier, more, held = [], [], [], 0
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
+        waiting, n = [], 0
         for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch])
-            if len(rows):
+            waiting.append(batch)
+            n += len(batch)
+            if n >= SEARCH_ROWS:
+                rows = pd.concat(waiting)
                 last = (rows["cell"] == rows["cell"].iloc[-1]).to_numpy()
-                yield from within(rows[~last])
-                rest = rows[last]
-        if rest is not None:
-            yield from within(rest)
-
-    def within(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        cell = rows["cell"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(0, dtype=int)
-        sizes = np.diff(np.r_[starts, len(cell)])
-        # A word that only one set has cannot be shared.
-        shared = np.repeat(sizes > 1, sizes)
-        rows, sizes = rows[shared], sizes[sizes > 1]
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        # Small cells are compared together, which saves many small steps; rows only match within their own.
-        at = 0
-        while at < len(starts):
-            upto = max(at + 1, int(np.searchsorted(ends, starts[at] + 64, side="right")))
-            yield from compare(rows.iloc[starts[at] : ends[upto - 1]])
-            at = upto
+                if not last.all():
+                    yield from compare(rows[~last])
+                waiting, n = [rows[last]], int(last.sum())
+        if n:
+            yield from compare(pd.concat(waiting))
 
     placed = cells.repartition("cell").sortWithinPartitions("cell", "doc_id", "line_no", "set_id")
     found = placed.mapInPandas(search, "set_id long, earlier_id long, more boolean")
@@ -254,17 +281,15 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     sets = _sets(texts, _word_counts(texts)).persist(StorageLevel.DISK_ONLY)
     try:
-        rare = _postings(sets, threshold, rare=True).withColumn("cell", F.col("token"))
-        # Only common words can have large groups, and few of them stand in a prefix.
-        common = saved(_postings(sets, threshold, rare=False))
-        cells = rare.unionByName(cells_of_pairs(common, ["token"], "set_id", GROUP_ROWS))
-        first = saved(_verified(_candidates(cells, threshold, every=False), sets, threshold))
+        everyone = sets.withColumn("sought", F.lit(True))
+        first = saved(_verified(_candidates(_cells(everyone, threshold), threshold, FIRST_CANDIDATES), sets, threshold))
         late = first.where("match").select("set_id")
         unsure = saved(first.where("more").select("set_id").distinct().join(late, "set_id", "left_anti"))
         if not unsure.isEmpty():
-            tokens = cells.join(unsure, "set_id", "left_semi").select("cell").distinct()
-            others = _candidates(cells.join(tokens, "cell", "left_semi"), threshold, every=True)
-            late = late.union(_verified(others.join(unsure, "set_id", "left_semi"), sets, threshold).where("match").select("set_id"))
+            marked = sets.join(unsure.withColumn("sought", F.lit(True)), "set_id", "left").fillna(False, ["sought"])
+            cells = _cells(marked, threshold, _buckets(marked.where("sought"), threshold))
+            others = _candidates(cells, threshold, np.iinfo(np.int64).max)
+            late = late.union(_verified(others, sets, threshold).where("match").select("set_id"))
         late = late.distinct().withColumn("late", F.lit(True))
         firsts = saved(sets.select("set_id", F.struct("doc_id", "line_no").alias("first")).join(late, "set_id", "left"))
     finally:

@@ -19,9 +19,10 @@ def plain_repeated(docs):
     return gone
 
 
-@pytest.mark.parametrize("group_rows", [4096, 5])
-def test_matches_all_pairs(spark, monkeypatch, group_rows):
+@pytest.mark.parametrize("group_rows, first_candidates", [(4096, 8), (5, 1)])
+def test_matches_all_pairs(spark, monkeypatch, group_rows, first_candidates):
     monkeypatch.setattr(lines, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(lines, "FIRST_CANDIDATES", first_candidates)
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(150)] + ["é", "ß𝄞"]
     pool = [rng.choices(vocabulary[: rng.choice([12, 150])], k=rng.choice([1, 3, 5, 12, 30])) for _ in range(60)]
