@@ -6,17 +6,15 @@ NumPy kernel, so a pair gets the same score bit for bit whichever path
 computes it. Ranking is score descending, then candidate ``account_id``,
 then ``row_no``; a query never matches rows of its own account.
 
-Three shapes:
+Two shapes:
 
-* one query against every row: a projection with the query vector as a
+* one query against every row as a projection with the query vector as a
   literal (:func:`cosine_scores`);
-* a bounded list of queries: the query matrix is shipped to every candidate
-  partition, each partition keeps its local top-k per query, and a
-  per-query window merges them (:func:`top_k_for_queries`);
-* every account as a query: rows are hashed into blocks of bounded size,
-  each (query block, candidate block) pair is scored in one task that keeps
-  only the top-k per query, and a per-query window merges the blocks
-  (:func:`top_k_all`). Work is quadratic by nature; no pair is emitted as a row.
+* any number of queries, from one account to all (:func:`top_k_all`): a grid
+  of query and candidate stripes. Each task holds one stripe of queries,
+  streams its candidates past them in small blocks and keeps only the running
+  top-k; a per-query window merges the tasks. Work is quadratic by nature, but
+  no pair is emitted as a row, and the number of tasks grows with the queries.
 """
 
 from __future__ import annotations
@@ -34,10 +32,10 @@ from peerlens.operators.features import squared_norm
 
 DEFAULT_K = 5
 
-# Largest number of query vectors shipped to every candidate partition.
-MAX_SHIPPED_QUERIES = 20_000
+# Query rows that a task of the exact search holds.
+STRIPE_ROWS = 16_384
 
-# Target rows per block in the every-account search.
+# Rows of each side that are scored together.
 BLOCK_ROWS = 2048
 
 # Query rows scored together, so the running dot products stay in cache.
@@ -173,7 +171,7 @@ def _merge_top_k(matches: DataFrame, k: int) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# A bounded list of queries.
+# Exact search for any number of queries.
 # ---------------------------------------------------------------------------
 
 
@@ -190,104 +188,70 @@ def query_vectors(vectors: DataFrame, vector_col: str, query_ids: list[int]) ->
 def top_k_for_queries(
     vectors: DataFrame, vector_col: str, query_ids: list[int], k: int = DEFAULT_K
 ) -> DataFrame:
-    """Top-k look-alikes of each listed account among all rows of other accounts.
-
-    Up to ``MAX_SHIPPED_QUERIES`` query vectors are shipped to every candidate
-    partition; a longer list runs the block-pair search restricted to the
-    listed accounts, which gives the same rows.
-    """
-    if len(query_ids) > MAX_SHIPPED_QUERIES:
-        spark = vectors.sparkSession
-        listed = spark.createDataFrame([(int(i),) for i in query_ids], "account_id bigint").distinct()
-        return top_k_all(vectors, vector_col, k, query_accounts=listed)
-    queries = query_vectors(vectors, vector_col, query_ids)
-    spark = vectors.sparkSession
-    if not queries:
-        return spark.createDataFrame([], RANKED_SCHEMA)
-    q_ids = np.array([q for q, _ in queries], dtype=np.int64)
-    q_vecs = np.array([v for _, v in queries], dtype=np.float64)
-
-    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        accs, rows, vecs = [], [], []
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            accs.append(batch.column(0).to_numpy(zero_copy_only=False))
-            rows.append(batch.column(1).to_numpy(zero_copy_only=False))
-            vecs.append(_vectors(batch.column(2)))
-            if sum(len(a) for a in accs) >= 65_536:
-                yield _match_batch(*_partial_top_k(q_ids, q_vecs, accs, rows, vecs, k))
-                accs, rows, vecs = [], [], []
-        if accs:
-            yield _match_batch(*_partial_top_k(q_ids, q_vecs, accs, rows, vecs, k))
-
-    matches = vectors.select("account_id", "row_no", vector_col).mapInArrow(score_partition, MATCH_SCHEMA)
-    return _merge_top_k(matches, k)
-
-
-def _partial_top_k(q_ids, q_vecs, accs, rows, vecs, k):
-    return block_top_k(q_ids, q_vecs, np.concatenate(accs), np.concatenate(rows).astype(np.int32),
-                       np.vstack(vecs), k)
+    """Top-k look-alikes of each listed account among all rows of other accounts (accounts without rows are skipped)."""
+    listed = vectors.sparkSession.createDataFrame([(int(i),) for i in query_ids], "account_id bigint")
+    return top_k_all(vectors, vector_col, k, query_accounts=listed)
 
 
-# ---------------------------------------------------------------------------
-# Every account as a query.
-# ---------------------------------------------------------------------------
+def _best(matches: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The k best of each query's matches, in the order of the final ranking."""
+    query, account, row, score = (np.concatenate(part) for part in zip(*matches))
+    order = np.lexsort((row, account, -score, query))
+    query = query[order]
+    starts = np.flatnonzero(np.r_[True, query[1:] != query[:-1]]) if len(query) else np.zeros(0, dtype=int)
+    rank = np.arange(len(query)) - np.repeat(starts, np.diff(np.r_[starts, len(query)]))
+    keep = order[rank < k]
+    return tuple(np.concatenate(part)[keep] for part in zip(*matches))
 
 
-def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, block_rows: int = BLOCK_ROWS,
+def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, stripe_rows: int = STRIPE_ROWS,
               query_accounts: DataFrame | None = None) -> DataFrame:
     """Top-k look-alikes for every account (its row_no 1 vector) among all rows of other accounts.
 
     ``query_accounts`` (a DataFrame of ``account_id``) restricts the queries.
     """
-    n = vectors.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    blk = F.pmod(F.xxhash64("account_id", "row_no"), F.lit(blocks)).cast("int")
-    candidates = (
-        vectors.select(blk.alias("cblk"), F.struct("account_id", "row_no", F.col(vector_col).alias("v")).alias("c"))
-        .groupBy("cblk")
-        .agg(F.collect_list("c").alias("cands"))
-    )
-    query_rows = vectors.where(F.col("row_no") == 1)
+    queries = vectors.where(F.col("row_no") == 1)
     if query_accounts is not None:
-        query_rows = query_rows.join(query_accounts.select("account_id"), "account_id", "left_semi")
-    queries = (
-        query_rows
-        .select(
-            F.pmod(F.xxhash64("account_id"), F.lit(blocks)).cast("int").alias("qblk"),
-            F.struct("account_id", F.col(vector_col).alias("v")).alias("q"),
-        )
-        .groupBy("qblk")
-        .agg(F.collect_list("q").alias("qs"))
-    )
-    pairs = (
-        queries.select("qblk", "qs", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("cblk"))
-        .join(candidates, "cblk")
-        # One block pair per task: pairs are few but heavy, so keep them apart
-        # (an explicit partition count is not coalesced by adaptive execution).
-        .repartition(blocks * blocks, "qblk", "cblk")
-    )
-
-    def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = queries.join(query_accounts.select("account_id"), "account_id", "left_semi")
+    across = max(1, math.ceil(queries.count() / stripe_rows))
+    down = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / across)
+
+    def dealt(rows: DataFrame, is_candidate: bool) -> DataFrame:
+        """Each row once for every cell of the grid that needs it."""
+        own = F.pmod(F.xxhash64("account_id", "row_no"), F.lit(down if is_candidate else across))
+        others = F.explode(F.sequence(F.lit(0), F.lit((across if is_candidate else down) - 1)))
+        placed = rows.select("account_id", "row_no", F.col(vector_col).alias("v"), own.alias("own"), others.alias("other"))
+        cell = F.col("other") * down + F.col("own") if is_candidate else F.col("own") * down + F.col("other")
+        return placed.select(cell.cast("int").alias("cell"), F.lit(is_candidate).alias("is_candidate"), "account_id", "row_no", "v")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, held, best, pending = [], [], [], 0
         for batch in batches:
-            qs = batch.column(batch.schema.get_field_index("qs"))
-            cs = batch.column(batch.schema.get_field_index("cands"))
-            for i in range(batch.num_rows):
-                q = qs[i].values
-                c = cs[i].values
-                if q is None or c is None or len(q) == 0 or len(c) == 0:
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                block = batch.slice(at, BLOCK_ROWS)
+                candidate = block.column(1).to_numpy(zero_copy_only=False)
+                account, row = block.column(2).to_numpy(), block.column(3).to_numpy().astype(np.int32)
+                vecs = _vectors(block.column(4))
+                # Queries sort before candidates, so all of them are held when the first candidate comes.
+                if not candidate.all():
+                    ids.append(account[~candidate])
+                    held.append(vecs[~candidate])
+                if not ids or not candidate.any():
                     continue
-                yield _match_batch(*block_top_k(
-                    q.field("account_id").to_numpy(zero_copy_only=False),
-                    _vectors(q.field("v")),
-                    c.field("account_id").to_numpy(zero_copy_only=False),
-                    c.field("row_no").to_numpy(zero_copy_only=False).astype(np.int32),
-                    _vectors(c.field("v")),
-                    k,
-                ))
-
-    matches = pairs.select("qs", "cands").mapInArrow(score_pairs, MATCH_SCHEMA)
+                if len(ids) > 1:
+                    ids, held = [np.concatenate(ids)], [np.vstack(held)]
+                for lo in range(0, len(ids[0]), BLOCK_ROWS):
+                    mine = slice(lo, lo + BLOCK_ROWS)
+                    best.append(block_top_k(ids[0][mine], held[0][mine], account[candidate], row[candidate], vecs[candidate], k))
+                    pending += len(best[-1][0])
+                if pending > 4 * k * len(ids[0]):
+                    best = [_best(best, k)]
+                    pending = len(best[0][0])
+        if best:
+            yield _match_batch(*_best(best, k))
+
+    grid = dealt(queries, False).union(dealt(vectors, True)).repartitionById(across * down, "cell")
+    matches = grid.sortWithinPartitions("is_candidate").mapInArrow(score, MATCH_SCHEMA)
     return _merge_top_k(matches, k)
 
 

@@ -53,7 +53,7 @@ def test_queries_and_all_match_brute_force(spark, seed):
     df = frame(spark, ids, rows, vecs)
     expect = brute_force(ids, rows, vecs, sorted(set(ids)), 5)
     many = SIM.top_k_for_queries(df, "v", [1, 2, 7, 999], 5).collect()
-    all_rows = SIM.top_k_all(df, "v", 5, block_rows=16).collect()
+    all_rows = SIM.top_k_all(df, "v", 5, stripe_rows=16).collect()
     for got in (many, all_rows):
         by_q = {}
         for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
@@ -107,7 +107,7 @@ def test_approximate_search_recall_and_exact_scores(spark):
         rows.append(1)
         vecs.append(centers[a % 12] + 0.05 * rng.normal(size=6) if a % 9 else np.ones(6))
     df = frame(spark, ids, rows, vecs)
-    exact = SIM.top_k_all(df, "v", 5, block_rows=64).toPandas()
+    exact = SIM.top_k_all(df, "v", 5, stripe_rows=64).toPandas()
     approx = SIM.top_k_all_approx(df, "v", 5, tables=4, block_rows=32).toPandas()
     fifth = exact.groupby("query_id").similarity_score.min()
     truth = set(zip(exact.query_id, exact.account_id, exact.row_no))
@@ -123,11 +123,20 @@ def test_approximate_search_recall_and_exact_scores(spark):
         assert abs(r.similarity_score - true) < 1e-6
 
 
-def test_long_query_lists_use_the_block_search(spark, monkeypatch):
+def test_the_size_of_stripes_and_blocks_does_not_matter(spark):
     ids, rows, vecs = make_rows(6, n=40)
     df = frame(spark, ids, rows, vecs)
-    listed = [1, 2, 3, 4, 5, 6, 7, 31337]
-    shipped = sorted(tuple(r) for r in SIM.top_k_for_queries(df, "v", listed, 5).collect())
-    monkeypatch.setattr(SIM, "MAX_SHIPPED_QUERIES", 3)
-    blocked = sorted(tuple(r) for r in SIM.top_k_for_queries(df, "v", listed, 5).collect())
-    assert blocked == shipped
+    whole = sorted(tuple(r) for r in SIM.top_k_all(df, "v", 5).collect())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        for stripe_rows in (1000, 7):
+            assert sorted(tuple(r) for r in SIM.top_k_all(df, "v", 5, stripe_rows=stripe_rows).collect()) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    listed = [1, 2, 3, 31337, 1]
+    assert sorted(tuple(r) for r in SIM.top_k_for_queries(df, "v", listed, 5).collect()) == [r for r in whole if r[0] in listed]
+
+
+def test_an_empty_query_list_finds_nothing(spark):
+    ids, rows, vecs = make_rows(4, n=10)
+    assert SIM.top_k_for_queries(frame(spark, ids, rows, vecs), "v", [], 5).count() == 0
