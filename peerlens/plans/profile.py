@@ -217,14 +217,17 @@ def number_within(
     ).drop("_part", "_opart", "_okey", "_local", "_offset")
 
 
-def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fill: str | None = None) -> DataFrame:
+def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fill: str | None = None,
+                 numbered: bool = True) -> DataFrame:
     """The profile with its ``row_no`` key column (account_id, row_no, then the 15 values).
 
     Adds ``row_no``: an account's profile rows numbered 1, 2, ... by
     ascending wallet id (1 for an account without wallets). Money is rounded
     to one place (halves to even) and the remaining gaps take defaults.
     ``size_fill`` overrides the company-size mode (used when ``src`` holds a
-    subset of the accounts and the mode comes from all of them).
+    subset of the accounts and the mode comes from all of them). Without
+    ``numbered``, ``row_no`` is 1 everywhere, which spares callers that drop
+    it the numbering.
     """
     accounts = cleaning.clean_accounts(src.accounts, size_fill)
     wallets = cleaning.clean_wallets(src.wallets, options.clip_negative).where(F.col("account_id").isNotNull())
@@ -236,8 +239,8 @@ def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_
     roots = accounts.where(F.col("parent_id") == ROOT_PARENT).drop("parent_id")
     # One row per root and wallet: an inner join (a skewed account's wallets can be split
     # across tasks) plus the roots that have no wallet at all.
-    numbered = number_within(wallets, "account_id", "wallet_id")
-    with_wallet = roots.join(numbered, "account_id", "inner")
+    placed = number_within(wallets, "account_id", "wallet_id") if numbered else wallets.withColumn("row_no", F.lit(1))
+    with_wallet = roots.join(placed, "account_id", "inner")
     without = roots.join(wallets.select("account_id"), "account_id", "left_anti").select(
         *roots.columns,
         F.lit(None).cast("long").alias("wallet_id"),
@@ -285,7 +288,7 @@ def rollup_to_parent(src: Sources, options: ProfileOptions = ProfileOptions()) -
 
 def account_profile(src: Sources, options: ProfileOptions = ProfileOptions()) -> DataFrame:
     """The 16-column profile of every verified top-level account."""
-    return profile_rows(src, options).select(*PROFILE_COLUMNS)
+    return profile_rows(src, options, numbered=False).select(*PROFILE_COLUMNS)
 
 
 def account_lookup(profile: DataFrame, account_id: int) -> DataFrame:

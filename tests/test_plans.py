@@ -25,6 +25,14 @@ def test_profile_plan_is_jvm_side_and_pruned(spark):
     assert sum("invitations.parquet" in s for s in scans) == 1
 
 
+def test_profile_without_row_numbers_does_not_number_wallets(spark):
+    src = Sources.from_parquet(spark, data_dir("sf0.001"))
+    plan = plan_text(P.account_profile(src))
+    assert "Window" not in plan
+    # Once for the balances, once for the accounts without a wallet, once for the number of wallets.
+    assert sum("FileScan parquet" in line and "wallets.parquet" in line for line in plan.splitlines()) <= 3
+
+
 def test_feature_projection_is_jvm_side(spark):
     src = Sources.from_parquet(spark, data_dir("sf0.001"))
     rows = P.profile_rows(src, size_fill="1-25")
