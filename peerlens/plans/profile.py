@@ -143,77 +143,29 @@ def rolled_activity(accounts_clean: DataFrame, activity: DataFrame, wallet_count
     )
 
 
-def _nulls_last_less(col, value):
-    """``col < value`` in ascending order with NULLs last (never NULL itself)."""
-    if value is None:
-        return col.isNotNull()
-    return col.isNotNull() & F.coalesce(col < F.lit(value), F.lit(False))
-
-
-def _nulls_last_equal(col, value):
-    if value is None:
-        return col.isNull()
-    return F.coalesce(col == F.lit(value), F.lit(False))
-
-
-def _piece_of(key: str, order: str, bounds: list[tuple]) -> "F.Column":
-    """Number of ``bounds`` at or below (key, order): a balanced CASE tree, log2(len(bounds)) tests per row."""
-
-    def below(b):
-        return _nulls_last_less(F.col(key), b[0]) | (
-            _nulls_last_equal(F.col(key), b[0]) & _nulls_last_less(F.col(order), b[1])
-        )
-
-    def build(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(below(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def number_within(
-    df: DataFrame, key: str, order: str, name: str = "row_no", samples_per_piece: int = 20, max_pieces: int = 1024
-) -> DataFrame:
-    """Number each ``key``'s rows 1, 2, ... by ascending ``order`` (NULLs last), without a hot task.
+def number_within(df: DataFrame, key: str, order: str, name: str = "row_no", piece_bits: int = 20) -> DataFrame:
+    """Number each ``key``'s rows 1, 2, ... by ascending ``order`` (an integer id, NULLs last), without a hot task.
 
     A window partitioned by ``key`` would send all rows of a very frequent
-    key to one task. Instead the rows are cut into pieces that are ranges of
-    (key, order): the range bounds come from a bounded sample (at most
-    ``samples_per_piece`` x pieces pairs reach the driver), so a key holding
-    a third of the rows spans about a third of the pieces. Each piece numbers
-    its own rows, and the row counts of the earlier pieces of the same key (a
-    tiny aggregate) give the offsets. The piece is a pure function of the
-    row, so the numbering and the counts always agree, whatever the sample.
+    key to one task. Instead the ids are cut into ranges of ``2**piece_bits``
+    values; as ids are unique, no range holds more rows than that. Each range
+    of a key is numbered by itself, and the row counts of the key's earlier
+    ranges give the offsets.
     """
-    pieces = max(1, min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), max_pieces))
-    pairs = df.select(key, order)
-    bounds: list[tuple] = []
-    total = pairs.count() if pieces > 1 else 0
-    if total:
-        wanted = samples_per_piece * pieces
-        sample = pairs.sample(fraction=min(1.0, 2.0 * wanted / total), seed=7).limit(4 * wanted).collect()
-
-        def sort_key(r):
-            return (r[0] is None, r[0] if r[0] is not None else 0, r[1] is None, r[1] if r[1] is not None else 0)
-
-        ordered = sorted(((r[0], r[1]) for r in sample), key=sort_key)
-        step = len(ordered) / pieces
-        picked = [ordered[int(i * step)] for i in range(1, pieces) if int(i * step) < len(ordered)]
-        bounds = sorted(set(picked), key=sort_key)
-    pieced = df.withColumn("_part", _piece_of(key, order, bounds) if bounds else F.lit(0))
+    pieced = df.withColumn("_part", F.coalesce(F.shiftright(order, piece_bits), F.lit((1 << 63) - 1)))
     local = pieced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(F.col(order).asc_nulls_last()))
     )
     counts = pieced.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    offsets = offsets.withColumnRenamed("_part", "_opart").withColumnRenamed(key, "_okey")
+    # Most keys lie in one range; only those that go on in later ones need an offset.
+    offsets = counts.select(
+        F.col("_part").alias("_opart"), F.col(key).alias("_okey"), F.sum("_n").over(earlier).alias("_offset")
+    ).where(F.col("_offset").isNotNull())
     # Null-safe on the key, so rows whose key is NULL form one group, as in a window.
     matched = (F.col("_part") == F.col("_opart")) & F.col(key).eqNullSafe(F.col("_okey"))
-    return local.join(offsets, matched).withColumn(
-        name, (F.col("_local") + F.col("_offset")).cast("int")
+    return local.join(offsets, matched, "left").withColumn(
+        name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int")
     ).drop("_part", "_opart", "_okey", "_local", "_offset")
 
 

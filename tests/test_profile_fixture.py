@@ -58,7 +58,7 @@ def test_numbering_with_a_hot_key_matches_a_window(spark):
 
     rows = [(7, i) for i in range(0, 600, 2)] + [(k % 40, k) for k in range(1, 600, 2)] + [(3, None), (3, None)]
     df = spark.createDataFrame(rows, "account_id bigint, wallet_id bigint").repartition(5)
-    got = P.number_within(df, "account_id", "wallet_id")
+    got = P.number_within(df, "account_id", "wallet_id", piece_bits=6)
     w = Window.partitionBy("account_id").orderBy(F.col("wallet_id").asc_nulls_last())
     want = df.withColumn("row_no", F.row_number().over(w))
     key = ["account_id", "row_no"]
@@ -72,29 +72,29 @@ def test_numbering_with_a_hot_key_matches_a_window(spark):
     assert got.count() == len(rows)
 
 
-def test_numbering_is_exact_when_range_bounds_are_sampled(spark):
+def test_numbering_does_not_depend_on_the_ranges(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    # Enough rows per input partition that range partitioning samples rather than reads everything.
     df = spark.range(0, 40_000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, F.lit(5)).otherwise(F.col("id") % 997).cast("long").alias("account_id"),
         ((F.col("id") * 7919) % 1_000_003).alias("wallet_id"),
     )
-    got = P.number_within(df, "account_id", "wallet_id")
     want = df.withColumn("row_no", F.row_number().over(Window.partitionBy("account_id").orderBy("wallet_id")))
-    diff = got.select("account_id", "wallet_id", "row_no").exceptAll(want.select("account_id", "wallet_id", "row_no"))
-    assert got.count() == 40_000
-    assert diff.count() == 0
+    cols = ["account_id", "wallet_id", "row_no"]
+    for piece_bits in (20, 14):
+        got = P.number_within(df, "account_id", "wallet_id", piece_bits=piece_bits)
+        assert got.count() == 40_000
+        assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
 
 
 def test_numbering_keeps_null_keys_and_null_orders(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    rows = [(None, 5), (None, 1), (None, None), (2, None), (2, 9), (2, 3)] + [(1, i) for i in range(200)]
+    rows = [(None, 5), (None, 1), (None, None), (2, None), (2, 9), (2, 3)] + [(1, i) for i in range(-100, 100)]
     df = spark.createDataFrame(rows, "account_id bigint, wallet_id bigint").repartition(3)
-    got = P.number_within(df, "account_id", "wallet_id")
+    got = P.number_within(df, "account_id", "wallet_id", piece_bits=2)
     want = df.withColumn(
         "row_no",
         F.row_number().over(Window.partitionBy("account_id").orderBy(F.col("wallet_id").asc_nulls_last())),
