@@ -68,13 +68,20 @@ def forward(params: list[np.ndarray], x: np.ndarray, dropout_rng: np.random.Gene
     return code, h, cache
 
 
+def _dense(h: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``h @ w.T + b``, added up in a fixed order: a row's result does not depend on the rows around it."""
+    total = np.tile(b, (len(h), 1))
+    for j in range(h.shape[1]):
+        total += h[:, j, None] * w[:, j]
+    return total
+
+
 def encode(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-    """The 32-value code of each row, dropout off."""
+    """The 32-value code of each row, dropout off; equal rows have equal codes."""
     n_layers = len(params) // 2
     h = x
     for i in range(CODE_LAYER + 1):
-        w, b = params[2 * i], params[2 * i + 1]
-        z = h @ w.T + b
+        z = _dense(h, params[2 * i], params[2 * i + 1])
         h = np.maximum(z, 0.0) if relu_after(i, n_layers) else z
     return h
 

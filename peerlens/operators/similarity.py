@@ -205,11 +205,13 @@ def _best(matches: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ..
 
 
 def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, stripe_rows: int = STRIPE_ROWS,
-              query_accounts: DataFrame | None = None) -> DataFrame:
+              query_accounts: DataFrame | None = None, candidates: DataFrame | None = None) -> DataFrame:
     """Top-k look-alikes for every account (its row_no 1 vector) among all rows of other accounts.
 
-    ``query_accounts`` (a DataFrame of ``account_id``) restricts the queries.
+    ``query_accounts`` (a DataFrame of ``account_id``) restricts the queries,
+    ``candidates`` (rows of ``vectors``) what they are compared with.
     """
+    candidates = vectors if candidates is None else candidates
     queries = vectors.where(F.col("row_no") == 1)
     if query_accounts is not None:
         queries = queries.join(query_accounts.select("account_id"), "account_id", "left_semi")
@@ -250,7 +252,7 @@ def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, stripe_ro
         if best:
             yield _match_batch(*_best(best, k))
 
-    grid = dealt(queries, False).union(dealt(vectors, True)).repartitionById(across * down, "cell")
+    grid = dealt(queries, False).union(dealt(candidates, True)).repartitionById(across * down, "cell")
     matches = grid.sortWithinPartitions("is_candidate").mapInArrow(score, MATCH_SCHEMA)
     return _merge_top_k(matches, k)
 

@@ -8,23 +8,26 @@ are the demo accounts the look-alike answers are shown for.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlens.functions.coerce import REFERENCE_INSTANT
 from peerlens.operators import cleaning as C
 from peerlens.operators import features as FE
 from peerlens.operators import hierarchy as H
 from peerlens.operators import similarity as SIM
 from peerlens.operators import training as TR
 from peerlens.operators import validation as V
+from peerlens.plans import changes as CH
 from peerlens.plans import profile as P
 from peerlens.plans.lookalike import LookalikeJob
 from peerlens.session import ship_package
 from peerlens.sources import csv as CSV
-from peerlens.sources.store import artifact_root, digest
-from peerlens.sources.tables import TABLE_NAMES, Sources
+from peerlens.sources.store import artifact_root, digest, files_fingerprint
+from peerlens.sources.tables import TABLE_NAMES, Sources, table_path
 from peerlens.streaming import counts as ST
 from peerlens.streaming import profile as SP
 
@@ -338,6 +341,34 @@ def lookalike_end_to_end(spark: SparkSession, base_dir: str, account_ids: tuple[
     return job.recommend(list(account_ids))
 
 
+def premium_prospects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All non-premium accounts, ranked by how much they resemble a premium account."""
+    return CH.ranked_prospects(_job(spark, base_dir))
+
+
+# -- a week later ---------------------------------------------------------------
+
+# Login ages of the changed tables are measured from a week after the first state's instant.
+A_WEEK_LATER = P.ProfileOptions(as_of=REFERENCE_INSTANT + dt.timedelta(days=7))
+
+
+def profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts whose profile rows differ after the week's changes."""
+    later = P.profile_rows(Sources.after_changes(spark, base_dir), A_WEEK_LATER)
+    return CH.profile_changes(P.profile_rows(_src(spark, base_dir)), later)
+
+
+def weekly_refresh(spark: SparkSession, base_dir: str) -> CH.WeeklyRefresh:
+    """The refresh of the stored tables by the ``<name>_changes.parquet`` tables in ``base_dir``."""
+    changed = files_fingerprint(spark, [table_path(base_dir, f"{n}_changes") for n in TABLE_NAMES])
+    return CH.WeeklyRefresh(_job(spark, base_dir), Sources.after_changes(spark, base_dir), changed, A_WEEK_LATER)
+
+
+def lookalike_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring profile and embeddings up to date without retraining; answer for every new or changed account."""
+    return weekly_refresh(spark, base_dir).lookalikes()
+
+
 # -- streams --------------------------------------------------------------------
 
 

@@ -116,5 +116,22 @@ class Sources:
     def from_parquet(cls, spark: SparkSession, base_dir: str) -> "Sources":
         return cls(**{name: read_table(spark, base_dir, name) for name in TABLE_NAMES})
 
+    @classmethod
+    def after_changes(cls, spark: SparkSession, base_dir: str) -> "Sources":
+        """The tables with the rows of ``<name>_changes.parquet`` applied.
+
+        A changed row replaces every row with its key (the first column);
+        ``logins`` has no key and only gains rows.
+        """
+
+        def merged(name: str) -> DataFrame:
+            before = read_table(spark, base_dir, name)
+            changes = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, f"{name}_changes"))
+            if name != "logins":
+                before = before.join(changes.select(changes.columns[0]), changes.columns[0], "left_anti")
+            return before.unionByName(changes)
+
+        return cls(**{name: merged(name) for name in TABLE_NAMES})
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
