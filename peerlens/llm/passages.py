@@ -1,9 +1,11 @@
 """Removal of passages that documents share, by content-defined chunks.
 
-A gear hash rolls over each text's bytes; a word starts a new chunk when the
-hash of the bytes before it falls below a threshold. The cuts depend on nearby
-text only, so an insertion shifts nothing beyond its own chunk, and a passage
-that two documents share is cut alike in both. Chunks are compared by digest.
+Every word gets a gear hash of its bytes, and every place between two words a
+key from the hashes of both. A new chunk starts where the key is the smallest
+of ``WINDOW`` places in a row. So no chunk is longer than that, and the cuts
+depend on nearby text only: an insertion shifts nothing beyond its
+surroundings, and a passage that two documents share is cut alike in both,
+but for less than ``WINDOW`` + 1 words at each end. Chunks are compared by digest.
 A run of chunks that occurred before is a repeated passage if it is long
 enough; shorter runs, such as a stock phrase, are left alone.
 """
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 #: Average number of words in a chunk, and of words in a run from which on it is a repeated passage.
 CHUNK_WORDS = 6
 MIN_WORDS = 16
+#: Places in a row of which one at least is a cut; also the most words in a chunk.
+WINDOW = 2 * CHUNK_WORDS - 1
 _GEAR = np.random.default_rng(2016).integers(0, 1 << 32, 256, dtype=np.uint32)
 _CHUNK = "doc_id long, place int, start int, end int, words int, digest binary"
 
@@ -33,8 +37,26 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
+def smallest_of_each_window(keys: np.ndarray) -> np.ndarray:
+    """Whether each of the 32-bit ``keys`` is the first smallest of any ``WINDOW`` keys in a row."""
+    chosen = np.zeros(len(keys), dtype=bool)
+    if len(keys) >= WINDOW:
+        least = (keys.astype(np.uint64) << np.uint64(32)) | np.arange(len(keys), dtype=np.uint64)
+        width = 1
+        while width < WINDOW:
+            step = min(width, WINDOW - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        chosen[least & np.uint64(0xFFFFFFFF)] = True
+    return chosen
+
+
 def cut(text: str) -> list[tuple[int, int, int, bytes]]:
-    """``(start, end, words, digest)`` of each chunk; places count characters, white space at the ends is left out."""
+    """``(start, end, words, digest)`` of each chunk; places count characters, white space at the ends is left out.
+
+    A chunk that comes several times in a row is listed twice: once by itself,
+    and once for all that follow. This finds the same passages as a list of all.
+    """
     raw = text.encode()
     data = np.frombuffer(raw, dtype=np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
@@ -42,13 +64,24 @@ def cut(text: str) -> list[tuple[int, int, int, bytes]]:
     if not len(starts):
         return []
     ends = np.flatnonzero(~space & np.r_[space[1:], True]) + 1
-    fresh = np.r_[True, gear_hash(data)[ends[:-1] - 1] < (1 << 32) // CHUNK_WORDS]
+    rolled = np.r_[np.uint32(0), gear_hash(data)]
+    length = ends - starts
+    before = np.where(length < 32, rolled[starts] << np.minimum(length, 31).astype(np.uint32), np.uint32(0))
+    own = rolled[ends] - before
+    fresh = np.r_[True, smallest_of_each_window(own[:-1] * np.uint32(0x9E3779B1) ^ own[1:])]
     first = np.flatnonzero(fresh)
     last = np.r_[first[1:], len(starts)] - 1
     characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
     places = zip(starts[first].tolist(), ends[last].tolist())
     digests = [xxhash.xxh3_128_digest(b" ".join(raw[a:b].split())) for a, b in places]
-    return [*zip(characters[starts[first]].tolist(), characters[ends[last]].tolist(), (last - first + 1).tolist(), digests)]
+    chunks: list[tuple[int, int, int, bytes]] = []
+    sizes = (last - first + 1).tolist()
+    for start, end, words, digest in zip(characters[starts[first]].tolist(), characters[ends[last]].tolist(), sizes, digests):
+        if len(chunks) > 1 and digest == chunks[-1][3] == chunks[-2][3]:
+            chunks[-1] = (chunks[-1][0], end, chunks[-1][2] + words, digest)
+        else:
+            chunks.append((start, end, words, digest))
+    return chunks
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

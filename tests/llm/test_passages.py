@@ -48,3 +48,22 @@ def test_repeated_rows_are_one_document(spark):
     assert passages.repeated_passages(docs).count() == 0
     assert passages.repeated_passages(docs.limit(0)).count() == 0
     assert passages.repeated_passages(docs.union(spark.createDataFrame([(2, text)], docs.schema))).count() == 1
+
+
+def test_every_shared_passage_of_over_50_words_is_found():
+    rng = random.Random(3)
+    for k in range(3000):
+        shared = [w[: 1 + k % 7] for w in words(rng, 51)]
+        one, other = (passages.cut(" ".join(words(rng, 40) + shared + words(rng, 40))) for _ in range(2))
+        known = {digest for *_, digest in one}
+        best = run = 0
+        for _, _, n, digest in other:
+            run = run + n if digest in known else 0
+            best = max(best, run)
+        assert best >= 51 - 2 * passages.WINDOW >= passages.MIN_WORDS
+        assert max(n for _, _, n, _ in other) <= passages.WINDOW
+
+
+def test_repeated_words_give_few_chunks():
+    chunks = passages.cut("tick tock " * 5000)
+    assert len(chunks) < 10 and sum(n for _, _, n, _ in chunks) == 10_000
