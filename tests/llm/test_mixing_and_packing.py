@@ -67,3 +67,27 @@ def test_packing_keeps_every_word_once(spark):
         assert capacity == min(c for c in (8, 16, 32, 64) if c >= end)
     assert sum(words.values()) > 0.9 * sum(c for _, c in bins)
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_sequences_keep_the_order_of_stored_rows(spark, scratch):
+    rng = random.Random(4)
+    # Copies of each document stand far apart, and later files are larger, so they are read first.
+    ids = [k % 400 for k in range(1200)]
+    rows = [(place, i, "w " * (1 + i % 60), "x" * place) for place, i in enumerate(ids)]
+    docs = spark.createDataFrame(rng.sample(rows, len(rows)), "place long, doc_id long, text string, filler string")
+    docs.repartitionByRange(6, "place").sortWithinPartitions("place").write.parquet(f"{scratch}/docs")
+    packed = packing.pack(spark.read.parquet(f"{scratch}/docs"), capacities=(64, 128), shard_pieces=100).collect()
+    shards, sequences = {}, {}
+    for r in packed:
+        shards.setdefault(r.sequence_id >> 32, []).append(r.doc_id)
+        sequences.setdefault(r.sequence_id, []).append(r.doc_id)
+    assert [sorted(shards[k]) for k in range(12)] == [sorted(ids[k * 100 : k * 100 + 100]) for k in range(12)]
+    assert all(len(set(s)) == len(s) for s in sequences.values())
+
+
+def test_copies_in_one_shard_get_sequences_of_their_own(spark):
+    docs = spark.createDataFrame([(k % 50, "w " * (1 + k % 50)) for k in range(150)], "doc_id long, text string")
+    sequences = {}
+    for r in packing.pack(docs, capacities=(64, 256)).collect():
+        sequences.setdefault(r.sequence_id, []).append(r.doc_id)
+    assert all(len(set(s)) == len(s) for s in sequences.values())
