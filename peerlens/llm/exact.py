@@ -31,7 +31,11 @@ def normalised(column: str) -> Column:
 def _name(rows: DataFrame, *parts: str) -> DataFrame:
     """``rows`` with the columns ``parts`` replaced by the integer ``name`` of their values, equal for equal values."""
     order = rows.select(*parts).distinct().sortWithinPartitions(*parts)
-    return rows.join(order.withColumn("name", F.monotonically_increasing_id()), [*parts]).drop(*parts)
+    named = order.withColumn("name", F.monotonically_increasing_id())
+    if len(parts) == 1:
+        # As a new value the block is shuffled once more. Only a join of two plain shuffles can be split where a block is frequent.
+        named = named.withColumn(parts[0], F.concat(parts[0], F.lit("")))
+    return rows.join(named, [*parts]).drop(*parts)
 
 
 def identities(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:

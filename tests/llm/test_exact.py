@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerlens.llm import exact
 
@@ -30,3 +31,23 @@ def test_groups_match_plain_comparison(spark, block_chars):
     kept = exact.drop_exact_duplicates(docs, block_chars)
     assert kept.columns == docs.columns and kept.count() == len(groups)
     assert exact.exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_frequent_block_is_split_in_the_join(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        block = F.when(F.col("id") % 2 == 0, F.lit("copy")).otherwise(F.sha2(F.col("id").cast("string"), 256))
+        named = exact._name(spark.range(0, 40_000, 1, 8).withColumn("block", block), "block")
+        assert len(named.collect()) == 40_000
+        assert "skew=true" in named._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
