@@ -10,9 +10,9 @@ to be of its kind; an identifier is believed as much as its patterns are. A
 few rounds spread the belief, and the patterns that end with a high one find
 further identifiers.
 
-Everything runs as built-in column functions. Only the chosen patterns reach
-the driver; each needs ``MIN_SHARE`` of its kind's seeds, so there are at most
-``1 / MIN_SHARE`` of them for each kind.
+Everything runs as built-in column functions. The chosen patterns stay in a
+table, which is joined to the words in front of possible identifiers, so there
+may be any number of them.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ FORMATS = {
 }
 #: A word without digits, then a token with one or with an at sign.
 CONTEXT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]{1,40}+[\x20\x09]++[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-MIN_SHARE = 0.01
 MIN_SEEDS = 5
 MIN_BELIEF = 0.8
 ROUNDS = 3
@@ -90,8 +89,22 @@ def _listed(spans: Column) -> Column:
     )
 
 
-def learn_contexts(docs: DataFrame) -> dict[str, list[str]]:
-    """For each kind the lower-case words after which an identifier of that kind is expected."""
+def _followers(text: Column) -> Column:
+    """Possible identifiers after a word, as ``array<struct<word, token, start, end>>``; the places leave out punctuation around."""
+    part = lambda m, pattern, group=0: F.regexp_extract(m["value"], pattern, group)
+    return F.transform(
+        _matches(text, CONTEXT),
+        lambda m: F.struct(
+            F.lower(part(m, r"^[^\x20\x09]+")).alias("word"),
+            part(m, r"[\x20\x09]([^\x20\x09]+)$", 1).alias("token"),
+            (m["start"] + F.length(part(m, r"^[^\x20\x09]+[\x20\x09]+[(\[\"'<]*"))).alias("start"),
+            (m["end"] - F.length(part(m, r"[.,;:!?)\]\"'>]*$"))).alias("end"),
+        ),
+    )
+
+
+def context_table(docs: DataFrame) -> DataFrame:
+    """``(pattern, kind)``: lower-case words after which an identifier of that kind is expected."""
     met = docs.select(F.explode(F.regexp_extract_all(whole_text("text"), F.lit(CONTEXT), F.lit(0))).alias("met"))
     token = F.regexp_extract("met", r"[\x20\x09]([^\x20\x09]+)$", 1)
     seed = F.lit(None).cast("string")
@@ -103,11 +116,8 @@ def learn_contexts(docs: DataFrame) -> dict[str, list[str]]:
         .groupBy("pattern", "token", "seed")
         .count()
     )
-    seeds = graph.where("seed is not null").groupBy("seed").agg(F.sum("count").alias("seeds"))
     support = graph.where("seed is not null").groupBy("pattern", "seed").agg(F.sum("count").alias("support"))
-    patterns = support.join(seeds, "seed").where(
-        (F.col("support") >= MIN_SEEDS) & (F.col("support") >= MIN_SHARE * F.col("seeds"))
-    )
+    patterns = support.where(F.col("support") >= MIN_SEEDS)
     edges = saved(
         graph.withColumnRenamed("seed", "known").join(patterns.select("pattern", F.col("seed").alias("kind")), "pattern")
     )
@@ -119,41 +129,46 @@ def learn_contexts(docs: DataFrame) -> dict[str, list[str]]:
         belief = belief.join(heard, ["token", "kind"]).select(
             "pattern", "kind", "token", "sure", F.coalesce("sure", FADING * F.col("heard")).alias("belief")
         )
-    best = belief.groupBy("pattern", "kind").agg(F.avg("belief").alias("good")).where(F.col("good") >= MIN_BELIEF)
+    good = belief.groupBy("pattern", "kind").agg(F.avg("belief").alias("good"))
+    return saved(good.where(F.col("good") >= MIN_BELIEF).select("pattern", "kind"))
+
+
+def learn_contexts(docs: DataFrame) -> dict[str, list[str]]:
+    """The rows of ``context_table`` by kind, for looking at them."""
     learned: dict[str, list[str]] = {}
-    for row in best.orderBy("kind", "pattern").collect():
+    for row in context_table(docs).orderBy("kind", "pattern").collect():
         learned.setdefault(row["kind"], []).append(row["pattern"])
     return learned
 
 
-def _expected(text: Column, kind: str, contexts: list[str]) -> Column:
-    """Identifiers after one of the words ``contexts``, without punctuation around them."""
-    words = "|".join("\\Q" + w.replace("\\E", "\\E\\\\E\\Q") + "\\E" for w in contexts)
-    pattern = rf"(?<![^\x20\x09-\x0D])(?iu:{words})[\x20\x09]++[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-    lead = lambda m: F.length(F.regexp_extract(m["value"], r"^[^\x20\x09]+[\x20\x09]+[(\[\"'<]*", 0))
-    tail = lambda m: F.length(F.regexp_extract(m["value"], r"[.,;:!?)\]\"'>]*$", 0))
-    return F.transform(_matches(text, pattern), lambda m: _span(m["start"] + lead(m), kind, m["end"] - tail(m)))
-
-
-def find_personal_data(docs: DataFrame, contexts: dict[str, list[str]] | None = None) -> DataFrame:
+def find_personal_data(docs: DataFrame, contexts: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``base_spans`` and ``spans``: ``array<struct<start, kind_no, end>>`` by start, then kind.
 
     ``base_spans`` are the matches with a checked format, ``spans`` also has
-    what the learned ``contexts`` add outside of them. Ends are exclusive;
+    what the ``contexts`` (see ``context_table``) add outside of them. Ends are exclusive;
     ``kind_no`` is the place in ``FORMATS``. Null and empty texts have none.
     Each row counts for itself. Columns with these names are replaced.
     """
-    contexts = learn_contexts(docs) if contexts is None else contexts
+    contexts = context_table(docs) if contexts is None else contexts
     text = whole_text("text")
     base = F.array_sort(F.concat(*[_spans(text, kind) for kind in FORMATS]))
     found = without(docs, "base_spans", "spans").withColumn("base_spans", base)
-    if not contexts:
+    if contexts.isEmpty():
         return found.withColumn("spans", F.col("base_spans"))
-    more = F.filter(
-        F.concat(*[_expected(text, kind, words) for kind, words in contexts.items()]),
-        lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
+    # The finds depend on the text alone, so its digest leads them back to every row that has it.
+    digest = F.sha2(text, 256).alias("__text")
+    kind_no = (F.array_position(F.array(*map(F.lit, FORMATS)), F.col("kind")) - 1).cast("int")
+    more = saved(
+        docs.select(digest, F.explode(_followers(text)).alias("met"))
+        .join(contexts, F.col("met.word") == F.col("pattern"))
+        .groupBy("__text")
+        .agg(F.collect_set(F.struct("met.start", kind_no.alias("kind_no"), "met.end")).alias("__more"))
+    )
+    outside = F.filter(
+        "__more", lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     )
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", F.array_distinct(more))))
+    spans = F.when(F.col("__more").isNull(), F.col("base_spans")).otherwise(F.array_sort(F.concat("base_spans", outside)))
+    return found.withColumn("__text", digest).join(more, "__text", "left").withColumn("spans", spans).drop("__text", "__more")
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

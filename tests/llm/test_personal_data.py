@@ -71,3 +71,9 @@ def test_words_before_seeds_find_unseen_identifiers(spark):
 
 def test_no_documents(spark):
     assert pii.personal_data_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_context_counts_by_itself_however_many_seeds_others_have(spark):
+    texts = [f"a mailbox user{i}@example.com" for i in range(900)] + [f"a postfach nutzer{i}@example.com" for i in range(6)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "Postfach nutzer7#intern")], "doc_id long, text string")
+    assert pii.personal_data_report(docs).where("doc_id is null").first().spans == "email:9:23"
