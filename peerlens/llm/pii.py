@@ -72,10 +72,14 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
+def _valid(text: Column, kind: str) -> Column:
+    """Matches of one kind that pass its check."""
+    return F.filter(_matches(text, FORMATS[kind]), lambda m: _is_valid(kind, m["value"]))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Valid matches of one kind as ``array<struct<start, kind_no, end>>``."""
-    valid = F.filter(_matches(text, FORMATS[kind]), lambda m: _is_valid(kind, m["value"]))
-    return F.transform(valid, lambda m: _span(m["start"], kind, m["end"]))
+    return F.transform(_valid(text, kind), lambda m: _span(m["start"], kind, m["end"]))
 
 
 def _span(start: Column, kind: str, end: Column) -> Column:
@@ -105,14 +109,20 @@ def _followers(text: Column) -> Column:
 
 def context_table(docs: DataFrame) -> DataFrame:
     """``(pattern, kind)``: lower-case words after which an identifier of that kind is expected."""
-    met = docs.select(F.explode(F.regexp_extract_all(whole_text("text"), F.lit(CONTEXT), F.lit(0))).alias("met"))
-    token = F.regexp_extract("met", r"[\x20\x09]([^\x20\x09]+)$", 1)
-    seed = F.lit(None).cast("string")
-    for kind in reversed(FORMATS):
-        value = F.regexp_extract(token, r"^\+[0-9]" if kind == "phone" else FORMATS[kind], 0)
-        seed = F.when((value != "") & (_is_valid(kind, value) if kind != "phone" else F.lit(True)), kind).otherwise(seed)
+    text = whole_text("text")
+    named = lambda m, kind: F.named_struct(
+        F.lit("kind"), F.lit(kind), F.lit("value"), m["value"], F.lit("start"), m["start"], F.lit("end"), m["end"]
+    )
+    checked = [F.transform(_valid(text, kind), lambda m: named(m, kind)) for kind in FORMATS]
+    met = docs.select(F.concat(*checked).alias("checked"), F.explode(_followers(text)).alias("met"))
+    inside = lambda c: (c["start"] < F.col("met.end")) & (F.col("met.start") < c["end"])
     graph = saved(
-        met.select(F.lower(F.regexp_extract("met", r"^[^\x20\x09]+", 0)).alias("pattern"), token.alias("token"), seed.alias("seed"))
+        met.withColumn("seed", F.get(F.filter("checked", inside), F.lit(0)))
+        .select(
+            F.col("met.word").alias("pattern"),
+            F.coalesce("seed.value", "met.token").alias("token"),
+            F.col("seed.kind").alias("seed"),
+        )
         .groupBy("pattern", "token", "seed")
         .count()
     )

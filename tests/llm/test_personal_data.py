@@ -77,3 +77,10 @@ def test_a_context_counts_by_itself_however_many_seeds_others_have(spark):
     texts = [f"a mailbox user{i}@example.com" for i in range(900)] + [f"a postfach nutzer{i}@example.com" for i in range(6)]
     docs = spark.createDataFrame([*enumerate(texts), (None, "Postfach nutzer7#intern")], "doc_id long, text string")
     assert pii.personal_data_report(docs).where("doc_id is null").first().spans == "email:9:23"
+
+
+def test_cards_written_in_groups_teach_their_context(spark):
+    # Made-up numbers with a valid check digit.
+    numbers = [n for n in (f"4{i:03} 1111 2222 333{d}" for i in range(30) for d in range(10)) if passes("card", n)]
+    docs = spark.createDataFrame([*enumerate(f"my card {n} is" for n in numbers), (None, "card 77-XK12")], "doc_id long, text string")
+    assert pii.personal_data_report(docs).where("doc_id is null").first().spans == "card:5:12"
