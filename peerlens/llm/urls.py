@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from peerlens.llm.common import saved, without
 
-MIN_SUPPORT = 0.02
+#: So many labelled URLs must agree with a mined rule, however many there are in all.
+MIN_URLS = 5
 MIN_CONFIDENCE = 0.9
 #: Marks the items that stand for a label among the URL tokens.
 _LABEL = "verdict="
@@ -56,17 +57,20 @@ def url_tokens(url: str) -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: ~t.rlike(":$")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``(key, tokens, verdict, confidence)``: token combinations that go with one verdict.
 
     ``labelled (tokens, verdict)`` holds one row per URL. ``key`` is the rule's
     rarest token. Without rows there are no rules.
     """
+    total = max(labelled.count(), 1)
+    # FP-growth rounds the share up to a count again; half a URL less keeps it from rounding too far.
+    least = (min_urls - 0.5) / total
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(_LABEL), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=min(least, 1.0), minConfidence=min_confidence).fit(baskets)
     is_label = F.startswith(F.get("consequent", F.lit(0)), F.lit(_LABEL))
     mined = saved(
-        model.associationRules.where(is_label).select(
+        model.associationRules.where(is_label & (F.col("support") > least)).select(
             F.array_sort("antecedent").alias("tokens"),
             F.substring_index(F.get("consequent", F.lit(0)), "=", -1).alias("verdict"),
             "confidence",

@@ -37,3 +37,11 @@ def test_token_combinations_decide_where_no_rule_fits(spark):
     found = {r.url: r.verdict for r in judged.collect()}
     assert [found[u] for u in new] == ["block", "allow", "block"]
     assert all(found[u] == ("block" if "bad.xx" in u else "allow") for u in pages)
+
+
+def test_a_rare_host_is_judged_by_its_own_urls_in_a_large_table(spark):
+    pages = [f"http://rare.bad.xx/{i}/a{i}" for i in range(6)] + [f"http://n{i}.good.xx/b{i}" for i in range(1500)]
+    pages += ["http://rare.yy/z"]
+    rules = [("block", "bad.xx", "/"), ("allow", "good.xx", "/")]
+    judged = urls.judge_urls(spark.createDataFrame([(u,) for u in pages], "url string"), rules)
+    assert judged.where("url = 'http://rare.yy/z'").first().verdict == "block"
