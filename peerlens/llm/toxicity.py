@@ -99,8 +99,9 @@ def fit(
 
     ``labels (doc_id, toxic)`` marks documents with 0 or 1; other values and
     nulls are ignored, and the largest mark of a repeated id counts. Of the
-    marked ids, the ``max_rows`` with the smallest hashes are used, which bounds
-    the training set on the driver. Without any usable label every score is 0.
+    marked ids, the ``max_rows`` with the smallest hashes are used, each with one
+    text (the last in order if its id is repeated), which bounds the training set
+    on the driver. Without any usable label every score is 0.
     """
     chosen = (
         labels.where("toxic in (0, 1) and doc_id is not null")
@@ -109,7 +110,8 @@ def fit(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = marked.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
     def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, counts = TermHasher(), np.zeros((BUCKETS, 2), dtype=np.int64)

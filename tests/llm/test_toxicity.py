@@ -31,3 +31,13 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(docs, labels).count() == 2
     assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_a_repeated_row_trains_once(spark):
+    rows = [(i, f"common {'grelk' if i % 4 == 0 else 'plain'}") for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    once, often = (
+        toxicity.fit(spark.createDataFrame(rows + rows[:1] * more, "doc_id long, text string"), labels, epochs=2)
+        for more in (0, 500)
+    )
+    assert often.bias == once.bias and often.weights.tolist() == once.weights.tolist()
