@@ -91,3 +91,9 @@ def test_copies_in_one_shard_get_sequences_of_their_own(spark):
     for r in packing.pack(docs, capacities=(64, 256)).collect():
         sequences.setdefault(r.sequence_id, []).append(r.doc_id)
     assert all(len(set(s)) == len(s) for s in sequences.values())
+
+
+def test_rows_without_an_id_are_dealt_to_bounded_shards(spark):
+    docs = spark.createDataFrame([(None, "w w w")] * 250, "doc_id long, text string")
+    shards = [r.sequence_id >> 32 for r in packing.pack(docs, shard_pieces=100).collect()]
+    assert sorted(shards.count(k) for k in set(shards)) == [50, 100, 100]
