@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from peerlens.llm import exact, lines, mixing, packing, passages, pii, quality, simhash, toxicity, urls
+from peerlens.llm import exact, lines, mixing, packing, passages, pii, quality, simhash, token_files, toxicity, urls
 from peerlens.session import ship_package
+from peerlens.sources.store import artifact_root
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -107,3 +111,12 @@ def repeated_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_repeated_lines"),
         F.coalesce(F.array_join(F.col("gone").cast("array<string>"), ","), F.lit("")).alias("repeated_lines"),
     )
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents to files, and tell from the files where each document is and what it holds."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = f"{artifact_root(spark, 'tokens')}/{uuid.uuid4().hex}"
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    token_files.write_token_files(docs, folder, tokenizer_file, end_id)
+    return token_files.read_documents(spark, folder)
