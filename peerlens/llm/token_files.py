@@ -28,6 +28,8 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,8 +39,10 @@ from peerlens.llm.common import whole_text
 #: Characters of text that go to one file, on average.
 FILE_CHARS = 1 << 25
 #: Distinct words whose ids a worker remembers, and how many are encoded as one string.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 TOGETHER = 100
+#: Characters of text that a task encodes at once, but for longer documents.
+BLOCK_CHARS = 1 << 22
 MAGIC = 0x1D5F11E5
 _SLOT = np.dtype([("fingerprint", "<u8"), ("start", "<i8"), ("size", "<i8")])
 _TAIL = np.dtype([("slots", "<i8"), ("ids", "<i8"), ("levels", "<i4"), ("width", "<i4"), ("magic", "<i8")])
@@ -152,6 +156,8 @@ class Encoder:
     """
 
     _CUT = re.compile(r" (?=\S)")
+    #: A space before another white space character, where a text must not be cut.
+    _SPACES = r" [\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -171,25 +177,45 @@ class Encoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, f"<u{self.width}") for e in encoded]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode many pieces as a few strings, and cut their ids by the number of bytes that these stand for."""
+    def _in_groups(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of each piece with a space in front: many pieces are encoded as one string, and cut by the bytes that the ids stand for."""
         groups = [pieces[at : at + TOGETHER] for at in range(0, len(pieces), TOGETHER)]
         for group, ids in zip(groups, self._whole([" " + " ".join(group) for group in groups])):
             ends = np.cumsum([len(piece.encode()) + 1 for piece in group])
-            cuts = (np.searchsorted(np.cumsum(self.spelled[ids]), ends) + 1) * self.width
+            cuts = ((np.searchsorted(np.cumsum(self.spelled[ids]), ends) + 1) * self.width).tolist()
             raw = ids.tobytes()
-            self.known.update(zip(group, (raw[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+            yield from (raw[a:b] for a, b in zip([0, *cuts], cuts))
+
+    def _in_pieces(self, cut: pa.ListArray) -> list[bytes]:
+        """The ids of texts that are cut into pieces, each with a space in front but the first."""
+        ends, coded = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
+        pieces, index = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+        new = [piece for piece in pieces if piece not in self.known]
+        self.known.update(zip(new, self._in_groups(new)))
+        # No space stands before the first piece of a text.
+        heads = self._whole([pieces[k] for k in index[ends[:-1]].tolist()])
+        index[ends[:-1]] = len(pieces) + np.arange(len(heads))
+        parts = [*map(self.known.__getitem__, pieces), *(head.tobytes() for head in heads)]
+        size = np.fromiter(map(len, parts), np.int64, len(parts)) // self.width
+        start, n = (np.cumsum(size) - size)[index], size[index]
+        last = np.cumsum(n)
+        ids = np.frombuffer(b"".join(parts), f"<u{self.width}")[np.arange(last[-1]) + np.repeat(start - last + n, n)]
+        # What came first is mostly what comes often, so that is kept.
+        for piece in new[max(0, len(new) - max(0, len(self.known) - REMEMBERED)) :]:
+            del self.known[piece]
+        cuts = np.r_[0, last[ends[1:] - 1]].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of ``width`` bytes."""
         if not self.in_pieces:
             return [ids.tobytes() for ids in self._whole(texts)]
-        cut = [self._CUT.split(text) for text in texts]
-        heads = [ids.tobytes() for ids in self._whole([pieces[0] for pieces in cut])]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(sorted({piece for pieces in cut for piece in pieces[1:]} - self.known.keys()))
-        return [head + b"".join(map(self.known.__getitem__, pieces[1:])) for head, pieces in zip(heads, cut)]
+        given = pa.array(texts, pa.string())
+        plain = pc.invert(pc.match_substring_regex(given, self._SPACES)).to_numpy(zero_copy_only=False)
+        simple = iter(self._in_pieces(pc.split_pattern(given.filter(plain), " ")) if plain.any() else ())
+        spaced = [self._CUT.split(text) for text, is_plain in zip(texts, plain) if not is_plain]
+        others = iter(self._in_pieces(pa.array(spaced, pa.list_(pa.string()))) if spaced else ())
+        return [next(simple if is_plain else others) for is_plain in plain]
 
 
 @lru_cache(maxsize=1)
@@ -221,9 +247,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         encoder = _encoder(shared.value)
         keys, sizes = [], []
         for batch in batches:
-            # A few documents at a time keep what is held in memory small.
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            block = batch["text"].str.len().cumsum() // BLOCK_CHARS
+            for _, part in batch.groupby(block, sort=False):
                 rows = encoder.encode(part["text"].tolist())
                 if encoder.width != width:
                     rows = [np.frombuffer(row, f"<u{encoder.width}").astype(f"<u{width}").tobytes() for row in rows]
