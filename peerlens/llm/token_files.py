@@ -39,10 +39,10 @@ from peerlens.llm.common import whole_text
 #: Characters of text that go to one file, on average.
 FILE_CHARS = 1 << 25
 #: Distinct words whose ids a worker remembers, and how many are encoded as one string.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 TOGETHER = 100
 #: Characters of text that a task encodes at once, but for longer documents.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 21
 MAGIC = 0x1D5F11E5
 _SLOT = np.dtype([("fingerprint", "<u8"), ("start", "<i8"), ("size", "<i8")])
 _TAIL = np.dtype([("slots", "<i8"), ("ids", "<i8"), ("levels", "<i4"), ("width", "<i4"), ("magic", "<i8")])
@@ -206,16 +206,15 @@ class Encoder:
         cuts = np.r_[0, last[ends[1:] - 1]].tolist()
         return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids of each text, as little-endian integers of ``width`` bytes."""
         if not self.in_pieces:
-            return [ids.tobytes() for ids in self._whole(texts)]
-        given = pa.array(texts, pa.string())
-        plain = pc.invert(pc.match_substring_regex(given, self._SPACES)).to_numpy(zero_copy_only=False)
-        simple = iter(self._in_pieces(pc.split_pattern(given.filter(plain), " ")) if plain.any() else ())
-        spaced = [self._CUT.split(text) for text, is_plain in zip(texts, plain) if not is_plain]
+            return [ids.tobytes() for ids in self._whole(texts.to_pylist())]
+        plain = pc.invert(pc.match_substring_regex(texts, self._SPACES))
+        spaced = [self._CUT.split(text) for text in texts.filter(pc.invert(plain)).to_pylist()]
+        simple = iter(self._in_pieces(pc.split_pattern(texts.filter(plain), " ")) if len(spaced) < len(texts) else ())
         others = iter(self._in_pieces(pa.array(spaced, pa.list_(pa.string()))) if spaced else ())
-        return [next(simple if is_plain else others) for is_plain in plain]
+        return [next(simple if is_plain else others) for is_plain in plain.to_pylist()]
 
 
 @lru_cache(maxsize=1)
@@ -243,26 +242,29 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         keys, sizes = [], []
         for batch in batches:
-            block = batch["text"].str.len().cumsum() // BLOCK_CHARS
-            for _, part in batch.groupby(block, sort=False):
-                rows = encoder.encode(part["text"].tolist())
+            key, text = batch.column("doc_id").to_numpy(), batch.column("text").cast(pa.string())
+            block = np.cumsum(pc.utf8_length(text).to_numpy()) // BLOCK_CHARS
+            cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True]).tolist() if len(key) else []
+            for a, b in zip(cuts, cuts[1:]):
+                rows = encoder.encode(text[a:b])
                 if encoder.width != width:
                     rows = [np.frombuffer(row, f"<u{encoder.width}").astype(f"<u{width}").tobytes() for row in rows]
-                keys.append(part["doc_id"].to_numpy())
+                keys.append(key[a:b])
                 sizes.append(np.array([len(row) // width + 1 for row in rows], dtype=np.int64))
-                yield pd.DataFrame({"value": rows})
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["value"])
         if keys:
             key, size = np.concatenate(keys), np.concatenate(sizes)
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             starts = (np.cumsum(size) - size)[first]
-            yield pd.DataFrame({"value": [index_bytes(key[first], starts, np.add.reduceat(size, first), width)]})
+            index = index_bytes(key[first], starts, np.add.reduceat(size, first), width)
+            yield pa.RecordBatch.from_arrays([pa.array([index], pa.binary())], ["value"])
 
     ordered = texts.repartitionByRange(max(1, -(-chars // file_chars)), "doc_id").sortWithinPartitions("doc_id", "text")
-    rows = ordered.mapInPandas(encode, "value binary").select(F.col("value").cast("string"))
+    rows = ordered.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
     end = end_id.to_bytes(width, "little").decode("latin-1")
     rows.write.options(encoding="ISO-8859-1", lineSep=end, maxRecordsPerFile=0).text(f"{folder}/ids")
 
