@@ -37,7 +37,7 @@ from tokenizers import Tokenizer
 from peerlens.llm.common import whole_text
 
 #: Characters of text that go to one file, on average.
-FILE_CHARS = 1 << 25
+FILE_CHARS = 1 << 24
 #: Distinct words whose ids a worker remembers, and how many are encoded as one string.
 REMEMBERED = 1 << 18
 TOGETHER = 100
@@ -112,7 +112,7 @@ def index_bytes(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width:
 class TokenFile:
     """One file of token ids, opened from its bytes or from a memory map of them."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes | memoryview | pa.Buffer):
         # The last row is followed by the separator too, which is as wide as an id.
         for width in (2, 4):
             end = len(content) - width
@@ -268,11 +268,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     end = end_id.to_bytes(width, "little").decode("latin-1")
     rows.write.options(encoding="ISO-8859-1", lineSep=end, maxRecordsPerFile=0).text(f"{folder}/ids")
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, opened in _opened(batches):
-            yield pd.DataFrame({"file": [name], "first_id": [opened.keys()[0]], "n_ids": [len(opened.ids)]})
+            yield pa.RecordBatch.from_pydict({"file": [name], "first_id": opened.keys()[:1], "n_ids": [len(opened.ids)]})
 
-    listed = _contents(spark, folder).mapInPandas(describe, "file string, first_id long, n_ids long")
+    listed = _contents(spark, folder).mapInArrow(describe, "file string, first_id long, n_ids long")
     start = F.sum("n_ids").over(Window.orderBy("first_id")) - F.col("n_ids")
     listed.withColumn("start", start).write.parquet(f"{folder}/files")
 
@@ -282,10 +282,10 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.substring_index("path", "/", -1).alias("file"), "content")
 
 
-def _opened(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, TokenFile]]:
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, TokenFile]]:
     for batch in batches:
-        for name, content in zip(batch["file"], batch["content"]):
-            yield name, TokenFile(content)
+        for name, content in zip(batch.column("file"), batch.column("content")):
+            yield name.as_py(), TokenFile(content.as_buffer())
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,14 +295,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     ids as 32-bit integers, so it does not depend on how wide they are stored.
     """
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, opened in _opened(batches):
             keys = opened.keys()
             start, size = opened.find(keys)
             sums = [zlib.crc32(opened.ids[a : a + n].astype("<u4")) for a, n in zip(start.tolist(), size.tolist())]
-            yield pd.DataFrame({"file": name, "doc_id": keys, "at": start, "n_tokens": size, "ids_crc32": sums})
+            columns = {"file": [name] * len(keys), "doc_id": keys, "at": start, "n_tokens": size, "ids_crc32": sums}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    rows = _contents(spark, folder).mapInPandas(describe, "file string, doc_id long, at long, n_tokens long, ids_crc32 long")
+    rows = _contents(spark, folder).mapInArrow(describe, "file string, doc_id long, at long, n_tokens long, ids_crc32 long")
     files = spark.read.parquet(f"{folder}/files").select("file", "start")
     return rows.join(files, "file").select("doc_id", (F.col("start") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
 
