@@ -36,8 +36,8 @@ from tokenizers import Tokenizer
 
 from peerlens.llm.common import whole_text
 
-#: Characters of text that go to one file, on average.
-FILE_CHARS = 1 << 24
+#: Bytes of text that go to one file, on average.
+FILE_BYTES = 1 << 24
 #: Distinct words whose ids a worker remembers, and how many are encoded as one string.
 REMEMBERED = 1 << 18
 TOGETHER = 100
@@ -190,19 +190,20 @@ class Encoder:
         """The ids of texts that are cut into pieces, each with a space in front but the first."""
         ends, coded = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
         pieces, index = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
-        new = [piece for piece in pieces if piece not in self.known]
-        self.known.update(zip(new, self._in_groups(new)))
+        parts = [*map(self.known.get, pieces)]
+        new = [k for k, ids in enumerate(parts) if ids is None]
+        for k, ids in zip(new, self._in_groups([pieces[k] for k in new])):
+            parts[k] = ids
         # No space stands before the first piece of a text.
         heads = self._whole([pieces[k] for k in index[ends[:-1]].tolist()])
         index[ends[:-1]] = len(pieces) + np.arange(len(heads))
-        parts = [*map(self.known.__getitem__, pieces), *(head.tobytes() for head in heads)]
+        # What comes first is mostly what comes often, so a full memory stays as it is.
+        self.known.update((pieces[k], parts[k]) for k in new[: max(0, REMEMBERED - len(self.known))])
+        parts += [head.tobytes() for head in heads]
         size = np.fromiter(map(len, parts), np.int64, len(parts)) // self.width
         start, n = (np.cumsum(size) - size)[index], size[index]
         last = np.cumsum(n)
         ids = np.frombuffer(b"".join(parts), f"<u{self.width}")[np.arange(last[-1]) + np.repeat(start - last + n, n)]
-        # What came first is mostly what comes often, so that is kept.
-        for piece in new[max(0, len(new) - max(0, len(self.known) - REMEMBERED)) :]:
-            del self.known[piece]
         cuts = np.r_[0, last[ends[1:] - 1]].tolist()
         return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
@@ -227,7 +228,7 @@ def id_width(largest: int) -> int:
     return 2 if largest < 1 << 16 else 4
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_chars: int = FILE_CHARS) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_bytes: int = FILE_BYTES) -> None:
     """Write the token ids of ``docs (doc_id, text)`` to ``folder``, in the order of ``doc_id``.
 
     ``end_id`` follows each document. A null or empty text has only that.
@@ -240,7 +241,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     width = id_width(max(end_id, *Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values()))
     shared = spark.sparkContext.broadcast(definition)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
@@ -263,7 +264,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             index = index_bytes(key[first], starts, np.add.reduceat(size, first), width)
             yield pa.RecordBatch.from_arrays([pa.array([index], pa.binary())], ["value"])
 
-    ordered = texts.repartitionByRange(max(1, -(-chars // file_chars)), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(max(1, -(-total // file_bytes)), "doc_id").sortWithinPartitions("doc_id", "text")
     rows = ordered.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
     end = end_id.to_bytes(width, "little").decode("latin-1")
     rows.write.options(encoding="ISO-8859-1", lineSep=end, maxRecordsPerFile=0).text(f"{folder}/ids")
@@ -312,7 +313,7 @@ def find_documents(keys: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, ids)`` of those of ``keys (doc_id)`` that are stored, each once.
 
     Every key goes to the one file that can hold it, found by the first key of
-    each file (8 bytes for ``FILE_CHARS`` characters of text), and is looked up there.
+    each file (8 bytes for ``FILE_BYTES`` of text), and is looked up there.
     """
     spark = keys.sparkSession
     files = spark.read.parquet(f"{folder}/files").orderBy("first_id").select("first_id", "file").toPandas()

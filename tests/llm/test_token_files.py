@@ -24,7 +24,7 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch, name, end_id):
     rows = [(7 * k - 20, text, "clash") for k, text in enumerate(TEXTS)]
     rows += [(1000, "one", "a"), (1000, "two", "b"), (None, "no key", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3)
-    TF.write_token_files(docs, scratch + "/x", file_of(name), end_id, file_chars=6000)
+    TF.write_token_files(docs, scratch + "/x", file_of(name), end_id, file_bytes=6000)
     tokenizer = Tokenizer.from_file(file_of(name))
     ids = lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
     expected = {doc: ids(text) for doc, text, _ in rows if doc is not None and doc != 1000}
