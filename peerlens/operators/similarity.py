@@ -10,11 +10,11 @@ Two shapes:
 
 * one query against every row as a projection with the query vector as a
   literal (:func:`cosine_scores`);
-* any number of queries, from one account to all (:func:`top_k_all`): a grid
-  of query and candidate stripes. Each task holds one stripe of queries,
-  streams its candidates past them in small blocks and keeps only the running
-  top-k; a per-query window merges the tasks. Work is quadratic by nature, but
-  no pair is emitted as a row, and the number of tasks grows with the queries.
+* any number of queries, from one account to all (:func:`top_k_all`). Each task
+  holds queries, streams candidates past them in small blocks and keeps only the
+  running top-k; a per-query window merges the tasks. A few queries are sent to
+  the candidates where they are; many make a grid of query and candidate
+  stripes. Work is quadratic by nature, but no pair is emitted as a row.
 """
 
 from __future__ import annotations
@@ -32,8 +32,12 @@ from peerlens.operators.features import squared_norm
 
 DEFAULT_K = 5
 
-# Query rows that a task of the exact search holds.
+# Query rows for which the exact search adds a task, and the most that one task holds.
 STRIPE_ROWS = 16_384
+HELD_ROWS = 1 << 19
+
+# Up to so many query rows are sent to all candidates (a few hundred KB), which saves shuffling those.
+SENT_ROWS = 1024
 
 # Rows of each side that are scored together.
 BLOCK_ROWS = 2048
@@ -204,30 +208,91 @@ def _best(matches: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ..
     return tuple(np.concatenate(part)[keep] for part in zip(*matches))
 
 
-def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, stripe_rows: int = STRIPE_ROWS,
-              query_accounts: DataFrame | None = None, candidates: DataFrame | None = None) -> DataFrame:
+class _BestMatches:
+    """The best matches of a fixed set of queries among the candidates seen so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.found, self.pending = [], 0
+
+    def add(self, account: np.ndarray, row: np.ndarray, vectors: np.ndarray) -> None:
+        for lo in range(0, len(self.ids), BLOCK_ROWS):
+            mine = slice(lo, lo + BLOCK_ROWS)
+            self.found.append(block_top_k(self.ids[mine], self.vectors[mine], account, row, vectors, self.k))
+            self.pending += len(self.found[-1][0])
+        if self.pending > 2 * self.k * len(self.ids):
+            self.found = [_best(self.found, self.k)]
+            self.pending = len(self.found[0][0])
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        if self.found:
+            yield _match_batch(*_best(self.found, self.k))
+
+
+def grid_of_stripes(queries: int, candidates: int, parallelism: int, stripe_rows: int = STRIPE_ROWS) -> tuple[int, int]:
+    """Into how many stripes to deal the queries and the candidates.
+
+    Every pair of stripes is a task, and each row is copied once for each
+    stripe of the other side. For a given number of tasks the copies are fewest
+    when the stripes of both sides are equally large. No task holds more than
+    ``HELD_ROWS`` queries.
+    """
+    tasks = max(parallelism, math.ceil(queries / stripe_rows))
+    across = max(1, round(math.sqrt(tasks * queries / max(candidates, 1))), math.ceil(queries / HELD_ROWS))
+    return across, max(1, math.ceil(tasks / across))
+
+
+def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K,
+              query_accounts: DataFrame | None = None, candidates: DataFrame | None = None,
+              stripe_rows: int = STRIPE_ROWS, sent_rows: int = SENT_ROWS) -> DataFrame:
     """Top-k look-alikes for every account (its row_no 1 vector) among all rows of other accounts.
 
     ``query_accounts`` (a DataFrame of ``account_id``) restricts the queries,
-    ``candidates`` (rows of ``vectors``) what they are compared with.
+    ``candidates`` (rows of ``vectors``) what they are compared with. Up to
+    ``sent_rows`` queries are sent to the candidates, which then stay where they are.
     """
     candidates = vectors if candidates is None else candidates
-    queries = vectors.where(F.col("row_no") == 1)
+    queries = vectors.where(F.col("row_no") == 1).select("account_id", "row_no", F.col(vector_col).alias("v"))
     if query_accounts is not None:
         queries = queries.join(query_accounts.select("account_id"), "account_id", "left_semi")
-    across = max(1, math.ceil(queries.count() / stripe_rows))
-    down = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / across)
+    compared = candidates.select("account_id", "row_no", F.col(vector_col).alias("v"))
+    n = queries.count()
+    if n <= sent_rows:
+        return _merge_top_k(_search_in_place(queries, compared, k), k)
+    grid = grid_of_stripes(n, candidates.count(), vectors.sparkSession.sparkContext.defaultParallelism, stripe_rows)
+    return _merge_top_k(_search_on_grid(queries, compared, *grid, k), k)
+
+
+def _search_in_place(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Matches of few queries: each task compares its candidates with all of them."""
+    rows = sorted((int(r["account_id"]), [float(x) for x in r["v"]]) for r in queries.collect())
+    ids, vecs = np.array([r[0] for r in rows], dtype=np.int64), np.array([r[1] for r in rows], dtype=np.float64)
+    shared = candidates.sparkSession.sparkContext.broadcast((ids, vecs))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _BestMatches(*shared.value, k)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                block = batch.slice(at, BLOCK_ROWS)
+                best.add(block.column(0).to_numpy(), block.column(1).to_numpy().astype(np.int32), _vectors(block.column(2)))
+        yield from best.batches()
+
+    return candidates.mapInArrow(score, MATCH_SCHEMA)
+
+
+def _search_on_grid(queries: DataFrame, candidates: DataFrame, across: int, down: int, k: int) -> DataFrame:
+    """Matches of many queries: each pair of stripes is one task."""
 
     def dealt(rows: DataFrame, is_candidate: bool) -> DataFrame:
         """Each row once for every cell of the grid that needs it."""
         own = F.pmod(F.xxhash64("account_id", "row_no"), F.lit(down if is_candidate else across))
         others = F.explode(F.sequence(F.lit(0), F.lit((across if is_candidate else down) - 1)))
-        placed = rows.select("account_id", "row_no", F.col(vector_col).alias("v"), own.alias("own"), others.alias("other"))
+        placed = rows.select("account_id", "row_no", "v", own.alias("own"), others.alias("other"))
         cell = F.col("other") * down + F.col("own") if is_candidate else F.col("own") * down + F.col("other")
         return placed.select(cell.cast("int").alias("cell"), F.lit(is_candidate).alias("is_candidate"), "account_id", "row_no", "v")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, held, best, pending = [], [], [], 0
+        ids, held, best = [], [], None
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 block = batch.slice(at, BLOCK_ROWS)
@@ -238,23 +303,14 @@ def top_k_all(vectors: DataFrame, vector_col: str, k: int = DEFAULT_K, stripe_ro
                 if not candidate.all():
                     ids.append(account[~candidate])
                     held.append(vecs[~candidate])
-                if not ids or not candidate.any():
-                    continue
-                if len(ids) > 1:
-                    ids, held = [np.concatenate(ids)], [np.vstack(held)]
-                for lo in range(0, len(ids[0]), BLOCK_ROWS):
-                    mine = slice(lo, lo + BLOCK_ROWS)
-                    best.append(block_top_k(ids[0][mine], held[0][mine], account[candidate], row[candidate], vecs[candidate], k))
-                    pending += len(best[-1][0])
-                if pending > 4 * k * len(ids[0]):
-                    best = [_best(best, k)]
-                    pending = len(best[0][0])
+                if ids and candidate.any():
+                    best = best or _BestMatches(np.concatenate(ids), np.vstack(held), k)
+                    best.add(account[candidate], row[candidate], vecs[candidate])
         if best:
-            yield _match_batch(*_best(best, k))
+            yield from best.batches()
 
     grid = dealt(queries, False).union(dealt(candidates, True)).repartitionById(across * down, "cell")
-    matches = grid.sortWithinPartitions("is_candidate").mapInArrow(score, MATCH_SCHEMA)
-    return _merge_top_k(matches, k)
+    return grid.sortWithinPartitions("is_candidate").mapInArrow(score, MATCH_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -1,13 +1,13 @@
 """Spark jobs around the autoencoder: split, train, score, encode.
 
-Training uses local SGD with parameter averaging: the training rows are
-hashed into shards of bounded size and written once; every epoch is one
-Spark job in which each task trains its shard(s) for one pass from the same
-broadcast weights and Adam moments, and the shards' states are averaged by
-row count with a distributed aggregate. Only the model (about 26 thousand
-parameters and their moments) ever reaches the driver. One shard reproduces
-plain mini-batch Adam exactly. The shard count depends on the row count
-and the settings, never on the cluster, so a seed reproduces a run.
+Training uses local SGD with parameter averaging: the training rows are hashed
+into a fixed number of shards, which are placed once and kept; every epoch is
+one Spark job in which each task sorts its shard anew, trains it for one pass
+from the same broadcast weights and Adam moments, and the shards' states are
+averaged by row count with a distributed aggregate. Only the model (about 26
+thousand parameters and their moments) ever reaches the driver. One shard
+reproduces plain mini-batch Adam exactly. The shard count is a setting and
+never depends on the cluster, so a seed reproduces a run.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,24 +121,21 @@ def training_rows(features: DataFrame, settings: TrainSettings) -> tuple[DataFra
     return rows.where(~F.col("is_val")), rows.where("is_val"), shards
 
 
-def _epoch_job(train: DataFrame | None, val: DataFrame | None, packed: np.ndarray, shapes: list[tuple[int, ...]],
+def _epoch_job(rows: DataFrame, training: bool, packed: np.ndarray, shapes: list[tuple[int, ...]],
                t: int, epoch: int, settings: TrainSettings):
-    """One distributed job: train every shard one epoch from ``packed`` and/or validate ``packed``.
+    """One distributed job: validate ``packed`` and, if ``training``, train every shard one epoch from there.
 
-    Training tasks emit their shard's weights and moments (times its row
-    count) in chunks plus a header; validation tasks emit their loss sums
-    for the incoming weights. One aggregate combines everything, so the job
+    ``rows`` are placed by shard. Training tasks emit their shard's weights and
+    moments (times its row count) in chunks plus a header; all tasks emit their
+    loss sums over the validation rows. One aggregate combines everything, so the job
     runs once. Returns (averaged state or None, steps, train loss, val loss).
     """
-    parts = [side for side in (train, val) if side is not None]
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     spark = rows.sparkSession
     bstate = spark.sparkContext.broadcast(packed)
     seed, batch_size, adam = settings.seed, settings.batch_size, settings.adam
     out_schema = pa.schema([("chunk", pa.int32()), ("pos", pa.int32()), ("value", pa.float64())])
-    placed = rows.repartitionById(settings.shards, "shard").sortWithinPartitions(
-        F.xxhash64(F.lit(seed), F.lit(epoch), "account_id", "row_no"), "account_id", "row_no"
-    )
+    order = F.xxhash64(F.lit(seed), F.lit(epoch), "account_id", "row_no")
+    mixed = (rows if training else rows.where("is_val")).sortWithinPartitions(order, "account_id", "row_no")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = bstate.value
@@ -173,13 +171,13 @@ def _epoch_job(train: DataFrame | None, val: DataFrame | None, packed: np.ndarra
                  "value": np.concatenate([[float(seen), train_loss, float(steps)], flat])},
                 schema=out_schema)
 
-    out = placed.mapInArrow(run, "chunk int, pos int, value double")
+    out = mixed.mapInArrow(run, "chunk int, pos int, value double")
     combined = out.groupBy("chunk", "pos").agg(F.sum("value").alias("total"), F.max("value").alias("top"))
     pdf = combined.toPandas()
     bstate.unpersist()
     val_rows = pdf[pdf["chunk"] == -2].set_index("pos")["total"]
     val_loss = float(val_rows[0] / val_rows[1]) if len(val_rows) == 2 and val_rows[1] else None
-    if train is None:
+    if not training:
         return None, 0, None, val_loss
     head = pdf[pdf["chunk"] == -1].set_index("pos")
     total_rows = float(head.loc[0, "total"])
@@ -226,13 +224,21 @@ def train_autoencoder(train: DataFrame, val: DataFrame, width: int, shards: int,
                       settings: TrainSettings = TrainSettings()) -> TrainingResult:
     """Train with early stopping; returns the best epoch's weights and the per-epoch history.
 
-    ``train`` and ``val`` should be stored (written) tables so that every
-    epoch re-reads them rather than recomputing their lineage. Each epoch is one
-    job, whatever the size of the data: every shard streams its rows through
-    Adam in a new order, starting from the same weights, and the results are
-    averaged by row count. The job of epoch e also validates the weights of
-    epoch e - 1.
+    ``train`` and ``val`` are shuffled once, into their shards, which stay on
+    the executors. They should be stored tables, so that a lost shard is read
+    again rather than computed. Each epoch is one job, whatever the size of the
+    data: every shard streams its rows through Adam in a new order, starting
+    from the same weights, and the results are averaged by row count. The job of
+    epoch e also validates the weights of epoch e - 1.
     """
+    placed = train.unionByName(val).repartitionById(settings.shards, "shard").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _train_placed(placed, width, shards, settings)
+    finally:
+        placed.unpersist()
+
+
+def _train_placed(rows: DataFrame, width: int, shards: int, settings: TrainSettings) -> TrainingResult:
     params = AE.init_params(width, settings.seed)
     shapes = [p.shape for p in params]
     n = sum(p.size for p in params)
@@ -244,7 +250,7 @@ def train_autoencoder(train: DataFrame, val: DataFrame, width: int, shards: int,
     for epoch in range(1, settings.max_epochs + 2):
         training = epoch <= settings.max_epochs
         new_state, steps, train_loss, val_loss = _epoch_job(
-            train if training else None, val if epoch > 1 else None, state, shapes, t, epoch, settings
+            rows, training, state, shapes, t, epoch, settings
         )
         if epoch > 1:
             done = epoch - 1

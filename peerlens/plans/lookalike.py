@@ -24,17 +24,18 @@ from peerlens.operators import features as FE
 from peerlens.operators import similarity as SIM
 from peerlens.operators import training as TR
 from peerlens.plans.profile import PROFILE_COLUMNS, ProfileOptions, profile_rows
-from peerlens.sources.store import TableStore, artifact_root, digest, files_fingerprint
+from peerlens.sources.store import TableStore, artifact_root, digest, files_fingerprint, rows_fingerprint
 from peerlens.sources.tables import TABLE_NAMES, Sources, table_path
 
 def _code_version() -> str:
-    """A hash of this package's source files: changed code never reuses artifacts built by old code."""
+    """A hash of the source files that the artifacts depend on: changed code never reuses what old code built."""
     import hashlib
     import pathlib
 
     root = pathlib.Path(__file__).resolve().parent.parent
     h = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
+    parts = ("functions", "operators", "plans", "sources")
+    for path in sorted(path for part in parts for path in (root / part).rglob("*.py")):
         h.update(str(path.relative_to(root)).encode())
         h.update(path.read_bytes())
     return h.hexdigest()[:16]
@@ -70,6 +71,12 @@ class LookalikeJob:
         root = store_root or f"{artifact_root(spark)}/lookalike-{digest(base_dir)[:16]}"
         return cls(spark, sources, fingerprint, root, options, train_settings)
 
+    @classmethod
+    def from_sources(cls, spark: SparkSession, sources: Sources, store_root: str, options: ProfileOptions = ProfileOptions(),
+                     train_settings: TR.TrainSettings = TR.TrainSettings()) -> "LookalikeJob":
+        """A job over tables from anywhere, such as a database. All their rows are read once to see whether the store is current."""
+        return cls(spark, sources, rows_fingerprint(sources.as_dict()), store_root, options, train_settings)
+
     @cached_property
     def store(self) -> TableStore:
         return TableStore(self.spark, self.store_root)

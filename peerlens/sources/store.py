@@ -20,6 +20,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,15 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest("files", row["n"], row["h"])
 
 
+def rows_fingerprint(tables: dict[str, DataFrame]) -> str:
+    """Fingerprint of tables from the number and the hashes of their rows, whatever their order and wherever they are stored."""
+    sums = [
+        df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("h")).select(F.lit(name).alias("name"), "n", "h")
+        for name, df in tables.items()
+    ]
+    return digest("rows", *sorted((r["name"], r["n"], str(r["h"])) for r in reduce(DataFrame.union, sums).collect()))
+
+
 def newest_marker(spark: SparkSession, folder: str) -> dict | None:
     """The newest committed marker under ``folder``, or None.
 

@@ -53,7 +53,7 @@ def test_queries_and_all_match_brute_force(spark, seed):
     df = frame(spark, ids, rows, vecs)
     expect = brute_force(ids, rows, vecs, sorted(set(ids)), 5)
     many = SIM.top_k_for_queries(df, "v", [1, 2, 7, 999], 5).collect()
-    all_rows = SIM.top_k_all(df, "v", 5, stripe_rows=16).collect()
+    all_rows = SIM.top_k_all(df, "v", 5, stripe_rows=16, sent_rows=0).collect()
     for got in (many, all_rows):
         by_q = {}
         for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
@@ -107,7 +107,7 @@ def test_approximate_search_recall_and_exact_scores(spark):
         rows.append(1)
         vecs.append(centers[a % 12] + 0.05 * rng.normal(size=6) if a % 9 else np.ones(6))
     df = frame(spark, ids, rows, vecs)
-    exact = SIM.top_k_all(df, "v", 5, stripe_rows=64).toPandas()
+    exact = SIM.top_k_all(df, "v", 5, stripe_rows=64, sent_rows=0).toPandas()
     approx = SIM.top_k_all_approx(df, "v", 5, tables=4, block_rows=32).toPandas()
     fifth = exact.groupby("query_id").similarity_score.min()
     truth = set(zip(exact.query_id, exact.account_id, exact.row_no))
@@ -130,7 +130,7 @@ def test_the_size_of_stripes_and_blocks_does_not_matter(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
         for stripe_rows in (1000, 7):
-            assert sorted(tuple(r) for r in SIM.top_k_all(df, "v", 5, stripe_rows=stripe_rows).collect()) == whole
+            assert sorted(tuple(r) for r in SIM.top_k_all(df, "v", 5, stripe_rows=stripe_rows, sent_rows=0).collect()) == whole
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     listed = [1, 2, 3, 31337, 1]
@@ -140,3 +140,22 @@ def test_the_size_of_stripes_and_blocks_does_not_matter(spark):
 def test_an_empty_query_list_finds_nothing(spark):
     ids, rows, vecs = make_rows(4, n=10)
     assert SIM.top_k_for_queries(frame(spark, ids, rows, vecs), "v", [], 5).count() == 0
+
+
+def test_copies_grow_with_the_root_of_the_rows():
+    for rows in (10**5, 10**6, 12 * 10**6, 10**8):
+        across, down = SIM.grid_of_stripes(rows, rows, 8)
+        assert across * down >= rows / SIM.STRIPE_ROWS and rows / across <= SIM.HELD_ROWS
+    across, down = SIM.grid_of_stripes(12 * 10**6, 12 * 10**6, 8)
+    assert across + down < 60 and SIM.grid_of_stripes(6 * 10**6, 6 * 10**6, 8)[0] > across / 1.6
+    assert SIM.grid_of_stripes(2000, 10**6, 8) == (1, 8)
+
+
+def test_few_queries_leave_the_candidates_in_place(spark):
+    rows = [(i, 1, [float(i % 7), 1.0, float(i % 11)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "account_id long, row_no int, v array<double>")
+    found = SIM.top_k_for_queries(df, "v", [5, 17, 999])
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in line]
+    assert exchanges and all("query_id" in line for line in exchanges)
+    grid = SIM.top_k_all(df, "v", query_accounts=spark.createDataFrame([(5,), (17,)], "account_id long"), sent_rows=0)
+    assert sorted(found.collect()) == sorted(grid.collect()) and found.count() == 10

@@ -104,3 +104,37 @@ def test_only_the_newest_complete_marker_counts(spark, scratch):
             out.write(text)
     os.makedirs(f"{scratch}/{MARKER}-04/_temporary")
     assert newest_marker(spark, scratch) == {"seq": "02"}
+
+
+def test_any_source_is_reused_while_its_rows_are_the_same(spark, scratch):
+    from dataclasses import replace
+
+    from peerlens.sources.tables import Sources
+
+    fast = TR.TrainSettings(max_epochs=2)
+    read = Sources.from_parquet(spark, data_dir("sf0.001"))
+    first = LookalikeJob.from_sources(spark, read, scratch, train_settings=fast)
+    ids = [r[0] for r in first.profile().select("account_id").distinct().orderBy("account_id").limit(3).collect()]
+    found = sorted(tuple(r) for r in first.recommend(ids).collect())
+    assert found
+    moved = replace(read, invitations=read.invitations.repartition(5), kits=read.kits.orderBy("kit_name"))
+    again = LookalikeJob.from_sources(spark, moved, scratch, train_settings=fast)
+    assert sorted(tuple(r) for r in again.recommend(ids).collect()) == found
+    for name in (f"profile-{first._opt}", f"model-{first._opt}", f"embeddings-{first._opt}"):
+        assert again.store.marker(name) == first.store.marker(name)
+    # A repeated row is another table, though it adds nothing new.
+    twice = replace(read, invitations=read.invitations.union(read.invitations.limit(1)))
+    assert LookalikeJob.from_sources(spark, twice, scratch).source_fingerprint != first.source_fingerprint
+
+
+def test_stored_weights_give_equal_codes_in_a_new_store(spark, scratch):
+    from peerlens.sources.store import TableStore
+
+    job = LookalikeJob.from_parquet(spark, data_dir("sf0.001"), store_root=scratch, train_settings=TR.TrainSettings(max_epochs=2))
+    params, features = job.model(), job.features()
+    store = TableStore(spark, scratch)
+    stored = TR.params_from_frame(store.load(f"model-{job._opt}", job.model_fingerprint))
+    assert len(stored) == len(params) and all((a == b).all() for a, b in zip(stored, params))
+    codes = lambda weights: {(r["account_id"], r["row_no"]): r["code"] for r in TR.encode_rows(features, weights).collect()}
+    assert codes(stored) == codes(params)
+    assert store.load(f"model-{job._opt}", "another fingerprint") is None

@@ -84,3 +84,43 @@ def test_flat_update_equals_per_tensor_adam():
     for a, b in zip(res.params, ref_p):
         assert np.allclose(a, b, rtol=1e-12, atol=1e-14)
     assert res.state.t == ref_s.t == 3
+
+
+def test_an_epoch_shuffles_no_rows(spark, monkeypatch):
+    df, x = _feature_frame(spark)
+    settings = TR.TrainSettings(max_epochs=2)
+    plans, job = [], TR._epoch_job
+
+    def watched(rows, *args):
+        plans.append(rows.sortWithinPartitions("account_id")._jdf.queryExecution().executedPlan().toString())
+        return job(rows, *args)
+
+    monkeypatch.setattr(TR, "_epoch_job", watched)
+    train, val, shards = TR.training_rows(df, settings)
+    TR.train_autoencoder(train, val, x.shape[1], shards, settings)
+    assert len(plans) == 3
+    for plan in plans:
+        assert "InMemoryTableScan" in plan and "Exchange" not in plan.split("InMemoryRelation")[0]
+
+
+def test_split_takes_its_share_whatever_the_partitions(spark):
+    accounts = spark.range(20_000).selectExpr("id as account_id", "1 as row_no")
+    split = TR.train_val_split(accounts.union(accounts.limit(50)))
+    sides = {r["account_id"]: r["is_validation"] for r in split.collect()}
+    assert len(sides) == 20_000 and 0.19 < sum(sides.values()) / len(sides) < 0.21
+    assert {r["account_id"]: r["is_validation"] for r in TR.train_val_split(accounts.repartition(7)).collect()} == sides
+    assert {r["account_id"]: r["is_validation"] for r in TR.train_val_split(accounts, seed=43).collect()} != sides
+    with pytest.raises(ValueError, match="side empty"):
+        TR.train_val_split(accounts.limit(1))
+
+
+def test_reconstruction_is_a_plain_forward_pass(spark):
+    df, x = _feature_frame(spark, n=40)
+    params = AE.init_params(x.shape[1], 5)
+    hidden = x
+    for k in range(0, len(params), 2):
+        hidden = hidden @ params[k].T + params[k + 1]
+        if k not in (4, len(params) - 2):
+            hidden = np.maximum(hidden, 0)
+    for row in TR.reconstruct_rows(df.repartition(3), params).collect():
+        assert np.allclose(row["decoded"], hidden[row["account_id"] - 1], rtol=1e-10, atol=1e-12)
