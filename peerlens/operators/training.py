@@ -27,6 +27,10 @@ from peerlens.operators import autoencoder as AE
 
 SPLIT_BUCKETS = 1 << 20
 
+# Weights and moments are averaged in blocks of so many values; the losses have a number of their own.
+STATE_BLOCK = 4096
+LOSSES = -1
+
 
 @dataclass(frozen=True)
 class TrainSettings:
@@ -126,14 +130,13 @@ def _epoch_job(rows: DataFrame, training: bool, packed: np.ndarray, shapes: list
     """One distributed job: validate ``packed`` and, if ``training``, train every shard one epoch from there.
 
     ``rows`` are placed by shard. Training tasks emit their shard's weights and
-    moments (times its row count) in chunks plus a header; all tasks emit their
-    loss sums over the validation rows. One aggregate combines everything, so the job
+    moments (times its row count) in blocks; all tasks emit their loss sums. One aggregate combines everything, so the job
     runs once. Returns (averaged state or None, steps, train loss, val loss).
     """
     spark = rows.sparkSession
     bstate = spark.sparkContext.broadcast(packed)
     seed, batch_size, adam = settings.seed, settings.batch_size, settings.adam
-    out_schema = pa.schema([("chunk", pa.int32()), ("pos", pa.int32()), ("value", pa.float64())])
+    out_schema = pa.schema([("block", pa.int32()), ("shard", pa.int32()), ("steps", pa.int32()), ("sums", pa.list_(pa.float64()))])
     order = F.xxhash64(F.lit(seed), F.lit(epoch), "account_id", "row_no")
     mixed = (rows if training else rows.where("is_val")).sortWithinPartitions(order, "account_id", "row_no")
 
@@ -151,7 +154,8 @@ def _epoch_job(rows: DataFrame, training: bool, packed: np.ndarray, shapes: list
             x = _matrix(b.column(b.schema.get_field_index("features")))
             is_val = b.column(b.schema.get_field_index("is_val")).to_numpy(zero_copy_only=False).astype(bool)
             if rng is None:
-                rng = np.random.default_rng([seed, epoch, b.column(b.schema.get_field_index("shard"))[0].as_py()])
+                shard = b.column(b.schema.get_field_index("shard"))[0].as_py()
+                rng = np.random.default_rng([seed, epoch, shard])
             if is_val.any():
                 _, decoded, _ = AE.forward(given, x[is_val], None)
                 val_loss += float(AE.smooth_l1(decoded, x[is_val]).sum())
@@ -160,32 +164,29 @@ def _epoch_job(rows: DataFrame, training: bool, packed: np.ndarray, shapes: list
                 res = AE.train_shard(params, adam_state, x[~is_val], batch_size, rng, adam)
                 params, adam_state = res.params, res.state
                 seen, train_loss, steps = seen + res.rows, train_loss + res.weighted_loss, steps + res.steps
-        if val_values:
-            yield pa.RecordBatch.from_pydict(
-                {"chunk": [-2, -2], "pos": [0, 1], "value": [val_loss, float(val_values)]}, schema=out_schema)
+        if rng is None:
+            return
+        blocks, sums = [LOSSES], [np.array([val_loss, float(val_values), train_loss, float(seen)])]
         if seen:
             flat = np.concatenate([AE.flatten(params), AE.flatten(adam_state.m), AE.flatten(adam_state.v)]) * seen
-            yield pa.RecordBatch.from_pydict(
-                {"chunk": np.concatenate([np.full(3, -1), np.zeros(flat.size)]).astype(np.int32),
-                 "pos": np.concatenate([np.arange(3), np.arange(flat.size)]).astype(np.int32),
-                 "value": np.concatenate([[float(seen), train_loss, float(steps)], flat])},
-                schema=out_schema)
-
-    out = mixed.mapInArrow(run, "chunk int, pos int, value double")
-    combined = out.groupBy("chunk", "pos").agg(F.sum("value").alias("total"), F.max("value").alias("top"))
-    pdf = combined.toPandas()
+            sums += np.split(flat, range(STATE_BLOCK, flat.size, STATE_BLOCK))
+            blocks += range(len(sums) - 1)
+        yield pa.RecordBatch.from_pydict(
+            {"block": blocks, "shard": [shard] * len(blocks), "steps": [steps] * len(blocks), "sums": sums}, schema=out_schema)
+
+    out = mixed.mapInArrow(run, "block int, shard int, steps int, sums array<double>")
+    # Added up in the order of the shards, so that a rerun gives the same weights.
+    by_shard = F.transform(F.array_sort(F.collect_list(F.struct("shard", "sums"))), lambda part: part["sums"])
+    total = F.aggregate(F.slice("parts", 2, 1 << 30), F.get("parts", F.lit(0)), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    found = out.groupBy("block").agg(by_shard.alias("parts"), F.max("steps").alias("steps")).select("block", "steps", total.alias("sums"))
+    combined = {row.block: row for row in found.toPandas().itertuples()}
     bstate.unpersist()
-    val_rows = pdf[pdf["chunk"] == -2].set_index("pos")["total"]
-    val_loss = float(val_rows[0] / val_rows[1]) if len(val_rows) == 2 and val_rows[1] else None
+    val_loss, val_values, train_loss, seen = combined[LOSSES].sums
+    val_loss = float(val_loss / val_values) if val_values else None
     if not training:
         return None, 0, None, val_loss
-    head = pdf[pdf["chunk"] == -1].set_index("pos")
-    total_rows = float(head.loc[0, "total"])
-    steps = int(head.loc[2, "top"])
-    body = pdf[pdf["chunk"] == 0]
-    flat = np.zeros(packed.size)
-    flat[body["pos"].to_numpy()] = body["total"].to_numpy()
-    return flat / total_rows, steps, float(head.loc[1, "total"]) / total_rows, val_loss
+    flat = np.concatenate([combined[k].sums for k in range(len(combined) - 1)])
+    return flat / seen, int(combined[LOSSES].steps), float(train_loss / seen), val_loss
 
 
 def _loss_job(rows: DataFrame, params: list[np.ndarray]) -> tuple[float, int, int]:
