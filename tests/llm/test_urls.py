@@ -1,5 +1,8 @@
 """URL parts, listed rules and rules mined from what those cover."""
 
+import random
+from itertools import combinations, product
+
 from peerlens.llm import urls
 from peerlens.llm.queries import URL_RULES
 
@@ -45,3 +48,32 @@ def test_a_rare_host_is_judged_by_its_own_urls_in_a_large_table(spark):
     rules = [("block", "bad.xx", "/"), ("allow", "good.xx", "/")]
     judged = urls.judge_urls(spark.createDataFrame([(u,) for u in pages], "url string"), rules)
     assert judged.where("url = 'http://rare.yy/z'").first().verdict == "block"
+
+
+def test_deep_paths_that_urls_have_in_common(spark):
+    deep = "/".join(f"s{chr(97 + k % 26)}{'x' * (k // 26)}" for k in range(30))
+    pages = [f"http://a{i}.bad.xx/{deep}/{chr(97 + i)}q" for i in range(6)] + ["http://b.good.xx/other"] * 6 + ["http://c.yy/z/sd", "http://c.yy/z"]
+    judged = urls.judge_urls(spark.createDataFrame([(u,) for u in pages], "url string"), [("block", "bad.xx", "/"), ("allow", "good.xx", "/")])
+    found = {r.url: r.verdict for r in judged.collect()}
+    assert found["http://c.yy/z/sd"] == "block" and found["http://c.yy/z"] == "allow"
+
+
+def test_mined_rules_are_all_shortest_combinations(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(60):
+        tokens = [t for t in "abcdefg" if rng.random() < 0.5]
+        tokens += ["h", "i"] if "a" in tokens else []
+        rows.append((f"u{k}", tokens, "block" if {"a", "b"} <= {*tokens} or "g" in tokens and rng.random() < 0.95 else "allow"))
+    good = {}
+    for size in range(1, 8):
+        for combination in combinations("abcdefghi", size):
+            says = [verdict for _, tokens, verdict in rows if {*combination} <= {*tokens}]
+            for verdict in ("allow", "block"):
+                n = says.count(verdict)
+                shorter = any((less, verdict) in good for less in combinations(combination, size - 1))
+                if n >= 5 and n >= 0.9 * len(says):
+                    good[combination, verdict] = shorter
+    expected = {key for key, shorter in good.items() if not shorter}
+    mined = urls.mine_rules(spark.createDataFrame(rows, "url string, tokens array<string>, verdict string")).collect()
+    assert {(tuple(sorted(c)), r.verdict) for r in mined for c in product(*r.needs)} == expected
