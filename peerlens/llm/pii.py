@@ -7,8 +7,9 @@ where others write a card number. The words in front of the seeds become
 lexical patterns, and patterns and the identifiers that follow them form a
 graph. A pattern is as good as the share of its identifiers that are believed
 to be of its kind; an identifier is believed as much as its patterns are. A
-few rounds spread the belief, and the patterns that end with a high one find
-further identifiers.
+few rounds spread the belief. Identifiers that only stand after good patterns are
+then trusted like seeds and bring up further patterns in the next generation.
+The patterns that end with a high belief find further identifiers.
 
 Everything runs as built-in column functions. The chosen patterns stay in a
 table, which is joined to the words in front of possible identifiers, so there
@@ -17,6 +18,8 @@ may be any number of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +34,15 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A word without digits, then a token with one or with an at sign.
-CONTEXT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]{1,40}+[\x20\x09]++[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+CONTEXT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]++[\x20\x09]++[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: The same before a checked match, up to where that starts.
+LEAD = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D0-9@]++)[\x20\x09]++([^\x20\x09-\x0D0-9@]*+)$"
 MIN_SEEDS = 5
 MIN_BELIEF = 0.8
 ROUNDS = 3
+GENERATIONS = 2
+#: Numbers that are added up together.
+BLOCK = 128
 #: An identifier without a checked format is believed this much as its patterns are, so belief fades away from the seeds.
 FADING = 0.5
 
@@ -53,23 +61,40 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum of all numbers of a non-empty array up to each one. Sums of whole blocks keep long arrays from taking quadratic time."""
+    add = lambda a, b: a + b
+    total = lambda part: F.aggregate(part, F.lit(0), add)
+    blocks = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / BLOCK).cast("int"))
+    of_blocks = F.transform(blocks, lambda k: total(F.slice(numbers, k * BLOCK + 1, F.lit(BLOCK))))
+    before = _with(of_blocks, lambda sums: F.transform(sums, lambda _, k: total(F.slice(sums, F.lit(1), k))))
+    start = lambda i: i - i % BLOCK
+    return _with(before, lambda offsets: F.transform(
+        numbers, lambda _, i: F.get(offsets, (start(i) / BLOCK).cast("int")) + total(F.slice(numbers, start(i) + 1, i % BLOCK + 1))
+    ))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as ``array<struct<value, start, end>>``, counted in characters.
+    """Leftmost non-overlapping matches as ``array<struct<before, value, start, end>>``, counted in characters.
 
-    The pieces between the matches tell where each one starts.
+    ``before`` is the text between a match and the previous one; these pieces tell where each match starts.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<value:string,start:int,end:int>>")
-
-    def add(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + F.length(piece["before"])
-        end = start + F.length(piece["value"])
-        one = F.struct(piece["value"].alias("value"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(so_far["all"], F.array(one)).alias("all"))
+    def placed(found: Column) -> Column:
+        pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("before"), found.alias("value"))
+        return _with(pieces, lambda parts: _with(
+            F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["value"])),
+            lambda sizes: F.zip_with(parts, _running_sums(sizes), lambda p, end: F.struct(
+                p["before"].alias("before"), p["value"].alias("value"), (end - F.length(p["value"])).alias("start"), end.alias("end")
+            )),
+        ))
 
-    pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("before"), found.alias("value"))
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("all")), add, lambda done: done["all"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+    none = F.array().cast("array<struct<before:string,value:string,start:int,end:int>>")
+    return F.when(text.rlike(pattern), _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(none)
 
 
 def _valid(text: Column, kind: str) -> Column:
@@ -93,56 +118,72 @@ def _listed(spans: Column) -> Column:
     )
 
 
-def _followers(text: Column) -> Column:
-    """Possible identifiers after a word, as ``array<struct<word, token, start, end>>``; the places leave out punctuation around."""
-    part = lambda m, pattern, group=0: F.regexp_extract(m["value"], pattern, group)
-    return F.transform(
-        _matches(text, CONTEXT),
-        lambda m: F.struct(
-            F.lower(part(m, r"^[^\x20\x09]+")).alias("word"),
-            part(m, r"[\x20\x09]([^\x20\x09]+)$", 1).alias("token"),
-            (m["start"] + F.length(part(m, r"^[^\x20\x09]+[\x20\x09]+[(\[\"'<]*"))).alias("start"),
-            (m["end"] - F.length(part(m, r"[.,;:!?)\]\"'>]*$"))).alias("end"),
-        ),
-    )
-
+def _instances(text: Column) -> Column:
+    """What stands after a word and may identify someone: ``array<struct<at, kind_no, word, token, start, end>>``.
 
-def context_table(docs: DataFrame) -> DataFrame:
-    """``(pattern, kind)``: lower-case words after which an identifier of that kind is expected."""
+    ``at`` is where it starts, with punctuation. Checked matches have their
+    ``kind_no``, the others the number of kinds; their places leave out punctuation around.
+    """
+    part = lambda value, pattern, group=0: F.regexp_extract(value, pattern, group)
+
+    def row(at: Column, kind_no: int, word: Column, token: Column, start: Column, end: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(kind_no).alias("kind_no"), F.lower(word).alias("word"), token.alias("token"),
+                        start.alias("start"), end.alias("end"))
+
+    def checked(kind_no: int, kind: str) -> Column:
+        led = F.filter(_valid(text, kind), lambda m: m["before"].rlike(LEAD))
+        return F.transform(led, lambda m: row(
+            m["start"] - F.length(part(m["before"], LEAD, 2)), kind_no, part(m["before"], LEAD, 1), m["value"], m["start"], m["end"]
+        ))
+
+    others = F.transform(_matches(text, CONTEXT), lambda m: row(
+        m["start"] + F.length(part(m["value"], r"^[^\x20\x09]+[\x20\x09]+")), len(FORMATS), part(m["value"], r"^[^\x20\x09]+"),
+        part(m["value"], r"[\x20\x09]([^\x20\x09]+)$", 1),
+        m["start"] + F.length(part(m["value"], r"^[^\x20\x09]+[\x20\x09]+[(\[\"'<]*")),
+        m["end"] - F.length(part(m["value"], r"[.,;:!?)\]\"'>]*$")),
+    ))
+    # Of those that start at the same place the checked one comes first and counts.
+    return _with(F.array_sort(F.concat(*[checked(k, kind) for k, kind in enumerate(FORMATS)], others)), lambda rows: F.filter(
+        rows, lambda m, i: (i == 0) | (F.get(rows, i - 1)["at"] != m["at"])
+    ))
+
+
+def _seen(docs: DataFrame) -> DataFrame:
+    """The instances of all texts, one per row, each with the digest of its text."""
+    # The arrays are complete before they are unfolded, so a text is searched once and not for every instance.
     text = whole_text("text")
-    named = lambda m, kind: F.named_struct(
-        F.lit("kind"), F.lit(kind), F.lit("value"), m["value"], F.lit("start"), m["start"], F.lit("end"), m["end"]
-    )
-    checked = [F.transform(_valid(text, kind), lambda m: named(m, kind)) for kind in FORMATS]
-    met = docs.select(F.concat(*checked).alias("checked"), F.explode(_followers(text)).alias("met"))
-    inside = lambda c: (c["start"] < F.col("met.end")) & (F.col("met.start") < c["end"])
-    graph = saved(
-        met.withColumn("seed", F.get(F.filter("checked", inside), F.lit(0)))
-        .select(
-            F.col("met.word").alias("pattern"),
-            F.coalesce("seed.value", "met.token").alias("token"),
-            F.col("seed.kind").alias("seed"),
-        )
-        .groupBy("pattern", "token", "seed")
-        .count()
-    )
-    support = graph.where("seed is not null").groupBy("pattern", "seed").agg(F.sum("count").alias("support"))
-    patterns = support.where(F.col("support") >= MIN_SEEDS)
-    edges = saved(
-        graph.withColumnRenamed("seed", "known").join(patterns.select("pattern", F.col("seed").alias("kind")), "pattern")
-    )
-    sure = F.when(F.col("known").isNotNull(), (F.col("known") == F.col("kind")).cast("double"))
-    belief = edges.select("pattern", "kind", "token", sure.alias("sure"), F.coalesce(sure, F.lit(0.0)).alias("belief"))
-    for _ in range(ROUNDS):
-        good = belief.groupBy("pattern", "kind").agg(F.avg("belief").alias("good"))
-        heard = belief.join(good, ["pattern", "kind"]).groupBy("token", "kind").agg(F.avg("good").alias("heard"))
-        belief = belief.join(heard, ["token", "kind"]).select(
-            "pattern", "kind", "token", "sure", F.coalesce("sure", FADING * F.col("heard")).alias("belief")
-        )
+    whole = docs.select(F.sha2(text, 256).alias("__text"), _instances(text).alias("instances"))
+    return saved(whole.select("__text", F.explode("instances").alias("met")).select("__text", "met.*"))
+
+
+def _contexts(seen: DataFrame) -> DataFrame:
+    kinds = F.array(*map(F.lit, FORMATS))
+    graph = saved(seen.groupBy(F.col("word").alias("pattern"), "token", F.get(kinds, F.col("kind_no")).alias("known")).count())
+    trusted = graph.where("known is not null").select("token", F.col("known").alias("kind"), F.lit(1.0).alias("trust")).distinct()
+    for _ in range(GENERATIONS):
+        support = graph.join(trusted, "token").groupBy("pattern", "kind").agg(F.sum("count").alias("support"))
+        patterns = support.where(F.col("support") >= MIN_SEEDS).select("pattern", "kind")
+        edges = graph.join(patterns, "pattern").join(trusted, ["token", "kind"], "left")
+        sure = F.when(F.col("known").isNotNull(), (F.col("known") == F.col("kind")).cast("double")).otherwise(F.col("trust"))
+        belief = saved(edges.select("pattern", "kind", "token", "known", sure.alias("sure"), F.coalesce(sure, F.lit(0.0)).alias("belief")))
+        for _ in range(ROUNDS):
+            good = belief.groupBy("pattern", "kind").agg(F.avg("belief").alias("good"))
+            heard = belief.join(good, ["pattern", "kind"]).groupBy("token", "kind").agg(F.avg("good").alias("heard"))
+            belief = belief.drop("heard").join(heard, ["token", "kind"]).select(
+                "pattern", "kind", "token", "known", "sure", F.coalesce("sure", FADING * F.col("heard")).alias("belief"), "heard"
+            )
+        belief = saved(belief)
+        found = belief.where(F.col("known").isNull() & (F.col("heard") >= MIN_BELIEF))
+        trusted = trusted.where("trust = 1").union(found.groupBy("token", "kind").agg(F.max("heard").alias("trust")))
     good = belief.groupBy("pattern", "kind").agg(F.avg("belief").alias("good"))
     return saved(good.where(F.col("good") >= MIN_BELIEF).select("pattern", "kind"))
 
 
+def context_table(docs: DataFrame) -> DataFrame:
+    """``(pattern, kind)``: lower-case words after which an identifier of that kind is expected."""
+    return _contexts(_seen(docs))
+
+
 def learn_contexts(docs: DataFrame) -> dict[str, list[str]]:
     """The rows of ``context_table`` by kind, for looking at them."""
     learned: dict[str, list[str]] = {}
@@ -159,7 +200,8 @@ def find_personal_data(docs: DataFrame, contexts: DataFrame | None = None) -> Da
     ``kind_no`` is the place in ``FORMATS``. Null and empty texts have none.
     Each row counts for itself. Columns with these names are replaced.
     """
-    contexts = context_table(docs) if contexts is None else contexts
+    seen = _seen(docs)
+    contexts = _contexts(seen) if contexts is None else contexts
     text = whole_text("text")
     base = F.array_sort(F.concat(*[_spans(text, kind) for kind in FORMATS]))
     found = without(docs, "base_spans", "spans").withColumn("base_spans", base)
@@ -169,10 +211,10 @@ def find_personal_data(docs: DataFrame, contexts: DataFrame | None = None) -> Da
     digest = F.sha2(text, 256).alias("__text")
     kind_no = (F.array_position(F.array(*map(F.lit, FORMATS)), F.col("kind")) - 1).cast("int")
     more = saved(
-        docs.select(digest, F.explode(_followers(text)).alias("met"))
-        .join(contexts, F.col("met.word") == F.col("pattern"))
+        seen.where(F.col("kind_no") == len(FORMATS)).drop("kind_no")
+        .join(contexts, F.col("word") == F.col("pattern"))
         .groupBy("__text")
-        .agg(F.collect_set(F.struct("met.start", kind_no.alias("kind_no"), "met.end")).alias("__more"))
+        .agg(F.collect_set(F.struct("start", kind_no.alias("kind_no"), "end")).alias("__more"))
     )
     outside = F.filter(
         "__more", lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+import time
+
 from peerlens.llm import pii
 
 PLAIN = {
@@ -84,3 +86,22 @@ def test_cards_written_in_groups_teach_their_context(spark):
     numbers = [n for n in (f"4{i:03} 1111 2222 333{d}" for i in range(30) for d in range(10)) if passes("card", n)]
     docs = spark.createDataFrame([*enumerate(f"my card {n} is" for n in numbers), (None, "card 77-XK12")], "doc_id long, text string")
     assert pii.personal_data_report(docs).where("doc_id is null").first().spans == "card:5:12"
+
+
+def test_a_text_with_very_many_addresses_takes_linear_time(spark):
+    n = 20_000
+    text = " ".join(f"host 10.{k % 200}.{k // 200}.7" for k in range(n))
+    start = time.monotonic()
+    row = pii.personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_ip == n and row.spans.count(",") == n - 1
+    assert time.monotonic() - start < 60
+
+
+def test_found_identifiers_bring_up_further_words(spark):
+    # Made-up card numbers with a valid check digit, and made-up member numbers.
+    numbers = [n for n in (f"4{i:03} 1111 2222 333{d}" for i in range(30) for d in range(10)) if passes("card", n)]
+    member = "membership" * 6
+    texts = [f"my card {n} is" for n in numbers] + [f"my card K{k}-77" for k in range(6)] + [f"{member} K{k}-77" for k in range(6)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, f"a {member} K9-99.")], "doc_id long, text string")
+    assert pii.learn_contexts(docs) == {"card": ["card", member]}
+    assert pii.personal_data_report(docs).where("doc_id is null").first().spans == "card:63:68"
