@@ -39,10 +39,10 @@ from peerlens.llm.common import whole_text
 #: Bytes of text that go to one file, on average.
 FILE_BYTES = 1 << 24
 #: Distinct words whose ids a worker remembers, and how many are encoded as one string.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 TOGETHER = 100
 #: Characters of text that a task encodes at once, but for longer documents.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
 MAGIC = 0x1D5F11E5
 _SLOT = np.dtype([("fingerprint", "<u8"), ("start", "<i8"), ("size", "<i8")])
 _TAIL = np.dtype([("slots", "<i8"), ("ids", "<i8"), ("levels", "<i4"), ("width", "<i4"), ("magic", "<i8")])
@@ -257,6 +257,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 keys.append(key[a:b])
                 sizes.append(np.array([len(row) // width + 1 for row in rows], dtype=np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["value"])
+            pa.default_memory_pool().release_unused()
         if keys:
             key, size = np.concatenate(keys), np.concatenate(sizes)
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
