@@ -5,9 +5,9 @@ key from the hashes of both. A new chunk starts where the key is the smallest
 of ``WINDOW`` places in a row. So no chunk is longer than that, and the cuts
 depend on nearby text only: an insertion shifts nothing beyond its
 surroundings, and a passage that two documents share is cut alike in both,
-but for less than ``WINDOW`` + 1 words at each end. Chunks are compared by digest.
-A run of chunks that occurred before is a repeated passage if it is long
-enough; shorter runs, such as a stock phrase, are left alone.
+but for less than ``WINDOW`` + 1 words at each end. What is compared are stretches:
+as many chunks in a row as make ``MIN_WORDS`` words, by the digest of all of them. So
+chunks that each occurred somewhere, and stock phrases, are left alone.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Average number of words in a chunk, and of words in a run from which on it is a repeated passage.
+#: Average number of words in a chunk, and the fewest words in a stretch that counts as repeated.
 CHUNK_WORDS = 6
 MIN_WORDS = 16
 #: Places in a row of which one at least is a cut; also the most words in a chunk.
 WINDOW = 2 * CHUNK_WORDS - 1
 _GEAR = np.random.default_rng(2016).integers(0, 1 << 32, 256, dtype=np.uint32)
-_CHUNK = "doc_id long, place int, start int, end int, words int, digest binary"
+_STRETCH = "doc_id long, place int, start int, end int, digest binary"
 
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
@@ -84,37 +84,52 @@ def cut(text: str) -> list[tuple[int, int, int, bytes]]:
     return chunks
 
 
+def stretches(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
+    """``(start, end, digest)`` from each chunk on: the fewest chunks in a row that have ``min_words`` words."""
+    chunks = cut(text)
+    words = np.cumsum([0] + [chunk[2] for chunk in chunks])
+    last = np.searchsorted(words, words[:-1] + min_words).tolist()
+    digests = [chunk[3] for chunk in chunks]
+    return [
+        (chunks[k][0], chunks[end - 1][1], xxhash.xxh3_128_digest(b"".join(digests[k:end])))
+        for k, end in enumerate(last) if end <= len(chunks)
+    ]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, start, end, words)`` of every passage that occurred before, in the order of ``doc_id`` and place.
+    """``(doc_id, start, end)`` of every passage that occurred before, in the order of ``doc_id`` and place.
 
-    The first occurrence stays. Rows with the same ``doc_id`` are one
-    document; rows without an id, and null and empty texts, have no passages.
+    Each word of a passage lies in a stretch of at least ``min_words`` words that
+    stands earlier in the same or another document. The first occurrence stays.
+    Rows with the same ``doc_id`` are one document; rows without an id, and null
+    and empty texts, have no passages.
     """
 
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 texts = zip(part["doc_id"], part["text"])
-                rows = [(doc, k, *chunk) for doc, text in texts for k, chunk in enumerate(cut(text))]
-                yield pd.DataFrame(rows, columns=["doc_id", "place", "start", "end", "words", "digest"])
+                rows = [(doc, k, *stretch) for doc, text in texts for k, stretch in enumerate(stretches(text, min_words))]
+                yield pd.DataFrame(rows, columns=["doc_id", "place", "start", "end", "digest"])
 
-    cuts = docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInPandas(chunks, _CHUNK)
+    found = docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInPandas(find, _STRETCH)
     firsts = (
-        cuts.groupBy("digest")
+        found.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .select("digest", "first")
     )
-    again = cuts.join(firsts, "digest").where(F.struct("doc_id", "place") != F.col("first")).drop("digest", "first")
+    again = found.join(firsts, "digest").where(F.struct("doc_id", "place") != F.col("first")).drop("digest", "first")
     in_doc = Window.partitionBy("doc_id").orderBy("place")
-    # Places that follow each other without a gap differ from their row number by the same amount.
-    runs = again.distinct().withColumn("run", F.col("place") - F.row_number().over(in_doc))
+    # Stretches that overlap make one passage.
+    so_far = F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    apart = again.distinct().withColumn("apart", (F.col("start") > F.coalesce(so_far, F.lit(-1))).cast("int"))
     return (
-        runs.groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
-        .drop("run")
+        apart.withColumn("passage", F.sum("apart").over(in_doc))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("passage")
     )
 
 

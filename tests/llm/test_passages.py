@@ -67,3 +67,28 @@ def test_every_shared_passage_of_over_50_words_is_found():
 def test_repeated_words_give_few_chunks():
     chunks = passages.cut("tick tock " * 5000)
     assert len(chunks) < 10 and sum(n for _, _, n, _ in chunks) == 10_000
+
+
+def test_every_reported_passage_consists_of_stretches_that_occurred_before(spark):
+    rng = random.Random(12)
+    # Few different words, so that single chunks recur by chance.
+    phrases = [[rng.choice("abcdefgh") for _ in range(7)] for _ in range(12)]
+    long = words(rng, 60)
+    texts = []
+    for k in range(60):
+        text = [w for _ in range(rng.randrange(12)) for w in rng.choice(phrases) + [f"x{rng.randrange(3)}"]]
+        texts.append(text + long if k % 9 == 0 else text)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    n, seen, first = passages.MIN_WORDS, {}, " ".join
+    for doc, text in enumerate(texts):
+        for at in range(len(text) - n + 1):
+            seen.setdefault(first(text[at : at + n]), (doc, at))
+    assert {r.doc_id for r in found} >= {k for k in range(9, 60, 9)}
+    for row in found:
+        text = first(texts[row.doc_id])
+        begin, inside = len(text[: row.start].split()), text[row.start : row.end].split()
+        known = [seen[first(inside[at : at + n])] < (row.doc_id, begin + at) for at in range(len(inside) - n + 1)]
+        assert known[0] and known[-1]
+        covered = {at + k for at, is_known in enumerate(known) if is_known for k in range(n)}
+        assert covered == set(range(len(inside)))
