@@ -79,17 +79,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
-# The columns the profile job needs from each table (all that a database read must fetch).
-PROFILE_COLUMNS: dict[str, tuple[str, ...]] = {
-    "accounts": ("account_id", "parent_id", "verified", "is_premium", "subscription_status", "company_size"),
-    "wallets": ("wallet_id", "account_id", "wallet_amount", "is_unlimited"),
-    "subscriptions": ("payment_id", "account_id", "subscription_amount", "currency"),
-    "logins": ("account_id", "last_login"),
-    "invitations": ("invitation_id", "account_id", "interview_mode", "interview_status"),
-    "kits": ("kit_id", "account_id"),
-    "postings": ("posting_id", "account_id"),
-}
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
