@@ -3,210 +3,224 @@
 A line is its set of words; two lines match when the Jaccard similarity of
 their sets is at least the threshold. Comparing all pairs is avoided by the
 prefix filter: with the words of each set ordered by rarity, matching sets
-share one of their first few words, so only sets that share such a word meet.
+share one of their first few words, so only lines that share such a word meet.
 Of those, the length filter, the positional filter (the words after the shared
 one must suffice for a match) and a bit map of the words (sets cannot match if
 too many bits differ) leave almost only true matches, which are then verified
-on all their words.
+on the words themselves.
 
 A line goes if any earlier line matches, so it is mostly enough to verify the
 earliest few candidates of each shared word. Only where none of these holds and
 there are more are all others looked up too. That keeps a family of thousands of similar
 lines from producing all of its pairs without missing a match.
 
-Words are compared as 40-bit hashes and whole sets as 64-bit ones.
+Only places of lines and the words of prefixes are shuffled for the search. The
+texts move once, to the verification, and go on with the lines that it needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.llm.common import cells_of_pairs, saved, whole_text
 
 THRESHOLD = 0.8
-BUCKETS = 1 << 19
+#: Counters for hashed words; words that share one only look more frequent than they are.
+BUCKETS = 1 << 22
+#: Different values of hashed words in the search, a multiple of the counters.
+TOKENS = 1 << 40
 GROUP_ROWS = 4096
-#: Texts hashed together, in characters; a longer text is hashed alone.
-CHUNK = 1 << 20
-WORD_BYTES = 5
-#: Candidates of a set that are verified at once for each shared word.
+#: Texts split together, in bytes; a longer text is split alone.
+CHUNK = 1 << 22
+#: Candidates of a line that are verified at once for each shared word.
 FIRST_CANDIDATES = 8
 #: Postings that a task compares together.
 SEARCH_ROWS = 200_000
-_POSTING = "token long, set_id long, doc_id long, line_no int, size int, room int, bits long, sought boolean"
+_PLACE = ["doc_id", "line_no"]
+_EARLIER = ["earlier_doc", "earlier_line"]
+_POSTING = "token long, doc_id long, line_no int, size int, room int, mark int, bits long"
+
+
+class _Lines(NamedTuple):
+    """The lines with a word of some texts, and their distinct words: ``words[codes[i]]`` stands in line ``line[i]``."""
+
+    doc_id: np.ndarray
+    line_no: np.ndarray
+    line: np.ndarray
+    codes: np.ndarray
+    words: np.ndarray
+
+
+def _split(doc_ids: pa.Array, texts: pa.Array, counts: np.ndarray | None) -> _Lines:
+    """Split texts into lines and hashed words; with ``counts`` the words of each line go from rare to common."""
+    lines = pc.split_pattern(texts, "\n")
+    starts = lines.offsets.to_numpy()
+    doc = np.repeat(np.arange(len(lines)), np.diff(starts))
+    found = pc.ascii_split_whitespace(lines.values)
+    encoded = found.values.dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.binary()).to_pylist()
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    order = np.argsort(words) if counts is None else np.lexsort((words, counts[words % np.uint64(BUCKETS)]))
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    codes = encoded.indices.to_numpy()
+    line = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+    keys = line * max(len(order), 1) + rank[codes]
+    if b"" in distinct:  # stands before leading and after trailing white space
+        keys = keys[codes != distinct.index(b"")]
+    keys.sort()
+    keys = keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
+    line, codes = np.divmod(keys, max(len(order), 1))
+    used, line = np.unique(line, return_inverse=True)
+    doc_id = doc_ids.to_numpy()[doc[used]]
+    return _Lines(doc_id, (used - starts[doc[used]]).astype(np.int32), line, codes, words[order])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], counts: np.ndarray | None = None) -> Iterator[_Lines]:
+    for batch in batches:
+        doc_ids, texts = batch.column("doc_id"), batch.column("text")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(texts):
+            held = ends[at - 1] if at else 0
+            stop = max(int(np.searchsorted(ends, held + CHUNK, side="right")), at + 1)
+            # A copy, so that offsets start at zero.
+            part = pa.concat_arrays([texts.slice(at, stop - at), texts.slice(0, 0)])
+            found = _split(doc_ids.slice(at, stop - at), part, counts)
+            if len(found.line):
+                yield found
+            at = stop
+
+
+def _mixed(words: np.ndarray, seed: int) -> np.ndarray:
+    mixed = (words ^ np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Doc id and number of each line with a word, and the hashed words of all lines with the line's place in the chunk."""
+def _set_hash(found: _Lines, seed: int) -> np.ndarray:
+    """One hash for each line, whatever the order of its words."""
+    starts = np.flatnonzero(np.r_[True, found.line[1:] != found.line[:-1]])
+    return np.add.reduceat(_mixed(found.words, seed)[found.codes], starts).view(np.int64)
 
-    def hashed(docs: list[int], texts: list[str]):
-        doc_ids, numbers, lengths, words = [], [], [], []
-        for doc, text in zip(docs, texts):
-            for number, line in enumerate(text.encode().split(b"\n")):
-                # Splitting bytes separates words at ASCII white space only.
-                if found := set(line.split()):
-                    doc_ids.append(doc)
-                    numbers.append(number)
-                    lengths.append(len(found))
-                    words.extend(found)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(64 - 8 * WORD_BYTES)
-        return np.array(doc_ids, np.int64), np.array(numbers, np.int32), np.repeat(np.arange(len(lengths)), lengths), hashes
 
-    for batch in batches:
-        docs, texts, held = [], [], 0
-        for doc, text in zip(batch["doc_id"].tolist(), batch["text"]):
-            docs.append(doc)
-            texts.append(text)
-            held += len(text)
-            if held >= CHUNK:
-                yield hashed(docs, texts)
-                docs, texts, held = [], [], 0
-        if docs:
-            yield hashed(docs, texts)
-
-
-def _set_ids(line: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash for each line, whatever the order of its words."""
-    mixed = (words + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(32)
-    return np.add.reduceat(mixed, np.flatnonzero(np.r_[True, line[1:] != line[:-1]])).view(np.int64)
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """``(set_id, doc_id, line_no)`` of every line with a word."""
+    """``(set_a, set_b, doc_id, line_no)`` of every line with a word; equal sets have equal hashes ``set_a, set_b``."""
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for doc_id, line_no, line, words in _chunks(batches):
-            if len(words):
-                yield pd.DataFrame({"set_id": _set_ids(line, words), "doc_id": doc_id, "line_no": line_no})
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _chunks(batches):
+            yield _batch(set_a=_set_hash(found, 1), set_b=_set_hash(found, 2), doc_id=found.doc_id, line_no=found.line_no)
 
-    return texts.mapInPandas(number, "set_id long, doc_id long, line_no int")
+    return texts.mapInArrow(number, "set_a long, set_b long, doc_id long, line_no int")
+
+
+def _equal_lines(texts: DataFrame) -> DataFrame:
+    """``(doc_id, line_no)`` of every line with the same words as an earlier one."""
+    lines = saved(_lines(texts))
+    place = F.struct(*_PLACE)
+    # Stored, so that adaptive execution can split the join where a line is frequent.
+    firsts = saved(
+        lines.groupBy("set_a", "set_b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    )
+    return lines.join(firsts, ["set_a", "set_b"]).where(place != F.col("first")).select(*_PLACE)
 
 
 def _word_counts(texts: DataFrame) -> np.ndarray:
     """In how many lines each bucket of hashed words occurs; its size does not depend on the corpus."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
-        for *_, words in _chunks(batches):
-            total += np.bincount((words % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        for found in _chunks(batches):
+            seen = np.bincount(found.codes, minlength=len(found.words))
+            np.add.at(total, found.words % np.uint64(BUCKETS), seen)
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": used, "n": total[used]})
+        yield _batch(bucket=used.astype(np.int32), n=total[used])
 
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    found = texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["bucket"].to_numpy(dtype=int)] = found["n"]
+    counts = np.zeros(BUCKETS, dtype=np.int32)
+    most = F.least(F.sum("n"), F.lit(np.iinfo(np.int32).max)).cast("int")
+    found = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(most.alias("n")).toArrow()
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
-def _sets(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Each distinct set with its first place, its ``words`` from rare to common, and how many of them are ``rare``.
-
-    A rare word stands in at most ``GROUP_ROWS`` lines.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
-    most = GROUP_ROWS
-
-    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for doc_id, line_no, line, words in _chunks(batches):
-            if not len(words):
-                continue
-            seen = shared.value[(words % np.uint64(BUCKETS)).astype(np.int64)]
-            placed = np.lexsort((words, seen, line))
-            ends = np.cumsum(np.bincount(line))
-            packed = words[placed].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
-            cuts = [0, *(ends * WORD_BYTES).tolist()]
-            yield pd.DataFrame({
-                "set_id": _set_ids(line, words), "doc_id": doc_id, "line_no": line_no,
-                "rare": np.bincount(line, weights=seen <= most).astype(np.int32),
-                "words": [packed[a:b] for a, b in zip(cuts, cuts[1:])],
-            })
-
-    found = texts.mapInPandas(order, "set_id long, doc_id long, line_no int, rare int, words binary")
-    return found.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no", "rare", "words")).alias("first")).select("set_id", "first.*")
-
-
-def _unpacked(words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of all sets in a row, and the size of each set."""
-    sizes = words.str.len().to_numpy(dtype=np.int64) // WORD_BYTES
-    wide = np.zeros((sizes.sum(), 8), dtype=np.uint8)
-    wide[:, :WORD_BYTES] = np.frombuffer(b"".join(words), dtype=np.uint8).reshape(-1, WORD_BYTES)
-    return wide.view("<i8").ravel(), sizes
-
-
-def _postings(sets: DataFrame, threshold: float, rare: bool, wanted: np.ndarray | None = None) -> DataFrame:
-    """A row for each word of the sets' prefixes: the rare words, or the others.
+def _postings(texts: DataFrame, counts, threshold: float, rare: bool, wanted=None) -> DataFrame:
+    """A row for each word of the lines' prefixes: the rare words, or those in more than ``GROUP_ROWS`` lines.
 
     ``room`` is the largest overlap possible if the word is the first one
-    shared. ``wanted`` restricts the words to buckets where it is true.
+    shared. Words of a single line are left out, since nobody shares them.
+    ``counts`` is a broadcast; so is ``wanted``, which restricts the words to
+    buckets where it is true.
     """
-    shared = sets.sparkSession.sparkContext.broadcast(wanted)
+    most = GROUP_ROWS
 
-    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            words, sizes = _unpacked(batch["words"])
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _chunks(batches, counts.value):
+            bucket = (found.words % np.uint64(BUCKETS)).astype(np.int64)
+            seen = counts.value[bucket]
+            useful = (seen > 1) & (seen <= most) if rare else seen > most
+            if wanted is not None:
+                useful &= wanted.value[bucket]
+            sizes = np.bincount(found.line)
             starts = np.cumsum(sizes) - sizes
-            bits = np.bitwise_or.reduceat(np.uint64(1) << (words.view(np.uint64) >> np.uint64(8 * WORD_BYTES - 6)), starts)
+            bit = np.uint64(1) << (found.words >> np.uint64(58))
+            bits = np.bitwise_or.reduceat(bit[found.codes], starts).view(np.int64)
+            mark = (_set_hash(found, 1) >> 32).astype(np.int32)
+            at = np.arange(len(found.line)) - starts[found.line]
             prefix = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
-            border = np.minimum(prefix, batch["rare"].to_numpy())
-            first, last = (np.zeros_like(border), border) if rare else (border, prefix)
-            n = last - first
-            row = np.repeat(np.arange(len(sizes)), n)
-            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[row]
-            token = words[starts[row] + at]
-            if shared.value is not None:
-                used = shared.value[token % BUCKETS]
-                row, at, token = row[used], at[used], token[used]
-            columns = {c: batch[c].to_numpy()[row] for c in ("set_id", "doc_id", "line_no", "sought")}
-            yield pd.DataFrame({"token": token, **columns, "size": sizes[row], "room": sizes[row] - at, "bits": bits.view(np.int64)[row]})
-
-    return sets.mapInPandas(post, _POSTING)
-
+            posted = np.flatnonzero((at < prefix[found.line]) & useful[found.codes])
+            line = found.line[posted]
+            yield _batch(
+                token=(found.words % np.uint64(TOKENS)).view(np.int64)[found.codes[posted]],
+                doc_id=found.doc_id[line], line_no=found.line_no[line], size=sizes[line].astype(np.int32),
+                room=(sizes[line] - at[posted]).astype(np.int32), mark=mark[line], bits=bits[line],
+            )
 
-def _cells(sets: DataFrame, threshold: float, wanted: np.ndarray | None = None) -> DataFrame:
-    """The postings, dealt into cells of bounded size in which all sets that share a word meet."""
-    # Only common words can have large groups, and few of them stand in a prefix.
-    common = saved(_postings(sets, threshold, False, wanted))
-    rare = _postings(sets, threshold, True, wanted).withColumn("cell", F.col("token"))
-    return rare.unionByName(cells_of_pairs(common, ["token"], "set_id", GROUP_ROWS))
+    return texts.mapInArrow(post, _POSTING)
 
 
-def _buckets(sets: DataFrame, threshold: float) -> np.ndarray:
-    """Which buckets of words the prefixes of these sets use."""
-    words = _postings(sets, threshold, True).union(_postings(sets, threshold, False))
-    used = np.zeros(BUCKETS, dtype=bool)
-    used[words.select((F.col("token") % BUCKETS).alias("bucket")).distinct().toPandas()["bucket"].to_numpy(dtype=int)] = True
-    return used
+def _cells(texts: DataFrame, counts, threshold: float, wanted=None) -> DataFrame:
+    """The postings, dealt into cells of bounded size in which all lines that share a word meet."""
+    # Only common words can have large groups, and few of them stand in a prefix. Equal lines are combined first.
+    same = ["token", "size", "room", "mark", "bits"]
+    common = _postings(texts, counts, threshold, False, wanted).groupBy(*same).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    dealt = cells_of_pairs(saved(common.select(*same, "first.*")), ["token"], "mark", GROUP_ROWS)
+    rare = _postings(texts, counts, threshold, True, wanted).withColumn("cell", F.col("token"))
+    return rare.unionByName(dealt)
 
 
 def _candidates(cells: DataFrame, threshold: float, most: int) -> DataFrame:
-    """``(set_id, earlier_id, more)``: for each ``sought`` set and shared word the ``most`` earliest candidates.
+    """``(doc_id, line_no, earlier_doc, earlier_line, open)``: for each line and shared word the ``most`` earliest candidates.
 
-    If a word has further ones, the next is added and marked with ``more``.
+    If a word has further ones, the next is added with the word in ``open``.
+    If ``cells`` have a column ``sought``, only lines where it is true get candidates.
     """
     apart, needed = (1 - threshold) / (1 + threshold), threshold / (1 + threshold)
 
     def compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        """Compare each row with all before it in its cell, the farthest first."""
+        """Compare each line with all before it in its cell, the farthest first."""
+        rows = rows.drop_duplicates(["cell", "token", "size", "room", "mark", "bits"])
         cell = rows["cell"].to_numpy()
         starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
         place = np.arange(len(cell)) - np.repeat(starts, np.diff(np.r_[starts, len(cell)]))
-        size, room, token, ids = (rows[c].to_numpy() for c in ("size", "room", "token", "set_id"))
+        size, room, token, doc_id, line_no = (rows[c].to_numpy() for c in ("size", "room", "token", *_PLACE))
         bits = rows["bits"].to_numpy().view(np.uint64)
-        open_rows = np.flatnonzero(rows["sought"].to_numpy() & (place > 0))
+        open_rows = np.flatnonzero((place > 0) & rows["sought"].to_numpy() if "sought" in rows else place > 0)
         # Row ``start + k`` is everybody's k-th candidate, so a row is done once k reaches its own place.
         start, own = open_rows - place[open_rows], place[open_rows]
-        found, later, earlier, more, held = np.zeros(len(cell), dtype=np.int64), [], [], [], 0
+        found, later, earlier, further, held = np.zeros(len(cell), dtype=np.int64), [], [], [], 0
         k = 0
         while len(open_rows):
             other = start + k
@@ -219,15 +233,20 @@ def _candidates(cells: DataFrame, threshold: float, most: int) -> DataFrame:
                 found[open_rows[hits]] += 1
                 later.append(open_rows[hits])
                 earlier.append(other[hits])
-                more.append(found[open_rows[hits]] > most)
+                further.append(found[open_rows[hits]] > most)
                 held += len(hits)
             k += 1
             left = (own > k) & (found[open_rows] <= most)
             if not left.all():
                 open_rows, start, own = open_rows[left], start[left], own[left]
             if held and (held > SEARCH_ROWS or not len(open_rows)):
-                yield pd.DataFrame({"set_id": ids[np.concatenate(later)], "earlier_id": ids[np.concatenate(earlier)], "more": np.concatenate(more)})
-                later, earlier, more, held = [], [], [], 0
+                a, b = np.concatenate(later), np.concatenate(earlier)
+                word = pd.array(token[a], dtype="Int64")
+                word[~np.concatenate(further)] = pd.NA
+                yield pd.DataFrame({
+                    "doc_id": doc_id[a], "line_no": line_no[a], "earlier_doc": doc_id[b], "earlier_line": line_no[b], "open": word
+                })
+                later, earlier, further, held = [], [], [], 0
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, n = [], 0
@@ -243,32 +262,27 @@ def _candidates(cells: DataFrame, threshold: float, most: int) -> DataFrame:
         if n:
             yield from compare(pd.concat(waiting))
 
-    placed = cells.repartition("cell").sortWithinPartitions("cell", "doc_id", "line_no", "set_id")
-    found = placed.mapInPandas(search, "set_id long, earlier_id long, more boolean")
-    return found.groupBy("set_id", "earlier_id").agg(F.max("more").alias("more"))
+    placed = cells.repartition("cell").sortWithinPartitions("cell", *_PLACE)
+    found = placed.mapInPandas(search, "doc_id long, line_no int, earlier_doc long, earlier_line int, open long")
+    return found.where(F.struct(*_PLACE) != F.struct(*_EARLIER)).groupBy(*_PLACE, *_EARLIER).agg(F.max("open").alias("open"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """``pairs`` with whether the two sets ``match``."""
+def _words(line: str) -> Column:
+    """The distinct words of a line."""
+    return F.array_remove(F.array_distinct(F.split(F.translate(line, "\t\x0b\f\r", "    "), " ")), "")
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            (a, n), (b, m) = _unpacked(batch["words"]), _unpacked(batch["earlier"])
-            row = np.r_[np.repeat(np.arange(len(n)), n), np.repeat(np.arange(len(m)), m)]
-            words = np.r_[a, b]
-            order = np.lexsort((words, row))
-            row, words = row[order], words[order]
-            twice = row[1:][(row[1:] == row[:-1]) & (words[1:] == words[:-1])]
-            common = np.bincount(twice, minlength=len(n))
-            yield pd.DataFrame({"set_id": batch["set_id"], "more": batch["more"], "match": common >= threshold * (n + m - common) - 1e-9})
-
-    mine = sets.select("set_id", "words")
-    other = sets.select(F.col("set_id").alias("earlier_id"), F.col("words").alias("earlier"))
-    return pairs.join(mine, "set_id").join(other, "earlier_id").select("set_id", "more", "words", "earlier").mapInPandas(
-        check, "set_id long, more boolean, match boolean"
-    )
+
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``(doc_id, line_no)`` of the lines that match one of their candidates in ``pairs``."""
+    places = pairs.select(*_PLACE).union(pairs.select(*_EARLIER))
+    needed = saved(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
+    lines = F.split("text", "\n")
+    picked = F.transform("numbers", lambda n: F.struct(n.alias("line_no"), F.get(lines, n).alias("line")))
+    found = saved(texts.join(needed, "doc_id").select("doc_id", F.inline(picked)))
+    earlier = found.toDF(*_EARLIER, "other")
+    both = pairs.join(found, _PLACE).join(earlier, _EARLIER).select(*_PLACE, _words("line").alias("a"), _words("other").alias("b"))
+    common = F.size(F.array_intersect("a", "b"))
+    return both.where(common >= threshold * (F.size("a") + F.size("b") - common) - 1e-9).select(*_PLACE).distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -278,23 +292,22 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     repeat a ``doc_id`` are one document. Rows without an id are left out, and
     lines without words never match.
     """
+    context = docs.sparkSession.sparkContext
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    sets = _sets(texts, _word_counts(texts)).persist(StorageLevel.DISK_ONLY)
-    try:
-        everyone = sets.withColumn("sought", F.lit(True))
-        first = saved(_verified(_candidates(_cells(everyone, threshold), threshold, FIRST_CANDIDATES), sets, threshold))
-        late = first.where("match").select("set_id")
-        unsure = saved(first.where("more").select("set_id").distinct().join(late, "set_id", "left_anti"))
-        if not unsure.isEmpty():
-            marked = sets.join(unsure.withColumn("sought", F.lit(True)), "set_id", "left").fillna(False, ["sought"])
-            cells = _cells(marked, threshold, _buckets(marked.where("sought"), threshold))
-            others = _candidates(cells, threshold, np.iinfo(np.int64).max)
-            late = late.union(_verified(others, sets, threshold).where("match").select("set_id"))
-        late = late.distinct().withColumn("late", F.lit(True))
-        firsts = saved(sets.select("set_id", F.struct("doc_id", "line_no").alias("first")).join(late, "set_id", "left"))
-    finally:
-        sets.unpersist()
-    return _lines(texts).join(firsts, "set_id").where("late or struct(doc_id, line_no) != first").select("doc_id", "line_no").distinct()
+    equal = _equal_lines(texts)
+    counts = context.broadcast(_word_counts(texts))
+    pairs = saved(_candidates(_cells(texts, counts, threshold), threshold, FIRST_CANDIDATES))
+    late = saved(_verified(pairs, texts, threshold))
+    unsure = pairs.where("open is not null").select(*_PLACE, F.col("open").alias("token"))
+    unsure = saved(unsure.join(late.union(equal), _PLACE, "left_anti"))
+    if not unsure.isEmpty():
+        wanted = np.zeros(BUCKETS, dtype=bool)
+        wanted[unsure.select((F.col("token") % BUCKETS).alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
+        cells = _cells(texts, counts, threshold, context.broadcast(wanted))
+        marked = cells.join(unsure.withColumn("sought", F.lit(True)), [*_PLACE, "token"], "left").fillna(False, ["sought"])
+        others = saved(_candidates(marked, threshold, np.iinfo(np.int64).max))
+        late = late.union(_verified(others, texts, threshold))
+    return equal.union(late).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
