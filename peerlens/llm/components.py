@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until the links no longer change: every node hands
     its larger neighbours to the smallest node it knows, then its smaller
     ones. Both keep the components and flatten them to stars in a logarithmic
-    number of rounds. Each is an aggregation that combines before shuffling
-    and a join that adaptive execution can split, so a node with very many
+    number of rounds. Each is an aggregation that combines before shuffling,
+    stored, and a join that adaptive execution can then split, so a node with very many
     links is no single task's load. Each round is checkpointed. Loops, nulls
     and repeated links are ignored; no links give no rows.
     """
@@ -33,11 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _larger_to_least(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = saved(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _smaller_to_least(links: DataFrame) -> DataFrame:
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = saved(links.groupBy("a").agg(F.min("b").alias("m")))
     handed = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return handed.union(least)

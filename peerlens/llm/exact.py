@@ -84,16 +84,24 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
     only one of them has ``kept``. A null id stays only if no row has an id.
     """
     rows = identities(docs, block_chars)
-    best = rows.groupBy("level", "name").agg(
-        F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"), "text_sha256")).alias("best"),
-        F.sum("copies").alias("group_size"),
+    # Stored, so that adaptive execution can split the join where a text is frequent. Most texts have no copy and need none.
+    best = saved(
+        rows.groupBy("level", "name")
+        .agg(
+            F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("best"),
+            F.sum("copies").alias("group_size"),
+            F.count("*").alias("n_rows"),
+        )
+        .where("n_rows > 1")
+        .drop("n_rows")
     )
+    alone = F.col("best").isNull()
     is_best = (F.col("n_chars") == F.col("best.n_chars")) & F.col("doc_id").eqNullSafe(-F.col("best.minus_id"))
-    return rows.join(best, ["level", "name"]).select(
+    return rows.join(best, ["level", "name"], "left").select(
         "doc_id",
-        (-F.col("best.minus_id")).alias("keep_id"),
-        "group_size",
-        is_best.alias("is_best"),
+        F.when(alone, F.col("doc_id")).otherwise(-F.col("best.minus_id")).alias("keep_id"),
+        F.coalesce("group_size", "copies").alias("group_size"),
+        (alone | is_best).alias("is_best"),
         "text_sha256",
         F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
     ).select("doc_id", "keep_id", "group_size", (F.col("is_best") & (F.col("copy") == 1)).alias("kept"), "text_sha256")

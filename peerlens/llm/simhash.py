@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     grouped = codes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "root", F.coalesce("root", "fp")
     )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that adaptive execution can split the join where a group is large.
+    smallest = saved(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = grouped.join(smallest, "root").select("fp", "component_id")
     return coded.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
