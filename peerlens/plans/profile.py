@@ -4,7 +4,8 @@ Plan shape: every side table is reduced to one row per ``account_id`` first
 (partial + final aggregation), then attached to the verified accounts with
 left joins on that same key, so Spark shuffles each input once on
 ``account_id`` and the chained joins reuse the partitioning. Sub-account
-activity is summed per parent and joined to the top-level rows.
+activity is summed per parent and joined to the top-level rows. Wallets, of
+which an account can have many, come last.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.coerce import REFERENCE_INSTANT, round_half_even
@@ -54,6 +55,9 @@ STAR_COLUMNS = (
     *ACTIVITY_COUNTS, "since_last_login",
 )
 
+# Wallets are joined and numbered in ranges of two to this power ids.
+PART_BITS = 20
+
 # Recency bucket of an account with no usable login.
 NO_LOGIN_BUCKET = 4
 
@@ -81,6 +85,26 @@ class ProfileOptions:
 VARIANT_OPTIONS = ProfileOptions(clip_negative=False, require_recorded=True)
 
 
+def wallet_parts(wallets: DataFrame) -> DataFrame:
+    """``(account_id, parts)``: the ranges of ``2**PART_BITS`` wallet ids in which each account has wallets."""
+    return wallets.groupBy("account_id").agg(F.collect_set(_part("wallet_id")).alias("parts"))
+
+
+def _part(wallet_id: str) -> Column:
+    return F.coalesce(F.shiftright(wallet_id, PART_BITS), F.lit((1 << 63) - 1))
+
+
+def attach_wallets(rows: DataFrame, wallets: DataFrame) -> DataFrame:
+    """``rows``, one per account and with its ``parts``, once for each of the account's wallets (once if it has none).
+
+    The join is on the account and a range of wallet ids. As ids are unique, a
+    range holds a bounded number of wallets, so an account with very many is
+    no single task's load, and everything else is joined once per account.
+    """
+    keyed = wallets.withColumn("part", _part("wallet_id"))
+    return rows.withColumn("part", F.explode_outer("parts")).join(keyed, ["account_id", "part"], "left").drop("part", "parts")
+
+
 def star_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fill: str | None = None) -> DataFrame:
     """Verified accounts (roots and children) with every side table attached, plus ``wallet_id``.
 
@@ -96,18 +120,9 @@ def star_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_fil
         cleaning.posting_counts(src.postings),
         cleaning.login_recency(src.logins, options.as_of),
     ]
-    # Inner join plus the accounts without a wallet: a skewed account's wallet rows can be
-    # split across tasks, which a left outer join with wallets on the right cannot do.
-    with_wallet = accounts.join(wallets, "account_id", "inner")
-    without = accounts.join(wallets.select("account_id"), "account_id", "left_anti").select(
-        *accounts.columns,
-        F.lit(None).cast("long").alias("wallet_id"),
-        F.lit(None).cast("double").alias("wallet_amount"),
-        F.lit(None).cast("int").alias("is_unlimited"),
-    )
-    star = with_wallet.unionByName(without)
     for side in sides:
-        star = star.join(side, "account_id", "left")
+        accounts = accounts.join(side, "account_id", "left")
+    star = attach_wallets(accounts.join(wallet_parts(wallets), "account_id", "left"), wallets)
     return star.select(*STAR_COLUMNS, "wallet_id")
 
 
@@ -143,7 +158,7 @@ def rolled_activity(accounts_clean: DataFrame, activity: DataFrame, wallet_count
     )
 
 
-def number_within(df: DataFrame, key: str, order: str, name: str = "row_no", piece_bits: int = 20) -> DataFrame:
+def number_within(df: DataFrame, key: str, order: str, name: str = "row_no", piece_bits: int = PART_BITS) -> DataFrame:
     """Number each ``key``'s rows 1, 2, ... by ascending ``order`` (an integer id, NULLs last), without a hot task.
 
     A window partitioned by ``key`` would send all rows of a very frequent
@@ -189,27 +204,18 @@ def profile_rows(src: Sources, options: ProfileOptions = ProfileOptions(), size_
     ).join(cleaning.posting_counts(src.postings), "account_id", "full")
     rolled = rolled_activity(accounts, activity, wallet_counts)
     roots = accounts.where(F.col("parent_id") == ROOT_PARENT).drop("parent_id")
-    # One row per root and wallet: an inner join (a skewed account's wallets can be split
-    # across tasks) plus the roots that have no wallet at all.
     placed = number_within(wallets, "account_id", "wallet_id") if numbered else wallets.withColumn("row_no", F.lit(1))
-    with_wallet = roots.join(placed, "account_id", "inner")
-    without = roots.join(wallets.select("account_id"), "account_id", "left_anti").select(
-        *roots.columns,
-        F.lit(None).cast("long").alias("wallet_id"),
-        F.lit(None).cast("double").alias("wallet_amount"),
-        F.lit(None).cast("int").alias("is_unlimited"),
-        F.lit(1).alias("row_no"),
-    )
-    rows = (
-        with_wallet.unionByName(without)
-        .join(cleaning.subscription_totals(src.subscriptions, options.currency_rate), "account_id", "left")
+    per_account = (
+        roots.join(cleaning.subscription_totals(src.subscriptions, options.currency_rate), "account_id", "left")
         .join(cleaning.login_recency(src.logins, options.as_of), "account_id", "left")
         .join(rolled, "account_id", "left")
+        .join(wallet_parts(wallets), "account_id", "left")
     )
+    rows = attach_wallets(per_account, placed)
     zero = F.lit(0)
     return rows.select(
         "account_id",
-        F.col("row_no").cast("int").alias("row_no"),
+        F.coalesce("row_no", F.lit(1)).cast("int").alias("row_no"),
         "is_premium",
         "subscription_status",
         "company_size",

@@ -1,5 +1,6 @@
 """Physical-plan properties: the profile and feature plans stay JVM-side and prune their scans."""
 
+from peerlens.operators import cleaning
 from peerlens.operators import features as FE
 from peerlens.plans import profile as P
 from peerlens.sources.tables import Sources
@@ -33,6 +34,15 @@ def test_profile_without_row_numbers_does_not_number_wallets(spark):
     assert sum("FileScan parquet" in line and "wallets.parquet" in line for line in plan.splitlines()) <= 3
 
 
+def test_cleaned_accounts_are_built_once_for_the_rows(spark):
+    src = Sources.from_parquet(spark, data_dir("sf0.001"))
+    scans = lambda df, table: sum("FileScan parquet" in s and f"{table}.parquet" in s for s in plan_text(df).splitlines())
+    once = scans(cleaning.clean_accounts(src.accounts, "1-25"), "accounts")
+    assert scans(P.star_rows(src, size_fill="1-25"), "accounts") == once
+    # A second time for the activity that goes to parents.
+    assert scans(P.profile_rows(src, size_fill="1-25", numbered=False), "accounts") <= 2 * once
+
+
 def test_feature_projection_is_jvm_side(spark):
     src = Sources.from_parquet(spark, data_dir("sf0.001"))
     rows = P.profile_rows(src, size_fill="1-25")
