@@ -18,14 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.common import SPACES, saved, whole_text
+from peerlens.llm.common import saved, whole_text
 
 BLOCK_CHARS = 8192
 
 
 def normalised(column: str) -> Column:
     """The text without white space; null becomes empty."""
-    return F.translate(whole_text(column), SPACES, "")
+    # Replacing the frequent character by itself takes half the time of one pattern or of a translation.
+    return F.regexp_replace(F.replace(whole_text(column), F.lit(" "), F.lit("")), r"[\x09-\x0D]+", "")
 
 
 def _name(rows: DataFrame, *parts: str) -> DataFrame:
