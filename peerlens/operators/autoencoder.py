@@ -78,11 +78,18 @@ def _dense(h: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def encode(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
     """The 32-value code of each row, dropout off; equal rows have equal codes."""
-    n_layers = len(params) // 2
-    h = x
-    for i in range(CODE_LAYER + 1):
+    return _run_layers(params, x, CODE_LAYER + 1)
+
+
+def decode(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Each row as the whole network reproduces it, dropout off; equal rows have equal results."""
+    return _run_layers(params, x, len(params) // 2)
+
+
+def _run_layers(params: list[np.ndarray], h: np.ndarray, count: int) -> np.ndarray:
+    for i in range(count):
         z = _dense(h, params[2 * i], params[2 * i + 1])
-        h = np.maximum(z, 0.0) if relu_after(i, n_layers) else z
+        h = np.maximum(z, 0.0) if relu_after(i, len(params) // 2) else z
     return h
 
 

@@ -316,6 +316,11 @@ def reconstruct_rows(features: DataFrame, params: list[np.ndarray]) -> DataFrame
     return _map_vectors(features, params, lambda p, x: AE.forward(p, x, None)[1], "decoded", "double")
 
 
+def element_losses(features: DataFrame, params: list[np.ndarray]) -> DataFrame:
+    """Smooth L1 reconstruction loss of each element of every feature row, dropout off."""
+    return _map_vectors(features, params, lambda p, x: AE.smooth_l1(AE.decode(p, x), x), "losses", "double")
+
+
 def reconstruction_loss(features: DataFrame, params: list[np.ndarray], seed: int = 42, share: float = 0.2) -> DataFrame:
     """Mean element-wise Smooth L1 reconstruction loss per side of the split."""
     spark = features.sparkSession

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.functions.coerce import REFERENCE_INSTANT
+from peerlens.operators import churn as CR
 from peerlens.operators import cleaning as C
+from peerlens.operators import customers as CU
+from peerlens.operators import drift as DR
 from peerlens.operators import features as FE
 from peerlens.operators import hierarchy as H
 from peerlens.operators import similarity as SIM
 from peerlens.operators import training as TR
 from peerlens.operators import validation as V
+from peerlens.plans import advice as AD
 from peerlens.plans import changes as CH
 from peerlens.plans import profile as P
 from peerlens.plans.lookalike import LookalikeJob
@@ -346,6 +350,35 @@ def premium_prospects(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.ranked_prospects(_job(spark, base_dir))
 
 
+def account_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight segments of similar accounts by their learned embeddings; their descriptions are stored beside them."""
+    return AD.account_segments(_job(spark, base_dir))
+
+
+def usage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activities that an account's look-alikes use and it doesn't: what to offer it next."""
+    job = _job(spark, base_dir)
+    return AD.usage_gaps(job.profile_rows(), SIM.top_k_all(job.embeddings(), "embedding"))
+
+
+def unusual_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All profile rows, ranked by how badly the model reproduces them, with the column that stands out most."""
+    return AD.unusual_accounts(_job(spark, base_dir))
+
+
+# -- whole customers and their future -------------------------------------------
+
+
+def customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each customer holds, pays and uses, with its sub-accounts of every level."""
+    return CU.customer_totals(_src(spark, base_dir))
+
+
+def churn_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The risk that active accounts stop logging in during the next 90 days, with a test on the last 90."""
+    return CR.churn_forecast(_src(spark, base_dir), REFERENCE_INSTANT)
+
+
 # -- a week later ---------------------------------------------------------------
 
 # Login ages of the changed tables are measured from a week after the first state's instant.
@@ -369,6 +402,11 @@ def lookalike_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_refresh(spark, base_dir).lookalikes()
 
 
+def profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each profile column has moved since the stored statistics and model were fitted."""
+    return DR.profile_drift(_job(spark, base_dir).profile_rows(), weekly_refresh(spark, base_dir).profile_rows())
+
+
 # -- streams --------------------------------------------------------------------
 
 

@@ -54,6 +54,13 @@ def digest(*parts: object) -> str:
     return h.hexdigest()[:24]
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read back, so that nothing computes it again."""
+    path = f"{artifact_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Fingerprint of input files from their paths, sizes and modification times.
 

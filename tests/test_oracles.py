@@ -3,6 +3,7 @@
 import pytest
 
 from peerlens.operators import cleaning as C
+from peerlens.operators import customers as CU
 from peerlens.operators import hierarchy as H
 from peerlens.operators import validation as V
 from peerlens.plans import jobs
@@ -27,6 +28,7 @@ CASES = [
     (jobs.coerced_values, V.COERCED_VALUES_SQL),
     (jobs.activity_coverage, V.ACTIVITY_COVERAGE_SQL),
     (jobs.hierarchy_roles, H.HIERARCHY_ROLES_SQL),
+    (jobs.customer_totals, CU.CUSTOMER_TOTALS_SQL),
     (jobs.unrolled_accounts, H.UNROLLED_ACCOUNTS_SQL),
     (jobs.sibling_min_recency, R.SIBLING_MIN_RECENCY_SQL),
     (jobs.child_activity_sums, P.CHILD_ACTIVITY_SUMS_SQL),
