@@ -20,8 +20,8 @@ from peerlens.operators.similarity import BLOCK_ROWS, _vectors as vectors_of
 DEFAULT_SEGMENTS = 8
 
 # Different embeddings that the starting centres are chosen from.
-START_ROWS = 4096
-START_ROUNDS = 10
+START_ROWS = 16384
+START_ROUNDS = 200
 
 # Values are added up as multiples of 2^-30: exact in any order for up to 2^33 rows.
 UNIT = float(1 << 30)
@@ -45,7 +45,7 @@ def _cosines(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return total
 
 
-def _start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _start(sample: np.ndarray, copies: np.ndarray, k: int, seed: int) -> np.ndarray:
     """``k`` centres spread over the sample: each is drawn by its distance from those before, then all are settled."""
     rng = np.random.default_rng(seed)
     chosen = [int(rng.integers(len(sample)))]
@@ -53,10 +53,13 @@ def _start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
         far = np.maximum(1.0 - _cosines(sample, _unit(sample[chosen])).max(axis=1), 0.0) + 1e-12
         far[chosen] = 0.0
         chosen.append(int(rng.choice(len(sample), p=far / far.sum())))
-    centres = _unit(sample[chosen])
+    centres, before = _unit(sample[chosen]), None
     for _ in range(START_ROUNDS):
         own = _cosines(sample, centres).argmax(axis=1)
-        sums = np.stack([sample[own == s].sum(axis=0) if (own == s).any() else centres[s] for s in range(k)])
+        if before is not None and (own == before).all():
+            break
+        before = own
+        sums = np.stack([copies[own == s] @ sample[own == s] if (own == s).any() else centres[s] for s in range(k)])
         centres = _unit(sums)
     return centres
 
@@ -132,7 +135,7 @@ def segment_accounts(embeddings: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int
     embeddings each of them is one; otherwise no segment is empty.
     """
     rows = embeddings.where("row_no = 1").select("account_id", F.col("embedding").cast("array<double>").alias("v"))
-    different = rows.select("v").distinct().orderBy(F.xxhash64("v"), "v").limit(START_ROWS).collect()
+    different = rows.groupBy("v").count().orderBy(F.xxhash64("v"), "v").limit(START_ROWS).collect()
     if len(different) < k:
         spark = rows.sparkSession
         listed = spark.createDataFrame([(i, r["v"]) for i, r in enumerate(different)], "group int, v array<double>")
@@ -140,7 +143,7 @@ def segment_accounts(embeddings: DataFrame, k: int = DEFAULT_SEGMENTS, seed: int
         return rows.join(F.broadcast(listed), "v").select("account_id", "group", itself.alias("similarity_score"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        before = centres = _start(np.array([r["v"] for r in different]), k, seed)
+        before = centres = _start(np.array([r["v"] for r in different]), np.array([r["count"] for r in different], dtype=float), k, seed)
         filled = False
         for _ in range(MAX_ROUNDS):
             found = _round(rows, before, centres)
