@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from peerlens.llm.common import cells_of_pairs, saved, whole_text
 
 THRESHOLD = 0.8
-BUCKETS = 1 << 19
+BUCKETS = 1 << 21
 GROUP_ROWS = 4096
 #: Texts hashed together, in characters; a longer text is hashed alone.
 CHUNK = 1 << 20
@@ -108,9 +108,9 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def _sets(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Each distinct set with its first place, its ``words`` from rare to common, and how many of them are ``rare``.
+    """Each distinct set with its first place, its ``words`` from rare to common, and how many are ``single`` and ``rare``.
 
-    A rare word stands in at most ``GROUP_ROWS`` lines.
+    A single word stands in no other line, a rare one in at most ``GROUP_ROWS`` lines.
     """
     shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32))
     most = GROUP_ROWS
@@ -126,12 +126,13 @@ def _sets(texts: DataFrame, counts: np.ndarray) -> DataFrame:
             cuts = [0, *(ends * WORD_BYTES).tolist()]
             yield pd.DataFrame({
                 "set_id": _set_ids(line, words), "doc_id": doc_id, "line_no": line_no,
+                "single": np.bincount(line, weights=seen == 1).astype(np.int32),
                 "rare": np.bincount(line, weights=seen <= most).astype(np.int32),
                 "words": [packed[a:b] for a, b in zip(cuts, cuts[1:])],
             })
 
-    found = texts.mapInPandas(order, "set_id long, doc_id long, line_no int, rare int, words binary")
-    return found.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no", "rare", "words")).alias("first")).select("set_id", "first.*")
+    found = texts.mapInPandas(order, "set_id long, doc_id long, line_no int, single int, rare int, words binary")
+    return found.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no", "single", "rare", "words")).alias("first")).select("set_id", "first.*")
 
 
 def _unpacked(words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +144,7 @@ def _unpacked(words: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _postings(sets: DataFrame, threshold: float, rare: bool, wanted: np.ndarray | None = None) -> DataFrame:
-    """A row for each word of the sets' prefixes: the rare words, or the others.
+    """A row for each word of the sets' prefixes: the rare words but the single ones, which match nothing, or the others.
 
     ``room`` is the largest overlap possible if the word is the first one
     shared. ``wanted`` restricts the words to buckets where it is true.
@@ -159,7 +160,7 @@ def _postings(sets: DataFrame, threshold: float, rare: bool, wanted: np.ndarray
             bits = np.bitwise_or.reduceat(np.uint64(1) << (words.view(np.uint64) >> np.uint64(8 * WORD_BYTES - 6)), starts)
             prefix = sizes - np.ceil(threshold * sizes - 1e-9).astype(np.int64) + 1
             border = np.minimum(prefix, batch["rare"].to_numpy())
-            first, last = (np.zeros_like(border), border) if rare else (border, prefix)
+            first, last = (np.minimum(batch["single"].to_numpy(), border), border) if rare else (border, prefix)
             n = last - first
             row = np.repeat(np.arange(len(sizes)), n)
             at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + first[row]
