@@ -102,8 +102,8 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"bucket": used, "n": total[used]})
 
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    found = texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["bucket"].to_numpy(dtype=int)] = found["n"]
+    found = texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
@@ -186,7 +186,7 @@ def _buckets(sets: DataFrame, threshold: float) -> np.ndarray:
     """Which buckets of words the prefixes of these sets use."""
     words = _postings(sets, threshold, True).union(_postings(sets, threshold, False))
     used = np.zeros(BUCKETS, dtype=bool)
-    used[words.select((F.col("token") % BUCKETS).alias("bucket")).distinct().toPandas()["bucket"].to_numpy(dtype=int)] = True
+    used[words.select((F.col("token") % BUCKETS).alias("bucket")).distinct().toArrow()["bucket"].to_numpy()] = True
     return used
 
 
