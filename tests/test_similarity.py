@@ -159,3 +159,42 @@ def test_few_queries_leave_the_candidates_in_place(spark):
     assert exchanges and all("query_id" in line for line in exchanges)
     grid = SIM.top_k_all(df, "v", query_accounts=spark.createDataFrame([(5,), (17,)], "account_id long"), sent_rows=0)
     assert sorted(found.collect()) == sorted(grid.collect()) and found.count() == 10
+
+
+def test_equal_vectors_are_compared_once(spark):
+    # Every account but the first has one row; the first has ten with the same vector as many others.
+    rows = [(1, r, [1.0, 0.0]) for r in range(1, 11)]
+    rows += [(a, 1, [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [1.0, 1.0]][a % 4]) for a in range(2, 400)]
+    df = spark.createDataFrame(rows, "account_id long, row_no int, v array<double>")
+    members = {tuple(r["v"]): [tuple(m) for m in r["members"]] for r in SIM._distinct_vectors(df, 3).collect()}
+    assert len(members) == 4
+    assert members[(1.0, 0.0)] == [(1, 1), (1, 2), (1, 3), (4, 1), (8, 1), (12, 1)]
+    expect = brute_force([r[0] for r in rows], [r[1] for r in rows], [np.array(r[2]) for r in rows], range(1, 400), 3)
+    found = {}
+    for r in SIM.top_k_all(df, "v", 3, sent_rows=0).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["account_id"], r["row_no"]))
+    assert found == expect
+
+
+def test_groups_that_are_too_far_apart_are_not_compared(monkeypatch):
+    monkeypatch.setattr(SIM, "NEIGHBOURS", 128)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(40, 8)), 200, axis=0) + 0.01 * rng.normal(size=(8000, 8))
+    ids, ones = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int32)
+    candidates = SIM._Candidates(vectors, np.ones(len(vectors), dtype=np.int64), ids, ones, 5)
+    compared = []
+
+    class Counted(np.ndarray):
+        @property
+        def T(self):
+            compared.append(len(self))
+            return np.asarray(self).T
+
+    candidates.units = [part.view(Counted) for part in candidates.units]
+    search = SIM._NearestMatches(ids, vectors, 5)
+    search.add(candidates)
+    assert len(compared) < len(search.groups) * len(candidates.groups) / 4
+    some = rng.choice(len(vectors), 50, replace=False)
+    query, account, row, score = SIM._best(search.found, 5)
+    for q, a, _, s in zip(*SIM.block_top_k(ids[some], vectors[some], ids, ones, vectors, 5)):
+        assert s in score[(query == q) & (account == a)]
