@@ -198,3 +198,18 @@ def test_groups_that_are_too_far_apart_are_not_compared(monkeypatch):
     query, account, row, score = SIM._best(search.found, 5)
     for q, a, _, s in zip(*SIM.block_top_k(ids[some], vectors[some], ids, ones, vectors, 5)):
         assert s in score[(query == q) & (account == a)]
+
+
+def test_listed_queries_are_compared_with_the_given_candidates_only(spark):
+    ids, rows, vecs = make_rows(8)
+    df = frame(spark, ids, rows, vecs)
+    asked, offered = [a for a in set(ids) if a % 3], df.where("account_id % 3 = 0 and row_no = 1")
+    listed = spark.createDataFrame([(a,) for a in asked], "account_id long")
+    found = SIM.top_k_all(df, "v", 1, query_accounts=listed, candidates=offered, sent_rows=0).collect()
+    offers = [i for i, a in enumerate(ids) if a % 3 == 0 and rows[i] == 1]
+    for r in found:
+        mine = vecs[ids.index(r["query_id"])]
+        scores = SIM.block_top_k(np.array([r["query_id"]]), np.array([mine]), np.array([ids[i] for i in offers]),
+                                 np.ones(len(offers), dtype=np.int32), np.array([vecs[i] for i in offers]), 1)
+        assert (r["account_id"], r["similarity_score"]) == (scores[1][0], scores[3][0])
+    assert sorted(r["query_id"] for r in found) == sorted(asked)
