@@ -200,6 +200,30 @@ def test_groups_that_are_too_far_apart_are_not_compared(monkeypatch):
         assert s in score[(query == q) & (account == a)]
 
 
+def test_long_thin_groups_are_told_apart(monkeypatch):
+    monkeypatch.setattr(SIM, "NEIGHBOURS", 128)
+    rng = np.random.default_rng(7)
+    # Most of the spread lies in six of sixteen directions, so groups are wide but flat.
+    vectors = rng.normal(size=(16000, 16)) * np.r_[3.0, 3.0, 2.0, 2.0, 1.0, 1.0, np.full(10, 0.01)] @ np.linalg.qr(rng.normal(size=(16, 16)))[0]
+    ids, ones = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int32)
+    candidates = SIM._Candidates(vectors, np.ones(len(vectors), dtype=np.int64), ids, ones, 5)
+    scored = []
+
+    class Counted(np.ndarray):
+        def __rmatmul__(self, queries):
+            scored.append(len(queries) * self.shape[1])
+            return queries @ np.asarray(self)
+
+    candidates.units = [part.view(Counted) for part in candidates.units]
+    search = SIM._NearestMatches(ids, vectors, 5)
+    search.add(candidates)
+    assert sum(scored) < len(vectors) ** 2 / 8
+    some = rng.choice(len(vectors), 50, replace=False)
+    query, account, row, score = SIM._best(search.found, 5)
+    expect = SIM.block_top_k(ids[some], vectors[some], ids, ones, vectors, 5)
+    assert {(q, a, s) for q, a, _, s in zip(*expect)} == {(q, a, s) for q, a, s in zip(query, account, score) if q in set(some)}
+
+
 def test_listed_queries_are_compared_with_the_given_candidates_only(spark):
     ids, rows, vecs = make_rows(8)
     df = frame(spark, ids, rows, vecs)
